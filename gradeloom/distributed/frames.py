@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
@@ -39,6 +39,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that the optimiser knows to be empty; columns as ``name type, ...``."""
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def computed_once(value: Column) -> Column:
+    """Wrap a costly value for ``withColumn``, so that it is computed only once per row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It
+    cannot do so with a generator, here one that yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def row_count(name: str = "filas") -> Column:
     """The aggregate that counts rows, under the given name."""
     return F.expr(f"count(*) AS {name}")

@@ -136,11 +136,13 @@ class SlicedWindow:
         position = F.struct(*self.order)
         slices = Window.partitionBy(*groups).orderBy(_SLICE)
         carried = {name: f"_carry_{name}" for name in measures}
-        carries = (
+        summaries = (
             sliced.where(self._is_hot())
             .groupBy(*groups, _SLICE)
             .agg(*(m.summary(position).alias(carried[name]) for name, m in measures.items()))
-            .withColumns({to: measures[name].carry(F.col(to), slices) for name, to in carried.items()})
+        )
+        carries = summaries.withColumns(
+            {carried[name]: m.carry(F.col(carried[name]), slices) for name, m in measures.items()}
         )
         window = Window.partitionBy(*groups, _SLICE).orderBy(*self.order)
         values = {

@@ -40,6 +40,7 @@ def activity_difficulty(
         .withColumn("share", F.col("n") / (F.sum("n").over(person) + penalty))
         .persist()
     )
+    sums = ("n", "points", "person_n", "person_points")
     try:
         items = materialize(
             taken.select(
@@ -48,11 +49,11 @@ def activity_difficulty(
                 (F.col("share") * F.sum("n").over(person)).alias("person_n"),
             )
             .groupBy("item", "activity")
-            .agg(*(F.sum(name).alias(name) for name in ("n", "points", "person_points", "person_n")))
+            .agg(*(F.sum(name).alias(name) for name in sums))
         )
         mean = F.lit(items.selectExpr("try_divide(sum(points), sum(n))").first()[0]).cast("double")
         target = F.expr("points - person_points") - mean * F.expr("n - person_n")
-        system = items.select("item", (F.col("n") + penalty).alias("weight"), target.alias("target"))
+        system = items.withColumns({"weight": F.col("n") + penalty, "target": target})
         effects = _solve(system, taken, tolerance)
     finally:
         taken.unpersist()

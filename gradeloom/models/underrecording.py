@@ -19,7 +19,7 @@ from gradeloom.sources.scratch import checkpoint
 
 GRADE_LEVEL_WIDTH = 0.25
 
-# A subject's in-person rate at a grade level leans on that of all subjects as on this many students.
+# At each grade level, the in-person rate of all subjects counts as this many students of each one.
 POOLED_WEIGHT = 20
 
 _ONLINE = f"FILTER (WHERE modalidad = '{rules.ONLINE}')"

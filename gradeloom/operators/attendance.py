@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom import rules
-from gradeloom.distributed.frames import count_by, lookup, row_count, stack
+from gradeloom.distributed.frames import count_by, flag_known, lookup, row_count
 from gradeloom.functions.grading import risk_level, session_number
 from gradeloom.operators.fact import one_row_per_key
-from gradeloom.schema import STUDENT
+from gradeloom.schema import ATTENDANCE_LOG, STUDENT
 
 MARK_KEY = ["uid_sesion", STUDENT]
-STUDENT_RATE_COLUMNS = [STUDENT, "modalidad", "tasa_asistencia", "riesgo"]
 
 # Sketches of 2^15 registers have a standard error of 0.6% and take 16 kB.
 SKETCH_REGISTER_BITS = 15
@@ -39,6 +38,45 @@ def latest_marks(log: DataFrame) -> DataFrame:
     )
 
 
+def faulty_rows(log: DataFrame, sessions: DataFrame, students: DataFrame) -> DataFrame:
+    """Log rows that lack a required value or name an unregistered session or student.
+
+    ``motivos`` lists the failed checks, separated by ``|``.
+    """
+    required = (field.name for field in ATTENDANCE_LOG.fields if field.required)
+    checks = {
+        "CAMPO_NULO": " OR ".join(f"{name} IS NULL" for name in required),
+        "SESION_INEXISTENTE": "uid_sesion IS NOT NULL AND NOT held",
+        "ESTUDIANTE_INEXISTENTE": f"{STUDENT} IS NOT NULL AND NOT enrolled",
+    }
+    failed = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in checks.items())
+    rows = flag_known(log, "uid_sesion", sessions.select("uid_sesion"), "held")
+    rows = flag_known(rows, STUDENT, students.select("clave_unica"), "enrolled")
+    judged = rows.selectExpr(*log.columns, f"concat_ws('|', {failed}) AS motivos")
+    return judged.where("motivos <> ''")
+
+
+def corrections_by_source(log: DataFrame) -> DataFrame:
+    """Per mechanism that first recorded a mark: how often it was entered again and overturned."""
+    histories = (
+        log.where(is_complete())
+        .groupBy(*MARK_KEY)
+        .agg(
+            F.expr("min_by(origen_dato, id) AS origen_dato"),
+            F.expr("min_by(asistencia_bool, id) AS at_first"),
+            F.expr("max_by(asistencia_bool, id) AS at_last"),
+            F.expr("max(id) > min(id) AS entered_again"),
+        )
+    )
+    return histories.groupBy("origen_dato").agg(
+        row_count("marcas"),
+        F.expr("count_if(entered_again) AS reemplazadas"),
+        F.expr("count_if(at_last AND NOT at_first) AS a_presente"),
+        F.expr("count_if(at_first AND NOT at_last) AS a_ausente"),
+        F.expr("count_if(at_first <> at_last) / count(*) AS tasa_correccion"),
+    )
+
+
 def student_profiles(students: DataFrame) -> DataFrame:
     """One row per registered key, with its modality, subject, group and person."""
     keyed = students.where("clave_unica IS NOT NULL")

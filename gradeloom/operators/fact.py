@@ -6,21 +6,26 @@ as a miss. A miss keeps the grade, with nulls; a key that a dimension repeats mu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom import rules
 from gradeloom.distributed.frames import count_by, lookup, row_count
+from gradeloom.distributed.sizing import fits_broadcast
 from gradeloom.functions import grading
 from gradeloom.operators.feedback import candidate_lists
+from gradeloom.operators.sheets import unpivot_grades
 from gradeloom.schema import FEEDBACK_FACT, GRADE, STUDENT
 
 FACT_COLUMNS = [name for name in FEEDBACK_FACT.columns if name != "id"]
 ACTIVITY_KEY = ["materia", "modalidad", "actividad"]
 SESSION_KEY = ["uid_grupo", "num_sesion"]
 
+# The most register rows that a group may have for its sessions to be gathered into one value.
+MAX_SCHEDULE_ROWS = 256
+
 # A reported final grade may differ from the rebuilt one by this much without being flagged.
 AUDIT_TOLERANCE = 0.01
 
@@ -33,9 +38,35 @@ def timetable(sessions: DataFrame) -> DataFrame:
 
 def resolve_ids(grades: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add ``uid_actividad``, ``peso``, ``num_sesion`` and ``uid_sesion`` to long rows."""
-    catalogue = activities.select(*ACTIVITY_KEY, "uid_actividad", "peso", "num_sesion")
-    with_activity = grades.join(catalogue, ACTIVITY_KEY, "left")
-    return with_activity.join(timetable(sessions), SESSION_KEY, "left")
+    return _with_activity(grades, activities).join(timetable(sessions), SESSION_KEY, "left")
+
+
+def resolve_grades(
+    sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame, *carried: str
+) -> DataFrame:
+    """Unpivot sheet rows, keeping any ``carried`` columns, and resolve them as :func:`resolve_ids`.
+
+    A session register too large to broadcast would have every single grade shuffled and sorted to
+    meet it. Each group's sessions are instead joined as one map to the sheet rows, which are nine
+    times fewer. That needs the maps to be small, so their size is checked first.
+    """
+    slots = timetable(sessions).where("uid_grupo IS NOT NULL AND num_sesion IS NOT NULL")
+    if fits_broadcast(slots) or not fits_broadcast(activities) or _has_crowded_group(slots):
+        return resolve_ids(unpivot_grades(sheet_rows, *carried), activities, sessions)
+
+    schedules = (
+        slots.repartition("uid_grupo")
+        .groupBy(*SESSION_KEY)
+        .agg(F.expr("collect_list(struct(uid_sesion)).uid_sesion AS ids"))
+        .groupBy("uid_grupo")
+        .agg(F.expr("map_from_entries(collect_list(struct(num_sesion, ids))) AS _schedule"))
+    )
+    grades = unpivot_grades(lookup(sheet_rows, schedules, ["uid_grupo"]), *carried, "_schedule")
+    return (
+        _with_activity(grades, activities)
+        .withColumn("uid_sesion", F.expr("explode_outer(_schedule[num_sesion])"))
+        .drop("_schedule")
+    )
 
 
 def weigh_grades(resolved: DataFrame) -> DataFrame:
@@ -121,9 +152,9 @@ def with_syllabus(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFr
                 element_at(notas, int(array_position(actividades, code))) AS nota,
                 double(NULL) AS peso,
                 1L AS veces))"""
+    with_repeats = lookup(sheet_rows, repeated_sessions, ["uid_grupo"])
     return (
-        lookup(sheet_rows, repeated_sessions, ["uid_grupo"])
-        .transform(lookup, syllabus, ["materia", "modalidad"])
+        lookup(with_repeats, syllabus, ["materia", "modalidad"])
         .withColumn("partes", F.expr(parts))
         .drop("_syllabus", "_repeats")
     )
@@ -132,7 +163,7 @@ def with_syllabus(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFr
 def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
     """Rebuild the final grade of every sheet row and compare it with the reported one."""
 
-    def total(term) -> Column:
+    def total(term: Callable[[Column], Column]) -> Column:
         def add(so_far: Column, part: Column) -> Column:
             return F.coalesce(F.coalesce(so_far, F.lit(0.0)) + term(part) * part.veces, so_far)
 
@@ -154,3 +185,12 @@ def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFram
         .withColumn("diferencia", F.expr("round(nota_final - suma_impacto, 4)"))
         .withColumn("discrepa", F.abs("diferencia") > AUDIT_TOLERANCE)
     )
+
+
+def _with_activity(grades: DataFrame, activities: DataFrame) -> DataFrame:
+    catalogue = activities.select(*ACTIVITY_KEY, "uid_actividad", "peso", "num_sesion")
+    return grades.join(catalogue, ACTIVITY_KEY, "left")
+
+
+def _has_crowded_group(slots: DataFrame) -> bool:
+    return not count_by(slots, "uid_grupo").where(f"filas > {MAX_SCHEDULE_ROWS}").isEmpty()

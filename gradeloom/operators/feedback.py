@@ -107,9 +107,9 @@ def unapplied_decisions(fact: DataFrame, screened: DataFrame) -> DataFrame:
 def code_usage(decided_fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """How often each dictionary code is a candidate, the only candidate, and the final choice."""
     candidates = listed_codes("cod_feedback_estimado")
-    mentions = count_by(decided_fact, "cod_feedback_estimado", "cod_feedback").withColumn(
-        "codigo", F.explode(F.array_union(F.coalesce(candidates, F.array()), F.array("cod_feedback")))
-    )
+    mentioned = F.array_union(F.coalesce(candidates, F.array()), F.array("cod_feedback"))
+    outcomes = count_by(decided_fact, "cod_feedback_estimado", "cod_feedback")
+    mentions = outcomes.withColumn("codigo", F.explode(mentioned))
     entries = dictionary.selectExpr("cod_feedback AS codigo", "true AS listed")
 
     def times(condition: Column) -> Column:
@@ -132,7 +132,7 @@ def code_usage(decided_fact: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def review_progress(decided_fact: DataFrame) -> DataFrame:
-    """Per subject and band: grades decided and pending, and choices that were among the estimates."""
+    """Per subject and band: grades decided and pending, and choices that had been estimated."""
     agrees = F.array_contains(listed_codes("cod_feedback_estimado"), F.col("cod_feedback"))
     return (
         decided_fact.where("cod_feedback_estimado IS NOT NULL")

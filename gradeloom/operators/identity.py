@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.components import connected_components
-from gradeloom.distributed.frames import lookup, row_count
+from gradeloom.distributed.frames import computed_once, lookup, row_count
 from gradeloom.functions.text import comparable_name, trim
 from gradeloom.schema import STUDENT
 
@@ -37,7 +37,8 @@ def likely_classmates(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
         *classmates.columns, "xxhash64(position, shortened) AS signature"
     )
     # The unknown id may be equal or have a wrong character, lack one, or have one too many.
-    slips = "xxhash64(position, shortened), xxhash64(position, id_estudiante), xxhash64(0, shortened)"
+    slips = """xxhash64(position, shortened), xxhash64(position, id_estudiante),
+        xxhash64(0, shortened)"""
     sought = _at_positions(unknown, "id_estudiante", beyond_end=1).selectExpr(
         *unknown.columns, f"explode(array({slips})) AS signature"
     )
@@ -53,8 +54,8 @@ def likely_classmates(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
 def name_mismatches(log: DataFrame, students: DataFrame) -> DataFrame:
     """Names in the log that are none of the key's registered names, with the rows that bear them.
 
-    Names are first reduced to distinct spellings and compared as written. Only those left over
-    are normalised, together with the registered names of their keys.
+    Names are first compared as written. Of the log, only the distinct spellings left over are
+    normalised.
     """
     spelling = [STUDENT, "nombre"]
     registered = students.selectExpr(f"clave_unica AS {STUDENT}", "nombre").dropna().distinct()
@@ -65,13 +66,12 @@ def name_mismatches(log: DataFrame, students: DataFrame) -> DataFrame:
     )
 
     def comparable(names: DataFrame) -> DataFrame:
-        # The generator keeps the filter from being pushed below, and repeating, the Python step.
-        folded = F.explode(F.array(comparable_name("nombre")))
+        folded = computed_once(comparable_name("nombre"))
         return names.withColumn("comparable", folded).where("comparable <> ''")
 
     known = comparable(registered).select(STUDENT, "comparable").distinct()
     named = lookup(comparable(differing), known.select(STUDENT).distinct(), [STUDENT], "left_semi")
-    return named.join(known, [STUDENT, "comparable"], "left_anti").select(*spelling, "filas")
+    return lookup(named, known, [STUDENT, "comparable"], "left_anti").select(*spelling, "filas")
 
 
 def identity_clusters(students: DataFrame, max_ids_per_email: int = MAX_IDS_PER_EMAIL) -> DataFrame:

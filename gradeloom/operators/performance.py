@@ -133,7 +133,7 @@ def activity_statistics(grades: DataFrame) -> DataFrame:
 
 
 def grade_quantiles(grades: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimate percentiles of the valid grades per subject and modality, with mergeable sketches."""
+    """Estimate percentiles of the valid grades per subject and modality, with sketches."""
     shares = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx(GRADE, shares, QUANTILE_ACCURACY)
     return (

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from gradeloom import rules
 from gradeloom.distributed.frames import count_by, flag_known, lookup, stack
 from gradeloom.functions.grading import on_scale
-from gradeloom.operators.fact import ACTIVITY_KEY, SESSION_KEY, resolve_ids
-from gradeloom.operators.sheets import LONG_COLUMNS, activity_slots, unpivot_grades
+from gradeloom.operators.fact import ACTIVITY_KEY, SESSION_KEY, resolve_grades, resolve_ids
+from gradeloom.operators.sheets import (
+    ENROLMENT_COLUMNS,
+    LONG_COLUMNS,
+    activity_slots,
+    unpivot_grades,
+)
 from gradeloom.schema import GRADE, STUDENT
 
 FLAGS = [
@@ -53,46 +58,54 @@ def grades_out_of_range(grades: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(sheet_rows: DataFrame) -> DataFrame:
-    """Grades that, once cleaned, were entered more than once in full, with their ``copias``."""
-    return _duplicates_among(unpivot_grades(_mark_repeated(sheet_rows).where("_repeated")))
+    """Grades that, once cleaned, were entered more than once in full, with their ``copias``.
+
+    Only the grades of students who are in a sheet more than once are unpivoted and compared.
+    """
+    marked = sheet_rows if "repetida" in sheet_rows.columns else _mark_repeated(sheet_rows)
+    suspects = unpivot_grades(marked.where("repetida"))
+    return count_by(suspects, *LONG_COLUMNS, name="copias").where("copias > 1")
 
 
-def flag_grades(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
-    """The long table with ``estudiante_inexistente`` and ``duplicada``.
+def screen_sheet_rows(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
+    """Reduce sheet rows to their grades and the two checks that concern a whole row.
 
-    Both are settled on sheet rows where possible. Only the grades of students who are in a sheet
-    more than once are compared one by one.
+    These are ``estudiante_inexistente``, and ``repetida`` for a student who may be in the sheet
+    twice. Every function of this module accepts the result in place of the sheet rows.
     """
-    known = flag_known(sheet_rows, STUDENT, students.select("clave_unica"), "_registered")
-    rows = _mark_repeated(sheet_rows, known).withColumn(
-        "estudiante_inexistente", F.expr("NOT _registered")
-    )
-    singles = unpivot_grades(rows.where("_repeated IS NULL"), "estudiante_inexistente")
+    rows = _mark_repeated(sheet_rows.select(*ENROLMENT_COLUMNS, "actividades", "notas"))
+    known = flag_known(rows, STUDENT, students.select("clave_unica"), "registered")
+    return known.selectExpr(*rows.columns, "NOT registered AS estudiante_inexistente")
+
+
+def flag_fact_rows(screened: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Resolve screened sheet rows into fact rows with all ``FLAGS``; ``valida`` if none is set.
+
+    ``screened`` is read several times, so pass a stored table.
+    """
+    carried = "estudiante_inexistente"
+    singles = resolve_grades(screened.where("NOT repetida"), activities, sessions, carried)
     # Inside a struct null equals null, which is how duplicates are defined.
     whole = F.struct(*LONG_COLUMNS).alias("_whole")
-    suspects = unpivot_grades(rows.where("_repeated"), "estudiante_inexistente").select("*", whole)
-    duplicates = exact_duplicates(sheet_rows).select(whole, "copias")
+    suspects = unpivot_grades(screened.where("repetida"), carried).select("*", whole)
+    compared = lookup(suspects, exact_duplicates(screened).select(whole, "copias"), ["_whole"])
+    flags = {
+        "sin_actividad": F.isnull("uid_actividad"),
+        "sesion_huerfana": F.expr("uid_actividad IS NOT NULL AND uid_sesion IS NULL"),
+        "nota_nula": F.isnull(GRADE),
+        "fuera_de_rango": F.isnotnull(GRADE) & ~on_scale(GRADE),
+        "duplicada": F.isnotnull("copias"),
+    }
     return (
-        stack([singles, lookup(suspects, duplicates, ["_whole"]).drop("_whole")])
-        .withColumn("duplicada", F.isnotnull("copias"))
+        stack([singles, resolve_ids(compared.drop("_whole"), activities, sessions)])
+        .withColumns(flags)
+        .withColumn("valida", F.expr(f"NOT ({' OR '.join(FLAGS)})"))
         .drop("copias")
     )
 
 
-def flag_fact_rows(resolved: DataFrame) -> DataFrame:
-    """Complete the flags of resolved rows from :func:`flag_grades`; ``valida`` if none is set."""
-    return resolved.withColumns(
-        {
-            "sin_actividad": F.isnull("uid_actividad"),
-            "sesion_huerfana": F.expr("uid_actividad IS NOT NULL AND uid_sesion IS NULL"),
-            "nota_nula": F.isnull(GRADE),
-            "fuera_de_rango": F.isnotnull(GRADE) & ~on_scale(GRADE),
-        }
-    ).withColumn("valida", F.expr(f"NOT ({' OR '.join(FLAGS)})"))
-
-
 def quality_summary(flagged_fact: DataFrame, findings: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: fact rows in total, valid and without a code, and the size of each findings table."""
+    """One row: all, valid and codeless fact rows, and the size of each findings table."""
     fact_rows = flagged_fact.selectExpr(
         "valida", f"cod_feedback_estimado = '{rules.DICTIONARY_GAP}' AS sin_codigo"
     )
@@ -110,16 +123,9 @@ def _add_up(slots: DataFrame, *keys: str) -> DataFrame:
     return slots.groupBy(*keys).agg(F.expr("sum(filas) AS filas"))
 
 
-def _mark_repeated(sheet_rows: DataFrame, onto: DataFrame | None = None) -> DataFrame:
-    """Set ``_repeated`` on the rows of students who may be in their group's sheet twice.
-
-    Students are told apart by a hash here; a collision only adds a row to be compared.
-    """
-    enrolment = F.xxhash64("modalidad", "uid_grupo", "id_estudiante").alias("_enrolment")
-    repeated = count_by(sheet_rows, enrolment).where("filas > 1")
-    marks = repeated.selectExpr("_enrolment", "true AS _repeated")
-    return lookup((onto or sheet_rows).select("*", enrolment), marks, ["_enrolment"])
-
-
-def _duplicates_among(grades: DataFrame) -> DataFrame:
-    return count_by(grades, *LONG_COLUMNS, name="copias").where("copias > 1")
+def _mark_repeated(sheet_rows: DataFrame) -> DataFrame:
+    # Students are told apart by a hash here; a collision only adds a row to be compared.
+    enrolment = F.xxhash64("modalidad", "uid_grupo", "id_estudiante")
+    rows = sheet_rows.withColumn("_enrolment", enrolment)
+    repeated = count_by(rows, "_enrolment").where("filas > 1").select("_enrolment")
+    return flag_known(rows, "_enrolment", repeated, "repetida").drop("_enrolment")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import stack
+from gradeloom.distributed.frames import computed_once, stack
 from gradeloom.distributed.windows import SlicedWindow, next_row, previous_row
 from gradeloom.functions import text
 from gradeloom.functions.csv_text import csv_fields, csv_header, csv_records
@@ -40,7 +40,7 @@ _REJECTION = """CASE
 
 
 def screen_files(files: DataFrame) -> DataFrame:
-    """Read each file's header.
+    """Read each file's header. The other functions on files take the result.
 
     Adds ``columnas`` (its names in standard spelling), ``esperadas`` (the activity columns of its
     modality) and ``motivo`` (why the file is rejected, or null).
@@ -48,23 +48,22 @@ def screen_files(files: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("_header")), text.header_name)
     return (
         files.withColumn("_header", csv_header(F.col("contenido")))
-        # A generator keeps later filters from being pushed down and parsing the header again.
-        .withColumn("columnas", F.explode(F.array(F.coalesce(names, F.array()))))
+        .withColumn("columnas", computed_once(F.coalesce(names, F.array())))
         .withColumn("esperadas", F.expr(_by_modality(ACTIVITY_CODES)))
         .withColumn("motivo", F.expr(_REJECTION))
         .drop("_header")
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
+def rejected_files(screened: DataFrame) -> DataFrame:
     """The files that cannot be read as a sheet, whole, with the reason."""
-    return screen_files(files).where("motivo IS NOT NULL").select(*files.columns, "motivo")
+    return screened.where("motivo IS NOT NULL").drop("columnas", "esperadas")
 
 
-def header_audit(files: DataFrame) -> DataFrame:
+def header_audit(screened: DataFrame) -> DataFrame:
     """Per file: its columns, the activities it lacks and the columns that would be ignored."""
     known = _by_modality({modality: table.columns for modality, table in SHEETS.items()})
-    return screen_files(files).selectExpr(
+    return screened.selectExpr(
         "id_hoja",
         "motivo IS NULL AS aceptada",
         "columnas",
@@ -73,37 +72,33 @@ def header_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def file_grades(files: DataFrame) -> DataFrame:
+def file_grades(screened: DataFrame) -> DataFrame:
     """The long grades of the accepted files, cleaned like the sheets, with their ``guardado_en``.
 
     ``registro`` is the record's position after the header, counting records without an id.
     """
     codes = _by_modality({modality: held.values() for modality, held in ACTIVITY_CODES.items()})
-    layouts = (
-        screen_files(files)
-        .where("motivo IS NULL")
-        .selectExpr(
-            *SOURCE_ORDER,
-            "modalidad",
-            "contenido",
-            "int(array_position(columnas, 'UID_GRUPO')) AS group_at",
-            "int(array_position(columnas, 'ID_ESTUDIANTE')) AS id_at",
-            f"""filter(
-                zip_with({codes}, esperadas, (code, name) ->
-                    struct(code AS actividad, int(array_position(columnas, name)) AS grade_at)),
-                activity -> activity.grade_at > 0) AS activities""",
-        )
+    layouts = screened.where("motivo IS NULL").selectExpr(
+        *SOURCE_ORDER,
+        "modalidad",
+        "contenido",
+        "int(array_position(columnas, 'UID_GRUPO')) AS group_at",
+        "int(array_position(columnas, 'ID_ESTUDIANTE')) AS id_at",
+        f"""filter(
+            zip_with({codes}, esperadas, (code, name) ->
+                struct(code AS actividad, int(array_position(columnas, name)) AS grade_at)),
+            activity -> activity.grade_at > 0) AS activities""",
     )
-    # The two generators of one row each make sure that a record is split and cleaned only once.
+    group = text.null_if_missing("try_element_at(fields, group_at)")
+    student = text.null_if_missing("try_element_at(fields, id_at)")
     records = (
         layouts.select("*", F.posexplode(csv_records(F.col("contenido"))).alias("registro", "line"))
         .where("registro > 0")
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
-        .selectExpr("*", "try_element_at(fields, group_at) g", "try_element_at(fields, id_at) i")
-        .where(F.isnotnull(text.null_if_missing("i")))
-        .withColumn("uid_grupo", text.null_if_missing("g"))
+        .withColumn("fields", computed_once(csv_fields(F.col("line"))))
+        .where(F.isnotnull(student))
+        .withColumn("uid_grupo", group)
         .withColumn("materia", text.group_subject("uid_grupo"))
-        .withColumn(STUDENT, text.enrolment_key(text.student_id("i"), "uid_grupo"))
+        .withColumn(STUDENT, text.enrolment_key(text.student_id(student), "uid_grupo"))
     )
     return (
         records.select("*", F.inline_outer("activities"))
@@ -114,7 +109,7 @@ def file_grades(files: DataFrame) -> DataFrame:
     )
 
 
-def file_receipts(files: DataFrame, grades: DataFrame) -> DataFrame:
+def file_receipts(screened: DataFrame, grades: DataFrame) -> DataFrame:
     """For every file, whether it was accepted and what its rows in ``grades`` amount to."""
     counts = grades.groupBy("id_hoja").agg(
         F.expr(f"count(DISTINCT {STUDENT}) AS estudiantes"),
@@ -122,7 +117,7 @@ def file_receipts(files: DataFrame, grades: DataFrame) -> DataFrame:
         F.expr(f"count_if({GRADE} IS NULL) AS notas_nulas"),
         F.count_if(~on_scale(GRADE)).alias("fuera_de_rango"),
     )
-    verdicts = screen_files(files).selectExpr("id_hoja", "motivo IS NULL AS aceptada")
+    verdicts = screened.selectExpr("id_hoja", "motivo IS NULL AS aceptada")
     return verdicts.join(counts, "id_hoja", "left").fillna(0)
 
 

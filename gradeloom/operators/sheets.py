@@ -40,25 +40,28 @@ def clean_sheet(
     mapping = ACTIVITY_CODES[modality] if activity_codes is None else activity_codes
     present = set(sheet.columns)
     held = {column: code for column, code in mapping.items() if column in present}
-    if absent := [name for name in ("grupo_proyecto", *_NAMED_GRADES) if name not in present]:
-        sheet = sheet.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    codes = ", ".join(f"'{code}'" for code in held.values())
+
+    def cell(name: str) -> str:
+        return name if name in present else "string(NULL)"
 
     group = text.null_if_missing("uid_grupo")
     student = text.student_id("id_estudiante")
-    codes = ", ".join(f"'{code}'" for code in held.values())
-    return sheet.where(F.isnotnull(text.null_if_missing("id_estudiante"))).select(
-        F.lit(modality).alias("modalidad"),
-        group.alias("uid_grupo"),
-        text.group_subject(group).alias("materia"),
-        student.alias("id_estudiante"),
-        text.enrolment_key(student, group).alias(STUDENT),
-        F.expr("id_estudiante AS id_original"),
-        text.null_if_missing("grupo_proyecto").alias("grupo_proyecto"),
-        *(read_grade(name).alias(name) for name in _NAMED_GRADES),
-        F.expr(f"CAST(array({codes}) AS ARRAY<STRING>) AS actividades"),
-        F.expr(f"CAST(array({', '.join(held)}) AS ARRAY<STRING>) AS celdas"),
-        F.array(*map(read_grade, held)).cast("array<double>").alias("notas"),
-    )
+    cleaned = {
+        "modalidad": F.lit(modality),
+        "uid_grupo": group,
+        "materia": text.group_subject(group),
+        "id_estudiante": student,
+        STUDENT: text.enrolment_key(student, group),
+        "id_original": "id_estudiante",
+        "grupo_proyecto": text.null_if_missing(cell("grupo_proyecto")),
+        **{name: read_grade(cell(name)) for name in _NAMED_GRADES},
+        "actividades": F.expr(f"CAST(array({codes}) AS ARRAY<STRING>)"),
+        "celdas": F.expr(f"CAST(array({', '.join(held)}) AS ARRAY<STRING>)"),
+        "notas": F.array(*map(read_grade, held)).cast("array<double>"),
+    }
+    identified = sheet.where(F.isnotnull(text.null_if_missing("id_estudiante")))
+    return identified.select(*cleaned.values()).toDF(*cleaned)
 
 
 def unpivot_grades(sheet_rows: DataFrame, *carried: str) -> DataFrame:

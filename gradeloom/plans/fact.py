@@ -27,7 +27,8 @@ def feedback_fact(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def publish_fact(rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Write the fact report and log its size, which is measured during the write."""
     summary = Observation()
-    stored = reports.FEEDBACK_FACT.publish(rows.observe(summary, *fact.summary_figures()), output_dir)
+    observed = rows.observe(summary, *fact.summary_figures())
+    stored = reports.FEEDBACK_FACT.publish(observed, output_dir)
     figures = summary.get
     log.info(
         "%s: %d rows, of which %d (%.1f%%) are GEN_OK",
@@ -48,7 +49,7 @@ def fact_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with subject, modality, period, student name and session time from its dimensions."""
+    """The fact with subject, modality, period, student name and session time joined back."""
     book = Gradebook(spark, data_dir)
     return fact.star_view(book.resolved_grades, book.activities, book.students, book.sessions)
 

@@ -10,13 +10,11 @@ from gradeloom import schema
 from gradeloom.distributed.frames import stack
 from gradeloom.operators import attendance, correlation, fact, feedback, quality, sheets
 from gradeloom.sources import inputs
+from gradeloom.sources.scratch import materialize
 
 
 class Gradebook:
-    """Lazy DataFrames over one data folder. An input is looked up when it is first needed.
-
-    Nothing here is computed or cached; the attributes are query plans, built once each.
-    """
+    """DataFrames over one data folder, each defined once and only when it is first needed."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -88,13 +86,19 @@ class Gradebook:
     @cached_property
     def resolved_grades(self) -> DataFrame:
         """The rows of the fact before feedback is estimated; they need no dictionary."""
-        return self._resolve(self.grades)
+        rows = fact.resolve_grades(self.sheet_rows, self.activities, self.sessions)
+        return fact.weigh_grades(rows)
+
+    @cached_property
+    def screened_rows(self) -> DataFrame:
+        """The sheet rows with their checks. They are stored, as the quality jobs reread them."""
+        return materialize(quality.screen_sheet_rows(self.sheet_rows, self.students))
 
     @cached_property
     def flagged_grades(self) -> DataFrame:
-        """The same rows with their integrity flags."""
-        grades = quality.flag_grades(self.sheet_rows, self.students)
-        return quality.flag_fact_rows(self._resolve(grades))
+        """The resolved grades with their integrity flags."""
+        rows = quality.flag_fact_rows(self.screened_rows, self.activities, self.sessions)
+        return fact.weigh_grades(rows)
 
     @cached_property
     def detailed_fact(self) -> DataFrame:
@@ -128,6 +132,3 @@ class Gradebook:
     def pairs(self) -> DataFrame:
         """The student rates with each student's mean grade."""
         return correlation.attendance_grade_pairs(self.student_rates, self.resolved_grades)
-
-    def _resolve(self, grades: DataFrame) -> DataFrame:
-        return fact.weigh_grades(fact.resolve_ids(grades, self.activities, self.sessions))

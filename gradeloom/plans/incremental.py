@@ -25,7 +25,9 @@ def attendance_log_upsert(
 ) -> DataFrame:
     """Merge the log into a stored table of one row per session and student."""
     job = attendance.CurrentMarks(spark, output_folder(spark, output_dir))
-    return _backfill(job, data_dir, ATTENDANCE_LOG)
+    _backfill(job, data_dir, ATTENDANCE_LOG)
+    job.marks.compact()
+    return job.result()
 
 
 def stream_session_attendance(
@@ -112,7 +114,9 @@ def resent_grades_upsert(
     job = grades.CurrentGrades(spark, output_folder(spark, output_dir))
     stream = replay(book.resent_files, job.folder, RESENT_FILES.name)
     job.store_originals(book.grades)
-    return job.drain(stream)
+    job.drain(stream)
+    job.grades.compact()
+    return job.result()
 
 
 def _backfill(job: StreamJob, data_dir: str, table: Table) -> DataFrame:

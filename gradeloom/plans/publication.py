@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import pad_groups, stack
+from gradeloom.distributed.frames import empty_frame, pad_groups, stack
 from gradeloom.distributed.parallel import concurrently
 from gradeloom.operators import attendance, correlation, fact, ranking
 from gradeloom.plans.fact import publish_fact
@@ -32,7 +32,7 @@ def publish_all_outputs(
     flagged = fact.estimate_feedback(book.flagged_grades, book.dictionary)
     bare_marks = book.marks.select(*attendance.MARK_KEY, "asistencia_bool")
     folder = output_folder(spark, output_dir)
-    reports.MANIFEST.write(spark.createDataFrame([], reports.MANIFEST.schema).limit(0), folder)
+    reports.MANIFEST.write(empty_frame(spark, reports.MANIFEST.schema), folder)
 
     # The two costly intermediate results are computed once, and every report is derived from them.
     fact_rows, findings, student_rates = concurrently(

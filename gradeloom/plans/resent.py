@@ -25,21 +25,23 @@ def grade_files_ingest(
 def ingest_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the grades of the accepted files and return them; quarantine the other files."""
     folder = output_folder(files.sparkSession, output_dir)
-    grades = resent.file_grades(files).select(*resent.FILE_GRADE_COLUMNS)
+    screened = resent.screen_files(files)
+    grades = resent.file_grades(screened).select(*resent.FILE_GRADE_COLUMNS)
     stored, _ = concurrently(
         files.sparkSession,
         lambda: store(grades, child(folder, FILE_GRADES)),
-        lambda: store(resent.rejected_files(files), child(folder, REJECTED_FILES)),
+        lambda: store(resent.rejected_files(screened), child(folder, REJECTED_FILES)),
     )
     return stored
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: the columns understood, the activities absent and the columns ignored."""
-    return resent.header_audit(Gradebook(spark, data_dir).resent_files)
+    return resent.header_audit(resent.screen_files(Gradebook(spark, data_dir).resent_files))
 
 
 def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a file made to a grade: old and new value, file, and time in force."""
     book = Gradebook(spark, data_dir)
-    return resent.change_history(book.grades, resent.file_grades(book.resent_files))
+    resent_grades = resent.file_grades(resent.screen_files(book.resent_files))
+    return resent.change_history(book.grades, resent_grades)

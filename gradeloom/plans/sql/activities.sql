@@ -1 +1 @@
-SELECT * REPLACE (nullif(peso, 'NaN'::DOUBLE) AS peso) FROM actividades
+SELECT * REPLACE (if(isnan(peso), NULL, peso) AS peso) FROM actividades

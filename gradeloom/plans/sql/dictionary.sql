@@ -1 +1,2 @@
-SELECT * REPLACE (nullif(coef_impacto, 'NaN'::DOUBLE) AS coef_impacto) FROM diccionario_feedback
+SELECT * REPLACE (if(isnan(coef_impacto), NULL, coef_impacto) AS coef_impacto)
+FROM diccionario_feedback

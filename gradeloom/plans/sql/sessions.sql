@@ -1,6 +1,6 @@
 SELECT * REPLACE (
-        nullif(sesion, 'NaN'::DOUBLE) AS sesion,
-        nullif(latencia_min, 'NaN'::DOUBLE) AS latencia_min,
-        nullif(ice_indice, 'NaN'::DOUBLE) AS ice_indice),
+        if(isnan(sesion), NULL, sesion) AS sesion,
+        if(isnan(latencia_min), NULL, latencia_min) AS latencia_min,
+        if(isnan(ice_indice), NULL, ice_indice) AS ice_indice),
     try_cast(trunc(sesion) AS INTEGER)::VARCHAR AS num_sesion
 FROM registro_sesiones

@@ -26,7 +26,8 @@ DATABASE_URL_SETTING = "spark.gradeloom.warehouse.url"
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of primary and unique keys, and of the session lookup key, that are repeated."""
-    return constraints.key_violations(Gradebook(spark, data_dir).warehouse_inputs(*WAREHOUSE_TABLES))
+    tables = Gradebook(spark, data_dir).warehouse_inputs(*WAREHOUSE_TABLES)
+    return constraints.key_violations(tables)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.type_violations(tables)
 
 
-def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_schema_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the eight typed Parquet tables with the rows that keep every constraint.
 
     Every other row goes to ``cuarentena/<table>`` with the reason. Returns, per table, the rows

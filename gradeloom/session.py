@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from gradeloom.sources.scratch import is_single_process
@@ -9,7 +11,9 @@ from gradeloom.sources.scratch import is_single_process
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def open_session(master: str | None = None, **settings: str) -> SparkSession:
+def open_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Under ``spark-submit``, leave ``master`` to the cluster.
 
     The jobs work in any session that keeps Spark's default of adaptive execution.
@@ -22,7 +26,7 @@ def open_session(master: str | None = None, **settings: str) -> SparkSession:
         # Recording the Python call site of every column costs more than building the plans does.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    spark = builder.config(map=defaults | settings).getOrCreate()
+    spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()
     if is_single_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     return spark

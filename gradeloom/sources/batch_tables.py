@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloom.distributed.frames import empty_frame
 from gradeloom.sources import files
 
 _MARKER = "_SUCCESS"
@@ -42,7 +43,7 @@ class AppendTable:
         """The rows of the given batches, or of all complete ones."""
         wanted = self.batch_ids() if batch_ids is None else batch_ids
         if not wanted:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.folder, wanted))
 
     def batch_ids(self) -> list[int]:
@@ -91,7 +92,7 @@ class KeyedTable:
         stored = self._changes.append(changes, batch_id)
         _, pending = self._live_batches()
         if len(pending) >= self._snapshot_every:
-            self._snapshots.append(self._resolve(self._stored_rows()), pending[-1])
+            self.compact()
         return stored.select(*self._columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
@@ -99,13 +100,21 @@ class KeyedTable:
         changes = keys.join(rows.withColumn("_kept", F.lit(True)), self._key, "left")
         self.upsert(changes, batch_id, remove_where="_kept IS NULL")
 
+    def compact(self) -> None:
+        """Fold the pending changes into a new snapshot of one row per key."""
+        snapshot, pending = self._live_batches()
+        if pending:
+            self._snapshots.append(self._resolve(self._stored(snapshot, pending)), pending[-1])
+
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self._stored_rows()).where("NOT _removed").select(*self._columns)
+        """The current rows. Straight after a compaction this is a plain scan."""
+        snapshot, pending = self._live_batches()
+        rows = self._stored(snapshot, pending)
+        return self._visible(self._resolve(rows) if pending else rows)
 
     def versions(self) -> DataFrame:
         """The current rows among outdated ones, unshuffled, for a reader that picks by version."""
-        return self._stored_rows().where("NOT _removed").select(*self._columns)
+        return self._visible(self._stored(*self._live_batches()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. Nothing is deleted here; that is left to retention."""
@@ -120,11 +129,13 @@ class KeyedTable:
         changes = self._changes.batch_ids()
         return latest, [batch for batch in changes if not latest or batch > latest[0]]
 
-    def _stored_rows(self) -> DataFrame:
-        snapshot, pending = self._live_batches()
+    def _stored(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         changes = self._changes.read(pending)
         return self._snapshots.read(snapshot).union(changes) if snapshot else changes
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _removed").select(*self._columns)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         version = f"({', '.join(self._version)})"
         values = [name for name in rows.columns if name not in self._key]

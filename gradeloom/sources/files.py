@@ -62,6 +62,14 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
         stream.close()
 
 
+def parquet_text_columns(spark: SparkSession, file: str) -> list[str]:
+    """The names of a Parquet file's text columns, read from its footer without starting a job."""
+    system, location = _locate(spark, file)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    layout = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema()
+    return re.findall(r"^  \w+ binary (\w+) \(STRING\)", layout.toString(), re.MULTILINE)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that lasts until the application ends. It must not exist yet."""
     system, location = _locate(spark, path)

@@ -6,6 +6,8 @@ Each of these may be a single file or a folder of parts.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,11 @@ def read_sheet(spark: SparkSession, data_dir: str, table: Table) -> list[DataFra
     path = locate(spark, data_dir, table)
     if not is_parquet(path):
         return read_csv_layouts(spark, path, table.columns, _required(table))
+    standard = spark.read.schema(as_ddl(table.delivered_types)).parquet(path)
+    sample = standard.inputFiles()[:1]
+    if all(files.parquet_text_columns(spark, unquote(file)) == table.columns for file in sample):
+        return [standard]
     rows = spark.read.parquet(path)
-    if dict(rows.dtypes) == table.delivered_types:
-        return [rows]
     positions = bind_columns(rows.columns, table.columns, _required(table), source=path)
     numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
     return [numbered.selectExpr(*(f"string(_{at}) AS {name}" for name, at in positions.items()))]

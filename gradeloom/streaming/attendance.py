@@ -7,8 +7,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom import rules
-from gradeloom.distributed.frames import flag_known, lookup, row_count
+from gradeloom.distributed.frames import lookup, row_count
+from gradeloom.distributed.parallel import concurrently
+from gradeloom.distributed.sizing import relevant_rows
 from gradeloom.operators import attendance, timelines
 from gradeloom.operators.attendance import MARK_KEY
 from gradeloom.schema import ATTENDANCE_LOG, STUDENT, as_ddl
@@ -30,8 +31,12 @@ class CurrentMarks(StreamJob):
         self.quarantine = self._append_table("cuarentena", _LOG_ROW)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch.where(~attendance.is_complete()), batch_id)
-        self.marks.upsert(batch.where(attendance.is_complete()), batch_id)
+        complete = attendance.is_complete()
+        concurrently(
+            self.spark,
+            lambda: self.marks.upsert(batch.where(complete), batch_id),
+            lambda: self.quarantine.append(batch.where(~complete), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.marks.read()
@@ -51,14 +56,14 @@ class _MarkSummary(StreamJob):
         self._key = key
 
     @abstractmethod
-    def summarise(self, log: DataFrame) -> DataFrame:
-        """The summary rows that follow from all log rows of some sessions or students."""
+    def summarise(self, touched: DataFrame, log: DataFrame) -> DataFrame:
+        """The summary rows of the touched sessions or students, given all their log rows."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.marks.upsert(batch.where(attendance.is_complete()), batch_id)
         touched = stored.select(self._key).distinct()
         history = lookup(self.marks.versions(), touched, [self._key], "left_semi")
-        self.summary.replace(touched, self.summarise(history), batch_id)
+        self.summary.replace(touched, self.summarise(touched, history), batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -71,7 +76,7 @@ class SessionRates(_MarkSummary):
         report = reports.SESSION_RATES
         super().__init__(spark, folder, report.name, report.schema, "uid_sesion")
 
-    def summarise(self, log: DataFrame) -> DataFrame:
+    def summarise(self, touched: DataFrame, log: DataFrame) -> DataFrame:
         return attendance.session_rates(attendance.latest_marks(log))
 
 
@@ -82,9 +87,9 @@ class RiskList(_MarkSummary):
         super().__init__(spark, folder, reports.AT_RISK.name, reports.AT_RISK.schema, STUDENT)
         self._students = students
 
-    def summarise(self, log: DataFrame) -> DataFrame:
-        rates = attendance.student_rates(attendance.latest_marks(log), self._students)
-        return attendance.at_risk(rates)
+    def summarise(self, touched: DataFrame, log: DataFrame) -> DataFrame:
+        students = relevant_rows(self._students, "clave_unica", touched)
+        return attendance.at_risk(attendance.student_rates(attendance.latest_marks(log), students))
 
 
 class AbsenceAlerts(_MarkSummary):
@@ -94,7 +99,7 @@ class AbsenceAlerts(_MarkSummary):
         schema = f"{STUDENT} string, ausencias bigint, desde date, hasta date"
         super().__init__(spark, folder, "alertas", schema, STUDENT)
 
-    def summarise(self, log: DataFrame) -> DataFrame:
+    def summarise(self, touched: DataFrame, log: DataFrame) -> DataFrame:
         return timelines.absence_streaks(log).where("abierta")
 
 
@@ -139,25 +144,16 @@ class MarkValidation(StatefulJob):
         super().__init__(spark, folder)
         self.accepted = self._append_table("aceptadas", _LOG_ROW)
         self.quarantine = self._append_table("cuarentena", f"{_LOG_ROW}, motivos string")
-        self._sessions = sessions.select("uid_sesion")
-        self._students = students.select("clave_unica")
+        self._sessions, self._students = sessions, students
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = flag_known(stream.dropDuplicates(["id"]), "uid_sesion", self._sessions, "held")
-        rows = flag_known(rows, STUDENT, self._students, "enrolled")
-        required = (field.name for field in ATTENDANCE_LOG.fields if field.required)
-        faults = {
-            "CAMPO_NULO": " OR ".join(f"{name} IS NULL" for name in required),
-            "SESION_INEXISTENTE": "uid_sesion IS NOT NULL AND NOT held",
-            "ESTUDIANTE_INEXISTENTE": f"{STUDENT} IS NOT NULL AND NOT enrolled",
-        }
-        failed = (F.when(F.expr(condition), fault) for fault, condition in faults.items())
-        reasons = F.concat_ws(rules.CODE_SEPARATOR, *failed).alias("motivos")
-        return rows.select(*stream.columns, reasons)
+        return stream.dropDuplicates(["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.accepted.append(batch.where("motivos = ''"), batch_id)
-        self.quarantine.append(batch.where("motivos <> ''"), batch_id)
+        sessions = relevant_rows(self._sessions, "uid_sesion", batch.select("uid_sesion"))
+        students = relevant_rows(self._students, "clave_unica", batch.select(STUDENT))
+        failed = self.quarantine.append(attendance.faulty_rows(batch, sessions, students), batch_id)
+        self.accepted.append(batch.join(failed, "id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read().select("id", *MARK_KEY, "motivos")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.distributed.parallel import concurrently
+from gradeloom.distributed.sizing import relevant_rows
 from gradeloom.operators import fact, feedback, resent, sheets
 from gradeloom.schema import DECISIONS, GRADE, RESENT_FILES, STUDENT, as_ddl
 from gradeloom.sources import reports
@@ -32,12 +34,13 @@ class GrowingFact(StreamJob):
         self._activities, self._sessions, self._dictionary = activities, sessions, dictionary
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        resolved = fact.resolve_ids(sheets.unpivot_grades(stream), self._activities, self._sessions)
-        rows = fact.estimate_feedback(fact.weigh_grades(resolved), self._dictionary)
-        return rows.select(*fact.FACT_COLUMNS)
+        return stream.select(*sheets.ENROLMENT_COLUMNS, "actividades", "notas")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.append(batch, batch_id)
+        sessions = relevant_rows(self._sessions, "uid_grupo", batch.select("uid_grupo"))
+        resolved = fact.resolve_grades(batch, self._activities, sessions)
+        rows = fact.estimate_feedback(fact.weigh_grades(resolved), self._dictionary)
+        self.fact.append(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.fact.read()
@@ -60,9 +63,15 @@ class FileIntake(StreamJob):
             "estudiantes bigint, notas bigint, notas_nulas bigint, fuera_de_rango bigint",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return resent.screen_files(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        grades = self.grades.append(resent.file_grades(batch), batch_id)
-        self.quarantine.append(resent.rejected_files(batch), batch_id)
+        grades, _ = concurrently(
+            self.spark,
+            lambda: self.grades.append(resent.file_grades(batch), batch_id),
+            lambda: self.quarantine.append(resent.rejected_files(batch), batch_id),
+        )
         self.receipts.append(resent.file_receipts(batch, grades), batch_id)
 
     def result(self) -> DataFrame:
@@ -87,9 +96,15 @@ class CurrentGrades(StreamJob):
         """Begin with the long table of the original sheets. A restart keeps what was stored."""
         self.grades.upsert(resent.graded_cells(grades), _ORIGINALS_BATCH)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return resent.screen_files(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(resent.rejected_files(batch), batch_id)
-        self.grades.upsert(resent.graded_cells(resent.file_grades(batch)), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.grades.upsert(resent.graded_cells(resent.file_grades(batch)), batch_id),
+            lambda: self.quarantine.append(resent.rejected_files(batch), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.grades.read().drop("guardado_en")
@@ -118,9 +133,12 @@ class TeacherCodes(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         screened = feedback.screen_decisions(batch, self._dictionary)
-        self.quarantine.append(screened.where("motivo IS NOT NULL"), batch_id)
         usable = screened.where("motivo IS NULL")
-        self.codes.upsert(usable, batch_id, remove_where="cod_feedback IS NULL")
+        concurrently(
+            self.spark,
+            lambda: self.codes.upsert(usable, batch_id, remove_where="cod_feedback IS NULL"),
+            lambda: self.quarantine.append(screened.where("motivo IS NOT NULL"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.codes.read()

@@ -7,8 +7,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from gradeloom.distributed.frames import empty_frame
+from gradeloom.schema import as_ddl
 from gradeloom.sources import files
 from gradeloom.sources.batch_tables import AppendTable, KeyedTable
 from gradeloom.sources.scratch import is_single_process
@@ -54,18 +56,26 @@ class StreamJob(ABC):
         if is_single_process(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
-        writer = self._sink(self.prepare(stream).writeStream).outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", files.child(self.folder, "progress"))
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", files.child(self.folder, "progress"))
+            .trigger(**trigger)
+            .foreachBatch(self._handle)
+        )
         with _defaults(self.spark, settings):
-            return writer.trigger(**trigger).start()
+            return writer.start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return :meth:`result`."""
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.process)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to a copy of the session in which Spark may have turned off adaptive
+        # execution, and so the splitting of skewed joins. A union takes its left side's session.
+        own = empty_frame(self.spark, as_ddl(dict(batch.dtypes)))
+        self.process(own.union(batch), batch_id)
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, files.child(self.folder, name), schema)
@@ -77,18 +87,15 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job whose prepared stream keeps state in Spark's state store."""
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        def process_once(batch: DataFrame, batch_id: int) -> None:
-            # State advances only by evaluating the batch, so that must happen even when the tables
-            # have the batch from before a stop, and not again for each table.
-            batch.persist()
-            try:
-                batch.write.format("noop").mode("append").save()
-                self.process(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return writer.foreachBatch(process_once)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # State advances only by evaluating the batch, so that must happen even when the tables
+        # have the batch from before a stop, and not once more for each table.
+        batch.persist()
+        try:
+            batch.select().write.format("noop").mode("append").save()
+            super()._handle(batch, batch_id)
+        finally:
+            batch.unpersist()
 
 
 @contextmanager
