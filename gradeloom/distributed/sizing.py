@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Below the first size a shuffle costs more than it saves. Above the second, per core, Spark splits
+# even a single Parquet file among all cores by itself.
+_SPREAD_FROM_BYTES = 256 * 1024
+_SPREAD_UP_TO_BYTES_PER_CORE = 4 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a frame's size, the one by which it chooses a join strategy."""
@@ -16,6 +21,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a modest table of few files to all cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    modest = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    return scan.repartition(cores) if modest and 2 * len(scan.inputFiles()) < cores else scan
+
+
 def relevant_rows(dimension: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """At least those rows of a dimension whose ``column`` has a value of the one-column ``wanted``.
 

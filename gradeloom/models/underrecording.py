@@ -32,7 +32,8 @@ def estimate_underrecording(pairs: DataFrame) -> DataFrame:
     ``tasa_registrada`` and ``tasa_estimada`` are the mean online rate as logged and as estimated,
     and ``subregistro`` is the share of participation missed. The three ``riesgo_`` columns are the
     shares of students at risk: online as logged, online with rates scaled up by their subject's
-    estimate, and in person. Estimates are null where no in-person student has comparable grades.
+    estimate, and in person. ``comparables`` is the share of online students at whose grade level
+    there is any in-person student; the others keep their logged rate.
     """
     grade = F.round("nota_promedio", 6)
     known = F.col("modalidad").isin(rules.MODALITIES) & F.isnotnull("materia") & on_scale(grade)
@@ -41,33 +42,33 @@ def estimate_underrecording(pairs: DataFrame) -> DataFrame:
         count_by(pairs.where(known), "materia", "modalidad", level, "tasa_asistencia", name="n")
     )
 
-    def mean(value: str, among: str) -> str:
-        return f"try_divide(sum(n * {value}) {among}, sum(IF({value} IS NULL, 0, n)) {among})"
+    def mean(value: str, among: str = _ONLINE) -> str:
+        return f"try_divide(sum(n * {value}) {among}, sum(n) {among})"
 
-    def share_at_risk(rate: str, among: str) -> str:
-        return mean(f"int({rate} < {rules.MODERATE_BELOW}D)", among)
+    def at_risk(rate: str) -> str:
+        return f"int({rate} < {rules.MODERATE_BELOW}D)"
 
+    scaled = "coalesce(tasa_asistencia * try_divide(estimada, registrada), estimada)"
+    figures = {
+        "virtuales": f"sum(n) {_ONLINE}",
+        "presenciales": f"zeroifnull(sum(n) {_IN_PERSON})",
+        "comparables": mean("comparable"),
+        "tasa_registrada": mean("registrada"),
+        "tasa_estimada": mean("estimada"),
+        "subregistro": f"1 - try_divide({mean('registrada')}, {mean('estimada')})",
+        "riesgo_registrado": mean(at_risk("tasa_asistencia")),
+        "riesgo_ajustado": mean(at_risk(scaled)),
+        "riesgo_presencial": mean(at_risk("tasa_asistencia"), _IN_PERSON),
+    }
     return (
         lookup(students, _subject_estimates(students), ["materia"], "inner")
-        .withColumn("escala", F.expr("try_divide(estimada, registrada)"))
         .rollup("materia")
-        .agg(
-            F.expr(f"sum(n) {_ONLINE} AS virtuales"),
-            F.expr(f"zeroifnull(sum(n) {_IN_PERSON}) AS presenciales"),
-            F.expr(f"{mean('tasa_asistencia', _ONLINE)} AS tasa_registrada"),
-            F.expr(f"{mean('estimada', _ONLINE)} AS tasa_estimada"),
-            F.expr(
-                f"1 - try_divide({mean('registrada', _ONLINE)}, {mean('estimada', _ONLINE)})"
-            ).alias("subregistro"),
-            F.expr(f"{share_at_risk('tasa_asistencia', _ONLINE)} AS riesgo_registrado"),
-            F.expr(f"{share_at_risk('tasa_asistencia * escala', _ONLINE)} AS riesgo_ajustado"),
-            F.expr(f"{share_at_risk('tasa_asistencia', _IN_PERSON)} AS riesgo_presencial"),
-        )
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
     )
 
 
 def _subject_estimates(students: DataFrame) -> DataFrame:
-    """Per subject, the logged and the expected mean rate of its comparable online students."""
+    """Per subject, the logged and the expected mean rate of its online students."""
     levels = students.groupBy("materia", "nivel").agg(
         F.expr(f"sum(n) {_ONLINE} AS online"),
         F.expr(f"sum(n * tasa_asistencia) {_ONLINE} AS logged"),
@@ -77,14 +78,14 @@ def _subject_estimates(students: DataFrame) -> DataFrame:
     subjects = Window.partitionBy("nivel")
     pooled = F.try_divide(F.sum("attended").over(subjects), F.sum("in_person").over(subjects))
     expected = (F.col("attended") + POOLED_WEIGHT * pooled) / (F.col("in_person") + POOLED_WEIGHT)
-    comparable = "FILTER (WHERE expected IS NOT NULL)"
     return (
-        levels.withColumn("expected", expected)
+        levels.withColumn("expected", F.col("online") * expected)
         .where("online > 0")
         .groupBy("materia")
         .agg(
-            F.expr(f"sum(logged) {comparable} / sum(online) {comparable} AS registrada"),
-            F.expr(f"sum(online * expected) / sum(online) {comparable} AS esperada"),
+            F.expr("sum(logged) / sum(online) AS registrada"),
+            F.expr("sum(coalesce(expected, logged)) / sum(online) AS esperada"),
+            F.expr("sum(IF(expected IS NULL, 0, online)) / sum(online) AS comparable"),
         )
-        .selectExpr("materia", "registrada", "greatest(registrada, esperada) AS estimada")
+        .withColumn("estimada", F.greatest("registrada", "esperada"))
     )

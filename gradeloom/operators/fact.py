@@ -6,7 +6,7 @@ as a miss. A miss keeps the grade, with nulls; a key that a dimension repeats mu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,68 +122,51 @@ def star_view(
     return view.select(*own, *of_activity, "nombre", *of_session)
 
 
-def with_syllabus(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Give each sheet row, as the array ``partes``, the fact rows that would stem from it.
+def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Rebuild the final grade of every sheet row and compare it with the reported one.
 
-    A part has the ``nota``, the ``peso`` and in ``veces`` the number of fact rows it stands for.
-    Totals per sheet row then need neither a row id nor a shuffle of the long table. The arrays
-    and maps involved hold at most one subject's part of the catalogue.
+    All rows of a group resolve alike, so the lookups are done once per group and joined back as a
+    list of weights. Totals per sheet row then need neither a row id nor a shuffle of the grades.
     """
-    syllabus = activities.groupBy("materia", "modalidad").agg(
-        F.expr("sort_array(collect_list(struct(actividad, peso, num_sesion))) AS _syllabus")
-    )
-    graded_in = timetable(sessions).join(activities, "num_sesion", "left_semi")
-    repeated_sessions = (
-        count_by(graded_in, *SESSION_KEY)
-        .where("filas > 1")
-        .groupBy("uid_grupo")
-        .agg(F.expr("map_from_entries(collect_list(struct(num_sesion, filas))) AS _repeats"))
+    sheet = ["modalidad", "uid_grupo", "actividades"]
+    rows = sheet_rows.withColumn("_sheet", F.struct(*sheet))
+    columns = (
+        rows.select("_sheet", "materia")
+        .distinct()
+        .selectExpr("*", "_sheet.*", "posexplode(_sheet.actividades) AS (cell, actividad)")
     )
-    parts = """
-        transform(
-            filter(coalesce(_syllabus, array()), a -> array_contains(actividades, a.actividad)),
-            a -> struct(
-                element_at(notas, int(array_position(actividades, a.actividad))) AS nota,
-                a.peso AS peso,
-                coalesce(_repeats[a.num_sesion], 1L) AS veces))
-        || transform(
-            array_except(actividades, coalesce(_syllabus.actividad, array())),
-            code -> struct(
-                element_at(notas, int(array_position(actividades, code))) AS nota,
-                double(NULL) AS peso,
-                1L AS veces))"""
-    with_repeats = lookup(sheet_rows, repeated_sessions, ["uid_grupo"])
-    return (
-        lookup(with_repeats, syllabus, ["materia", "modalidad"])
-        .withColumn("partes", F.expr(parts))
-        .drop("_syllabus", "_repeats")
+    # A group's list has at most one entry per catalogue row of its subject.
+    weights = (
+        count_by(resolve_ids(columns, activities, sessions), "_sheet", "cell", "peso", name="times")
+        .groupBy("_sheet")
+        .agg(
+            F.expr("sum(times) AS filas"),
+            F.expr("sum(times * peso) AS suma_peso"),
+            F.expr("collect_list(struct(cell, peso, times)) AS parts"),
+        )
     )
 
+    def add_impact(total: Column, part: Column) -> Column:
+        units = grading.impact_units(F.col("notas")[part.cell], part.peso) * part.times
+        return F.coalesce(F.zeroifnull(total) + units, total)
 
-def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Rebuild the final grade of every sheet row and compare it with the reported one."""
-
-    def total(term: Callable[[Column], Column]) -> Column:
-        def add(so_far: Column, part: Column) -> Column:
-            return F.coalesce(F.coalesce(so_far, F.lit(0.0)) + term(part) * part.veces, so_far)
-
-        return F.aggregate("partes", F.expr("double(NULL)"), add)
-
-    units = total(lambda part: grading.impact_units(part.nota, part.peso))
+    units = F.aggregate("parts", F.expr("double(NULL)"), add_impact)
     return (
-        with_syllabus(sheet_rows, activities, sessions)
-        .select(
+        lookup(rows, weights, ["_sheet"], "inner")
+        .withColumn("suma_impacto", units / grading.IMPACT_UNITS_PER_POINT)
+        .withColumn("diferencia", F.expr("round(nota_final - suma_impacto, 4)"))
+        .selectExpr(
             "modalidad",
             "uid_grupo",
             "id_original",
             STUDENT,
-            F.expr("aggregate(partes, 0L, (so_far, part) -> so_far + part.veces) AS filas"),
-            (units / grading.IMPACT_UNITS_PER_POINT).alias("suma_impacto"),
-            total(lambda part: part.peso).alias("suma_peso"),
+            "filas",
+            "suma_impacto",
+            "suma_peso",
             "nota_final",
+            "diferencia",
+            f"abs(diferencia) > {AUDIT_TOLERANCE}D AS discrepa",
         )
-        .withColumn("diferencia", F.expr("round(nota_final - suma_impacto, 4)"))
-        .withColumn("discrepa", F.abs("diferencia") > AUDIT_TOLERANCE)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradeloom import rules
 from gradeloom.distributed.frames import count_by, flag_known, lookup, row_count, stack
 from gradeloom.functions.grading import listed_codes
-from gradeloom.schema import STUDENT
+from gradeloom.schema import GRADE, STUDENT
 
 DECISION_KEY = [STUDENT, "uid_actividad"]
 
@@ -47,9 +47,8 @@ def candidate_lists(dictionary: DataFrame, bands: Sequence[rules.Band] = rules.B
 
 def described_candidates(fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per fact row and candidate code, with the code's first dictionary entry."""
-    descriptions = dictionary.groupBy(F.col("cod_feedback").alias("codigo")).agg(
-        *(F.min_by(name, "orden").alias(name) for name in ("concepto", "tipo_error"))
-    )
+    entries = _first_entries(dictionary, "concepto", "tipo_error")
+    descriptions = entries.withColumnRenamed("cod_feedback", "codigo")
     row = ["uid_sesion", *DECISION_KEY]
     items = fact.where(F.col("cod_feedback_estimado") != rules.DICTIONARY_GAP).select(
         *row, F.posexplode_outer(listed_codes("cod_feedback_estimado")).alias("index", "codigo")
@@ -104,6 +103,17 @@ def unapplied_decisions(fact: DataFrame, screened: DataFrame) -> DataFrame:
     return unusable.unionByName(ungraded.withColumn("motivo", F.lit(NO_GRADE))).distinct()
 
 
+def student_messages(decided_fact: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One message per student and activity with a final code, beside the highest such grade."""
+    texts = _first_entries(dictionary, "concepto", "mensaje")
+    decided = (
+        decided_fact.where("cod_feedback IS NOT NULL")
+        .groupBy(*DECISION_KEY, "cod_feedback")
+        .agg(F.max(GRADE).alias(GRADE))
+    )
+    return lookup(decided, texts, ["cod_feedback"]).select(*decided.columns, "concepto", "mensaje")
+
+
 def code_usage(decided_fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """How often each dictionary code is a candidate, the only candidate, and the final choice."""
     candidates = listed_codes("cod_feedback_estimado")
@@ -145,3 +155,8 @@ def review_progress(decided_fact: DataFrame) -> DataFrame:
         )
         .withColumn("tasa_acuerdo", F.try_divide("coincidentes", "decididas"))
     )
+
+
+def _first_entries(dictionary: DataFrame, *columns: str) -> DataFrame:
+    first = (F.expr(f"min_by({name}, orden) AS {name}") for name in columns)
+    return dictionary.groupBy("cod_feedback").agg(*first)

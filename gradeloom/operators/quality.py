@@ -28,6 +28,9 @@ FLAGS = [
     "duplicada",
 ]
 
+# The subject follows from the group, so it adds nothing when grades are compared.
+_WHOLE_GRADE = [name for name in LONG_COLUMNS if name != "materia"]
+
 
 def unmatched_activities(sheet_rows: DataFrame, activities: DataFrame) -> DataFrame:
     """Sheet columns that resolve to no activity, with the number of grades affected."""
@@ -35,6 +38,24 @@ def unmatched_activities(sheet_rows: DataFrame, activities: DataFrame) -> DataFr
     return _add_up(slots.join(activities, ACTIVITY_KEY, "left_anti"), *ACTIVITY_KEY)
 
 
+def unbalanced_weights(sheet_rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """Subjects and modalities whose graded activities' weights do not add up to one.
+
+    ``inscripciones`` counts the sheet rows whose final grade can therefore not be rebuilt.
+    """
+    slots = _add_up(activity_slots(sheet_rows, "materia", "modalidad"), *ACTIVITY_KEY)
+    return (
+        slots.join(activities, ACTIVITY_KEY, "left")
+        .groupBy("materia", "modalidad")
+        .agg(
+            F.expr("round(zeroifnull(sum(peso)), 6) AS suma_peso"),
+            F.expr("count_if(peso IS NULL) AS sin_peso"),
+            F.expr("max(filas) AS inscripciones"),
+        )
+        .where("suma_peso <> 1")
+    )
+
+
 def orphan_sessions(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
     """Graded activities whose session is not registered, with the number of fact rows affected."""
     slots = activity_slots(sheet_rows, "uid_grupo", "materia", "modalidad")
@@ -64,7 +85,7 @@ def exact_duplicates(sheet_rows: DataFrame) -> DataFrame:
     """
     marked = sheet_rows if "repetida" in sheet_rows.columns else _mark_repeated(sheet_rows)
     suspects = unpivot_grades(marked.where("repetida"))
-    return count_by(suspects, *LONG_COLUMNS, name="copias").where("copias > 1")
+    return count_by(suspects, *_WHOLE_GRADE, name="copias").where("copias > 1")
 
 
 def screen_sheet_rows(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
@@ -86,7 +107,7 @@ def flag_fact_rows(screened: DataFrame, activities: DataFrame, sessions: DataFra
     carried = "estudiante_inexistente"
     singles = resolve_grades(screened.where("NOT repetida"), activities, sessions, carried)
     # Inside a struct null equals null, which is how duplicates are defined.
-    whole = F.struct(*LONG_COLUMNS).alias("_whole")
+    whole = F.struct(*_WHOLE_GRADE).alias("_whole")
     suspects = unpivot_grades(screened.where("repetida"), carried).select("*", whole)
     compared = lookup(suspects, exact_duplicates(screened).select(whole, "copias"), ["_whole"])
     flags = {

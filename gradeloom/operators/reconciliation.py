@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.components import connected_components
-from gradeloom.distributed.frames import flag_known, lookup, stack
+from gradeloom.distributed.frames import count_by, flag_known, lookup, stack
 from gradeloom.operators.attendance import MARK_KEY, is_complete
 from gradeloom.operators.fact import SESSION_KEY, one_row_per_key, timetable
-from gradeloom.schema import STUDENT
+from gradeloom.schema import GRADE, STUDENT
 
 
 def misfiled_sessions(log: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -53,6 +53,48 @@ def orphan_session_candidates(orphans: DataFrame, sessions: DataFrame, log: Data
     return wanted.join(best, SESSION_KEY, "left").fillna(0, ["candidatas", "estudiantes"])
 
 
+def recover_orphan_grades(resolved: DataFrame, proposals: DataFrame, marks: DataFrame) -> DataFrame:
+    """The grades without a session, each with the session proposed for it, if there is one.
+
+    ``con_marca`` says that this very student was on that session's roll, which backs the proposal.
+    """
+    orphans = resolved.where("uid_actividad IS NOT NULL AND uid_sesion IS NULL").drop("uid_sesion")
+    proposed = proposals.selectExpr(*SESSION_KEY, "uid_sesion_propuesta AS uid_sesion")
+    on_roll = marks.selectExpr(*MARK_KEY, "true AS con_marca")
+    return lookup(lookup(orphans, proposed, SESSION_KEY), on_roll, MARK_KEY).selectExpr(
+        *SESSION_KEY,
+        STUDENT,
+        "uid_actividad",
+        GRADE,
+        "uid_sesion AS uid_sesion_propuesta",
+        "con_marca IS NOT NULL AS con_marca",
+    )
+
+
+def schedule_anomalies(sessions: DataFrame, marks: DataFrame) -> DataFrame:
+    """Sessions that end before they start, or whose marks are mostly dated on another day.
+
+    ``fecha_marcas`` is the most frequent date among a session's marks, the earliest of a tie.
+    """
+    times = one_row_per_key(
+        sessions.where("uid_sesion IS NOT NULL"), "uid_sesion", "timestamp_inicio", "timestamp_fin"
+    )
+    roll_days = (
+        count_by(marks.where("fecha IS NOT NULL"), "uid_sesion", "fecha")
+        .groupBy("uid_sesion")
+        .agg(F.expr("min_by(fecha, struct(-filas, fecha)) AS fecha_marcas"))
+    )
+    return (
+        times.join(roll_days, "uid_sesion", "left")
+        .selectExpr(
+            "*",
+            "(timestamp_fin < timestamp_inicio) IS TRUE AS fin_antes_de_inicio",
+            "(fecha_marcas <> date(timestamp_inicio)) IS TRUE AS fecha_distinta",
+        )
+        .where("fin_antes_de_inicio OR fecha_distinta")
+    )
+
+
 def reconcile_headcounts(sessions: DataFrame, rates: DataFrame) -> DataFrame:
     """Set the teacher's head counts of each session beside those that the log supports."""
     identified = sessions.where("uid_sesion IS NOT NULL")

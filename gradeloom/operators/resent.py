@@ -7,11 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import computed_once, stack
+from gradeloom.distributed.frames import computed_once, lookup, stack
 from gradeloom.distributed.windows import SlicedWindow, next_row, previous_row
 from gradeloom.functions import text
 from gradeloom.functions.csv_text import csv_fields, csv_header, csv_records
 from gradeloom.functions.grading import on_scale, read_grade
+from gradeloom.operators.sheets import unpivot_grades
 from gradeloom.rules import ACTIVITY_CODES
 from gradeloom.schema import GRADE, SHEETS, STUDENT
 from gradeloom.sources.scratch import checkpoint
@@ -138,11 +139,12 @@ def cell_versions(grades: DataFrame) -> DataFrame:
     return graded_cells(grades).groupBy(*CELL_KEY, *SOURCE_ORDER).agg(F.max(GRADE).alias(GRADE))
 
 
-def change_history(original_grades: DataFrame, resent_grades: DataFrame) -> DataFrame:
+def change_history(sheet_rows: DataFrame, resent_grades: DataFrame) -> DataFrame:
     """Every change that a file made to a grade, and from when to when it was in force."""
     resent = checkpoint(cell_versions(resent_grades))
     window = SlicedWindow.sized_for(resent, CELL_KEY, SOURCE_ORDER)
-    versions = stack([resent, cell_versions(original_grades)])
+    touched = lookup(sheet_rows, resent.select(STUDENT).distinct(), [STUDENT], "left_semi")
+    versions = stack([resent, cell_versions(unpivot_grades(touched))])
     changes = window.apply(versions, anterior=previous_row(GRADE)).where(
         f"id_hoja IS NOT NULL AND (anterior IS NULL OR anterior.{GRADE} IS DISTINCT FROM {GRADE})"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.distributed.sizing import spread
 from gradeloom.operators import attendance, ranking, timelines
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.schema import ATTENDANCE_LOG
@@ -57,6 +58,11 @@ def attendance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.rates_by_source(book.marks, book.students)
 
 
+def attendance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the marks of each recording mechanism are overturned later, and which way."""
+    return attendance.corrections_by_source(Gradebook(spark, data_dir).log)
+
+
 def weekly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance week by week per subject and modality."""
     book = Gradebook(spark, data_dir)
@@ -98,7 +104,7 @@ def attendance_csv_roundtrip(
 
     For the sake of other tools, empty text is written like null and so comes back as null.
     """
-    log = Gradebook(spark, data_dir).log
+    log = spread(Gradebook(spark, data_dir).log)
     path = child(output_folder(spark, output_dir), ATTENDANCE_LOG.name.upper())
     write_csv(log, path, keep_empty_text=False)
     return read_csv(spark, path, ATTENDANCE_LOG.delivered_types)

@@ -21,7 +21,7 @@ def grades_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: publish each grade with its session, activity, impact and candidate codes."""
-    return publish_fact(Gradebook(spark, data_dir).fact, output_dir)
+    return publish_fact(Gradebook(spark, data_dir, spread_sheets=True).fact, output_dir)
 
 
 def publish_fact(rows: DataFrame, output_dir: str | None) -> DataFrame:
@@ -45,7 +45,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with the serial ids 1 to N that its warehouse table declares."""
-    return with_serial_ids(Gradebook(spark, data_dir).fact)
+    return with_serial_ids(Gradebook(spark, data_dir, spread_sheets=True).fact)
 
 
 def fact_star_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def teacher_codes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the fact, fill in its final codes from the teachers' decisions, and return it."""
-    book = Gradebook(spark, data_dir)
+    book = Gradebook(spark, data_dir, spread_sheets=True)
     decisions, folder = book.decisions, output_folder(spark, output_dir)
     return merge_decisions(store(book.fact, child(folder, ESTIMATED_FACT)), decisions, folder)
 
@@ -56,6 +56,12 @@ def merge_decisions(stored_fact: DataFrame, screened: DataFrame, output_dir: str
     return merged
 
 
+def feedback_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text to send each student for every activity on which their teacher has decided."""
+    book = Gradebook(spark, data_dir)
+    return feedback.student_messages(book.decided_fact, book.dictionary)
+
+
 def feedback_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dictionary code is proposed and chosen, which shows the dead ones."""
     book = Gradebook(spark, data_dir)

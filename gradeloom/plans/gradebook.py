@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import schema
 from gradeloom.distributed.frames import stack
+from gradeloom.distributed.sizing import spread
 from gradeloom.operators import attendance, correlation, fact, feedback, quality, sheets
 from gradeloom.sources import inputs
 from gradeloom.sources.scratch import materialize
 
 
 class Gradebook:
-    """DataFrames over one data folder, each defined once and only when it is first needed."""
+    """DataFrames over one data folder, each defined once and only when it is first needed.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A job that writes out every grade sets ``spread_sheets``, lest two tasks do all the writing.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, spread_sheets: bool = False):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._spread_sheets = spread_sheets
 
     def table(self, table: schema.Table) -> DataFrame:
         """An input table as delivered."""
@@ -73,7 +78,7 @@ class Gradebook:
     def sheet_rows(self) -> DataFrame:
         """Both grade sheets, cleaned: a row per group and student."""
         return stack(
-            sheets.clean_sheet(layout, modality)
+            sheets.clean_sheet(spread(layout) if self._spread_sheets else layout, modality)
             for modality, table in schema.SHEETS.items()
             for layout in inputs.read_sheet(self.spark, self.data_dir, table)
         )

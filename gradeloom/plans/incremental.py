@@ -109,7 +109,7 @@ def stream_grade_files(
 def resent_grades_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the original grades and merge the re-sent files in, so each cell has its current one."""
+    """Store the original grades and merge the re-sent files in; return the current grades."""
     book = Gradebook(spark, data_dir)
     job = grades.CurrentGrades(spark, output_folder(spark, output_dir))
     stream = replay(book.resent_files, job.folder, RESENT_FILES.name)

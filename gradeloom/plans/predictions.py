@@ -1,4 +1,8 @@
-"""Queries that fit a model. Those that predict also log their quality on held-out students."""
+"""Queries that fit a model.
+
+Those that predict log their quality on held-out students beside a baseline's. Given an
+``output_dir``, they also store the predictions and that report there.
+"""
 
 from __future__ import annotations
 
@@ -15,30 +19,39 @@ from gradeloom.models import (
     underrecording,
 )
 from gradeloom.plans.gradebook import Gradebook
+from gradeloom.sources.csv_files import write_csv
+from gradeloom.sources.files import child
+from gradeloom.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
 
-def final_grade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_grade_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each student's final grade as forecast from the first period, in time to intervene."""
     predictions = forecast.forecast_final_grades(Gradebook(spark, data_dir).sheet_rows)
-    _log_quality("Final grade forecast", forecast.forecast_quality(predictions))
-    return predictions
+    quality = forecast.forecast_quality(predictions)
+    return _report("pronostico_nota_final", predictions, quality, output_dir)
 
 
-def early_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How likely each student is to end at critical risk, judging by their first four marks."""
     book = Gradebook(spark, data_dir)
     predictions = early_risk.predict_critical_risk(book.marks, book.student_rates)
-    _log_quality("Early risk model", early_risk.risk_model_quality(predictions))
-    return predictions
+    quality = early_risk.risk_model_quality(predictions)
+    return _report("riesgo_temprano", predictions, quality, output_dir)
 
 
-def feedback_code_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_code_suggestion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Which of a grade's candidate codes to show first. The final code stays the teacher's."""
     suggestions = code_suggestion.suggest_codes(Gradebook(spark, data_dir).decided_fact)
-    _log_quality("Feedback code suggestion", code_suggestion.suggestion_quality(suggestions))
-    return suggestions
+    quality = code_suggestion.suggestion_quality(suggestions)
+    return _report("codigo_sugerido", suggestions, quality, output_dir)
 
 
 def activity_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +69,13 @@ def online_underrecording_estimate(spark: SparkSession, data_dir: str) -> DataFr
     return underrecording.estimate_underrecording(Gradebook(spark, data_dir).pairs)
 
 
-def _log_quality(model: str, quality: DataFrame) -> None:
+def _report(
+    name: str, predictions: DataFrame, quality: DataFrame, output_dir: str | None
+) -> DataFrame:
     for row in quality.collect():
-        figures = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
-        log.info("%s on held-out students: %s", model, figures)
+        figures = ", ".join(f"{figure}={value}" for figure, value in row.asDict().items())
+        log.info("%s on held-out students: %s", name, figures)
+    if output_dir is None:
+        return predictions
+    write_csv(quality, child(output_dir, f"{name}_calidad"))
+    return store(predictions, child(output_dir, name))

@@ -25,12 +25,12 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def publish_findings(book: Gradebook, output_dir: str) -> dict[str, DataFrame]:
     """Write the five findings tables, empty ones too, and return them as stored, by name."""
-    rows = book.sheet_rows
+    rows = book.screened_rows
     findings = {
         reports.UNMATCHED_ACTIVITIES: quality.unmatched_activities(rows, book.activities),
         reports.ORPHAN_SESSIONS: quality.orphan_sessions(rows, book.activities, book.sessions),
         reports.UNKNOWN_STUDENTS: quality.unknown_students(rows, book.students),
-        reports.GRADES_OUT_OF_RANGE: quality.grades_out_of_range(book.grades),
+        reports.GRADES_OUT_OF_RANGE: quality.grades_out_of_range(sheets.unpivot_grades(rows)),
         reports.EXACT_DUPLICATES: quality.exact_duplicates(rows),
     }
     writes = (partial(report.publish, found, output_dir) for report, found in findings.items())
@@ -63,6 +63,12 @@ def unmatched_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_activities(book.sheet_rows, book.activities)
 
 
+def catalogue_weight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses whose weights do not add up to one, and how many students that affects."""
+    book = Gradebook(spark, data_dir)
+    return quality.unbalanced_weights(book.sheet_rows, book.activities)
+
+
 def orphan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded activities whose class session is not in the session register."""
     book = Gradebook(spark, data_dir)

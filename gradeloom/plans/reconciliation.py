@@ -27,6 +27,19 @@ def orphan_session_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.orphan_session_candidates(orphans, book.sessions, book.log)
 
 
+def orphan_grade_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grades that the warehouse refuses for lack of a session, with the one to give them."""
+    book = Gradebook(spark, data_dir)
+    proposals = orphan_session_candidates(spark, data_dir)
+    return reconciliation.recover_orphan_grades(book.resolved_grades, proposals, book.marks)
+
+
+def session_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sessions whose times contradict themselves or the dates in the log."""
+    book = Gradebook(spark, data_dir)
+    return reconciliation.schedule_anomalies(book.sessions, book.marks)
+
+
 def headcount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head counts of the session register against those that the log supports."""
     book = Gradebook(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.distributed.parallel import concurrently
+from gradeloom.distributed.sizing import spread
 from gradeloom.operators import resent
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.sources.files import child
@@ -25,12 +26,12 @@ def grade_files_ingest(
 def ingest_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the grades of the accepted files and return them; quarantine the other files."""
     folder = output_folder(files.sparkSession, output_dir)
-    screened = resent.screen_files(files)
-    grades = resent.file_grades(screened).select(*resent.FILE_GRADE_COLUMNS)
+    grades = resent.file_grades(resent.screen_files(spread(files))).drop("guardado_en")
+    rejected = resent.rejected_files(resent.screen_files(files))
     stored, _ = concurrently(
         files.sparkSession,
         lambda: store(grades, child(folder, FILE_GRADES)),
-        lambda: store(resent.rejected_files(screened), child(folder, REJECTED_FILES)),
+        lambda: store(rejected, child(folder, REJECTED_FILES)),
     )
     return stored
 
@@ -43,5 +44,5 @@ def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a file made to a grade: old and new value, file, and time in force."""
     book = Gradebook(spark, data_dir)
-    resent_grades = resent.file_grades(resent.screen_files(book.resent_files))
-    return resent.change_history(book.grades, resent_grades)
+    resent_grades = resent.file_grades(resent.screen_files(spread(book.resent_files)))
+    return resent.change_history(book.sheet_rows, resent_grades)

@@ -1,2 +1,2 @@
 -- uses: grades_long
-SELECT *, count(*) AS copias FROM grades_long GROUP BY ALL HAVING copias > 1
+SELECT * EXCLUDE (materia), count(*) AS copias FROM grades_long GROUP BY ALL HAVING copias > 1

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gradeloom import schema
 from gradeloom.distributed.frames import stack
-from gradeloom.distributed.numbering import with_serial_ids
 from gradeloom.distributed.parallel import concurrently
 from gradeloom.operators import constraints, loading
 from gradeloom.plans.gradebook import Gradebook
@@ -67,31 +66,27 @@ def star_schema_load(
     read, those set aside for each reason, and those loaded.
     """
     offered = Gradebook(spark, data_dir).warehouse_inputs(*WAREHOUSE_TABLES)
+    screened = {table: loading.screen_rows(table, rows) for table, rows in offered.items()}
     folder = output_folder(spark, output_dir)
     loaded: dict[Table, DataFrame] = {}
 
-    def screen(table: Table) -> DataFrame:
-        return materialize(loading.screen_rows(table, offered[table]))
-
-    def load(table: Table, screened: DataFrame) -> DataFrame:
-        judged = materialize(loading.enforce_keys(table, screened, loaded))
-        accepted = loading.accepted_rows(table, judged)
-        if table is schema.FEEDBACK_FACT:
-            accepted = with_serial_ids(accepted)
-        loaded[table] = store(accepted, child(folder, table.name))
+    def load(table: Table, rows: DataFrame) -> DataFrame:
+        judged = materialize(loading.enforce_keys(table, rows, loaded))
+        loaded[table] = store(loading.accepted_rows(table, judged), child(folder, table.name))
         store(loading.rejected_rows(table, judged), child(folder, QUARANTINE, table.name))
         outcomes = [judged.select("motivo", "copias"), loaded[table].selectExpr("true AS cargada")]
         return stack(outcomes).withColumn("tabla", F.lit(table.name))
 
-    parents = [table for table in WAREHOUSE_TABLES if not table.foreign_keys]
-    children = [table for table in WAREHOUSE_TABLES if table.foreign_keys]
-    first = concurrently(
+    # The two facts are screened while the other tables load, and then judged against those.
+    facts = [table for table in WAREHOUSE_TABLES if table.foreign_keys]
+    others = [table for table in WAREHOUSE_TABLES if table not in facts]
+    outcomes, fact_rows = concurrently(
         spark,
-        *(partial(screen, table) for table in children),
-        *(lambda table=table: load(table, screen(table)) for table in parents),
+        lambda: concurrently(spark, *(partial(load, table, screened[table]) for table in others)),
+        lambda: concurrently(spark, *(partial(materialize, screened[table]) for table in facts)),
     )
-    second = concurrently(spark, *(partial(load, *pair) for pair in zip(children, first)))
-    return loading.load_summary(stack(first[len(children) :] + second))
+    outcomes += concurrently(spark, *(partial(load, *pair) for pair in zip(facts, fact_rows)))
+    return loading.load_summary(stack(outcomes))
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[Table, DataFrame]:

@@ -18,6 +18,9 @@ from gradeloom.sources import files
 # A file with quoted line breaks cannot be split among tasks, so written files are kept moderate.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# Set this to false where no field has a line break, and even one huge file is read in parallel.
+MULTI_LINE_SETTING = "spark.gradeloom.csv.multiLine"
+
 # Spark reads a quoted empty field as null unless null has a spelling of its own. Unicode
 # reserves this character for such internal use; an unquoted empty field is still null.
 _NULL_SPELLING = "\uffff"
@@ -103,6 +106,7 @@ def read_csv_layouts(
     if not scans:
         raise ValueError(f"No CSV header found in {path}")
 
+    multi_line = in_order or spark.conf.get(MULTI_LINE_SETTING, "true")
     frames = []
     for (header, _), members in scans.items():
         positions = bind_columns(header, columns, required, source=members[0])
@@ -110,7 +114,7 @@ def read_csv_layouts(
             [files.literal_path(file) for file in members],
             schema=", ".join(f"_{index} string" for index in range(len(header))),
             header=True,
-            multiLine=True,
+            multiLine=multi_line,
             escape='"',
             nullValue=_NULL_SPELLING,
         )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,14 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(actual, expected)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return its physical plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [repr(round(v + 1e-8 / 3, 6) + 0.0 if isinstance(v, float) else v) for v in row]
 

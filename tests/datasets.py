@@ -52,6 +52,14 @@ def write_folder(folder: Path, tables: Mapping[Table, Rows]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write text files byte for byte, by their path within the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def read_rows(folder: str | Path, table: Table) -> Rows:
     return pq.read_table(Path(folder, f"{table.name}.parquet")).to_pylist()
 
@@ -84,7 +92,8 @@ _ODD_CELLS = [
 _NAMES = ["Ana Núñez", "Luis Peña"]
 _ODD_NAMES = [
     "ANA  NUNEZ", "ana\xa0nu\u0301n\u0303ez ", "Núñez Ana", "Ana, Núñez", 'Luis "Lu" Peña',
-    "Luis\r\nPeña", "Luis Peña \U0001f600", "back\\slash\\", "NA", "\u0301", " ", "", "x" * 151, None,
+    "Luis\r\nPeña", "Luis Peña \U0001f600", "back\\slash\\", "NA", "\N{COMBINING ACUTE ACCENT}",
+    " ", "", "x" * 151, None,
 ]
 _CODES = ["GEN_OK", "GEN_NULO", "GEN_PLAG", "GEN_TARD", *(f"C{number}" for number in range(24))]
 _START = datetime(2025, 2, 3, 8, 0, 0, 123456)
@@ -191,7 +200,8 @@ class _Campus:
         modality = self.one_of(["V", "P"])
         table = schema.SHEETS[modality]
         columns = table.columns[:2] + self.random.sample(table.columns[2:], serial % 12)
-        columns += self.pick([[]], [["Observación"], ["quiz 1", "Pingüino"], columns[-1:], [""]], 0.3)
+        extras = [["Observación"], ["quiz 1", "Pingüino"], columns[-1:], [""]]
+        columns += self.pick([[]], extras, 0.3)
         columns = self.random.sample(columns, len(columns) - self.pick([0], [1]))
         spell = self.one_of([str, str.upper, lambda name: f" {name.title().replace('ion', 'ión')}"])
         text = io.StringIO()
@@ -209,8 +219,8 @@ class _Campus:
         }
 
     def decision(self, serial: int) -> dict:
-        group = self.one_of(_GROUPS)
-        activity = f"{group.rpartition('_')[0]}{self.one_of(['V', 'P'])}-{self.one_of(['QUIZ1', 'COE'])}"
+        group, code = self.one_of(_GROUPS), self.one_of(["QUIZ1", "COE"])
+        activity = f"{group.rpartition('_')[0]}{self.one_of(['V', 'P'])}-{code}"
         return {
             "id_decision": serial,
             "decidido_en": _START + timedelta(minutes=self.random.randrange(4)),
