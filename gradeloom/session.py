@@ -23,7 +23,9 @@ def open_session(
         builder = builder.master(master)
     defaults = {
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every column costs more than building the plans does.
+        # The jobs share most of their generated code, but have more of it than the default keeps.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        # Recording the Python call site of every column doubles the calls into the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()

@@ -15,7 +15,6 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("local[*]", settings)
