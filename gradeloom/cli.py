@@ -31,7 +31,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status: 1 if an input is missing or malformed."""
+    """Run a command and return the exit status: 1 if an input or the output folder is unfit."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(args.text(args))
         else:
             args.job(open_session(args.master), args).show(truncate=60)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Below the first size a shuffle costs more than it saves. Above the second, per core, Spark splits
 # even a single Parquet file among all cores by itself.
 _SPREAD_FROM_BYTES = 256 * 1024
 _SPREAD_UP_TO_BYTES_PER_CORE = 4 * 1024 * 1024
 
+# The bitmap has at most this many rows of two numbers. With five million values wanted, it lets
+# one other value in fourteen through.
+_BITMAP_WORDS = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a frame's size, the one by which it chooses a join strategy."""
@@ -28,13 +33,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if modest and 2 * len(scan.inputFiles()) < cores else scan
 
 
-def relevant_rows(dimension: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """At least those rows of a dimension whose ``column`` has a value of the one-column ``wanted``.
+def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least those rows of a table whose ``column`` has a value of the one-column ``wanted``.
 
-    When a small batch meets a large dimension, filtering the dimension during its scan spares
-    shuffling all of it for every batch. In any other case it is returned as it is.
+    This spares shuffling all of a large table for every batch that is joined to it. The wanted
+    values are hashed into a bitmap of fixed size, which filters the table during its scan. A few
+    other rows pass as well, so the real join must follow. A small table is returned as it is.
     """
-    values = wanted.toDF(column).distinct()
-    if fits_broadcast(dimension) or not fits_broadcast(values):
-        return dimension
-    return dimension.join(values, column, "left_semi")
+    if fits_broadcast(table):
+        return table
+    word = F.expr(f"pmod(xxhash64({column}), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({column}), 58)))")
+    bitmap = wanted.toDF(column).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -165,20 +165,21 @@ def session_dropoff(marks: DataFrame, students: DataFrame, sessions: DataFrame)
         .withColumn("sesion", session_number().cast("bigint"))
         .where("sesion IS NOT NULL")
     )
-    numbered = _tally(lookup(marks, numbers, ["uid_sesion"], "inner"), STUDENT, "sesion")
-    # After that tally a student has one row per session number, however many marks they have.
-    last_seen = F.max(F.expr("IF(presentes > 0, sesion, NULL)")).over(Window.partitionBy(STUDENT))
-    courses = student_profiles(students).dropna(subset=_COURSE)
-    return (
-        numbered.withColumn("ultima", last_seen)
-        .join(courses, STUDENT)
-        .groupBy(*_COURSE, "sesion")
-        .agg(
-            F.expr("sum(marcas) AS marcas"),
-            F.expr("sum(presentes) AS presentes"),
-            F.expr("sum(presentes) / sum(marcas) AS tasa_asistencia"),
-            F.expr("count_if(sesion = ultima) AS ultima_presencia"),
-        )
+    numbered = lookup(marks, numbers, ["uid_sesion"], "inner")
+    # One pass gives both the counts per session number and each student's last presence.
+    totals = (
+        _with_course(numbered, students)
+        .groupingSets([[*_COURSE, "sesion"], [*_COURSE, STUDENT]], *_COURSE, "sesion", STUDENT)
+        .agg(*_mark_counts(), F.expr("max(IF(asistencia_bool, sesion, NULL)) AS ultima"))
+        .withColumn("sesion", F.coalesce("sesion", "ultima"))
+        .where("sesion IS NOT NULL")
+    )
+    of_session = f"FILTER (WHERE {STUDENT} IS NULL)"
+    return totals.groupBy(*_COURSE, "sesion").agg(
+        F.expr(f"sum(marcas) {of_session} AS marcas"),
+        F.expr(f"sum(presentes) {of_session} AS presentes"),
+        F.expr(f"sum(presentes) {of_session} / sum(marcas) {of_session} AS tasa_asistencia"),
+        F.expr(f"count({STUDENT}) AS ultima_presencia"),
     )
 
 

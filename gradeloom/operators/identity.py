@@ -46,8 +46,8 @@ def likely_classmates(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
         sought.join(offered, ["signature", "uid_grupo"])
         .withColumn("distancia", F.levenshtein("id_estudiante", "id_registrado", 1))
         .where("distancia >= 0")
-        .select("uid_grupo", "id_estudiante", "clave_sugerida", "distancia")
-        .distinct()
+        .groupBy("uid_grupo", "id_estudiante", "clave_sugerida")
+        .agg(F.min("distancia").alias("distancia"))
     )
 
 

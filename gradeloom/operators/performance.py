@@ -120,7 +120,7 @@ def activity_statistics(grades: DataFrame) -> DataFrame:
     def at_rank(rank: str) -> str:
         return f"min(IF(hasta >= {rank}, nota, NULL))"
 
-    squares = "sum(veces * pow(nota - try_divide(suma, n), 2))"
+    squares = "IF(min(nota) = max(nota), 0D, sum(veces * pow(nota - try_divide(suma, n), 2)))"
     return ranked.groupBy(*ACTIVITY_KEY).agg(
         F.expr("sum(filas) AS celdas"),
         F.expr("sum(veces) AS calificadas"),

@@ -125,17 +125,21 @@ def flag_fact_rows(screened: DataFrame, activities: DataFrame, sessions: DataFra
     )
 
 
-def quality_summary(flagged_fact: DataFrame, findings: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: all, valid and codeless fact rows, and the size of each findings table."""
-    fact_rows = flagged_fact.selectExpr(
-        "valida", f"cod_feedback_estimado = '{rules.DICTIONARY_GAP}' AS sin_codigo"
-    )
-    finding_rows = [rows.select(F.lit(name).alias("hallazgo")) for name, rows in findings.items()]
-    return stack([fact_rows, *finding_rows]).selectExpr(
-        "count(valida) AS total_filas",
+def fact_totals(flagged_fact: DataFrame) -> DataFrame:
+    """One row: the fact rows in all, the valid ones, and those in a gap of the dictionary."""
+    return flagged_fact.selectExpr(
+        "count(*) AS total_filas",
         "count_if(valida) AS filas_validas",
-        "try_divide(100D * count_if(valida), count(valida)) AS pct_validas",
-        "count_if(sin_codigo) AS filas_sin_codigo",
+        "try_divide(100D * count_if(valida), count(*)) AS pct_validas",
+        f"count_if(cod_feedback_estimado = '{rules.DICTIONARY_GAP}') AS filas_sin_codigo",
+    )
+
+
+def quality_summary(totals: DataFrame, findings: Mapping[str, DataFrame]) -> DataFrame:
+    """The row of :func:`fact_totals`, with the size of each findings table under its name."""
+    found = [rows.selectExpr(f"'{name}' AS hallazgo") for name, rows in findings.items()]
+    return stack([totals, *found]).selectExpr(
+        *(f"max({name}) AS {name}" for name in totals.columns),
         *(f"count_if(hallazgo = '{name}') AS {name}" for name in findings),
     )
 

@@ -110,6 +110,11 @@ class Gradebook:
         """The fact with its working columns, such as subject and band."""
         return fact.estimate_feedback(self.resolved_grades, self.dictionary)
 
+    @cached_property
+    def flagged_fact(self) -> DataFrame:
+        """The detailed fact with its integrity flags."""
+        return fact.estimate_feedback(self.flagged_grades, self.dictionary)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The fact as published."""

@@ -13,10 +13,11 @@ from gradeloom.distributed.frames import stack
 from gradeloom.operators.sheets import clean_sheet
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.schema import ATTENDANCE_LOG, DECISIONS, RESENT_FILES, SHEETS, Table
-from gradeloom.sources.inputs import read_sheet
+from gradeloom.sources.files import child
+from gradeloom.sources.inputs import parquet_path, read_sheet, read_table
 from gradeloom.sources.scratch import output_folder
 from gradeloom.streaming import attendance, grades
-from gradeloom.streaming.feeds import replay, replay_table
+from gradeloom.streaming.feeds import replay
 from gradeloom.streaming.job import StreamJob
 
 
@@ -90,9 +91,9 @@ def stream_feedback_fact(
     folder = output_folder(spark, output_dir)
     job = grades.GrowingFact(spark, folder, book.activities, book.sessions, book.dictionary)
     sheet_rows = stack(
-        clean_sheet(replay(layout, folder, f"{table.name}-{index}"), modality)
+        clean_sheet(_replayed(job, data_dir, table, rows, layout), modality)
         for modality, table in SHEETS.items()
-        for index, layout in enumerate(read_sheet(spark, data_dir, table))
+        for layout, rows in enumerate(read_sheet(spark, data_dir, table))
     )
     return job.drain(sheet_rows)
 
@@ -103,7 +104,7 @@ def stream_grade_files(
     """Ingest re-sent files as they arrive; return the receipt of each."""
     files = Gradebook(spark, data_dir).resent_files
     job = grades.FileIntake(spark, output_folder(spark, output_dir))
-    return job.drain(replay(files, job.folder, RESENT_FILES.name))
+    return job.drain(_replayed(job, data_dir, RESENT_FILES, files))
 
 
 def resent_grades_upsert(
@@ -112,7 +113,7 @@ def resent_grades_upsert(
     """Store the original grades and merge the re-sent files in; return the current grades."""
     book = Gradebook(spark, data_dir)
     job = grades.CurrentGrades(spark, output_folder(spark, output_dir))
-    stream = replay(book.resent_files, job.folder, RESENT_FILES.name)
+    stream = _replayed(job, data_dir, RESENT_FILES, book.resent_files)
     job.store_originals(book.grades)
     job.drain(stream)
     job.grades.compact()
@@ -120,4 +121,11 @@ def resent_grades_upsert(
 
 
 def _backfill(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
-    return job.drain(replay_table(job.spark, data_dir, table, job.folder))
+    return job.drain(_replayed(job, data_dir, table, read_table(job.spark, data_dir, table)))
+
+
+def _replayed(
+    job: StreamJob, data_dir: str, table: Table, rows: DataFrame, layout: int = 0
+) -> DataFrame:
+    copy_dir = child(job.folder, "replay", f"{table.name}-{layout}")
+    return replay(rows, copy_dir, source=parquet_path(data_dir, table))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import empty_frame, pad_groups, stack
 from gradeloom.distributed.parallel import concurrently
-from gradeloom.operators import attendance, correlation, fact, ranking
+from gradeloom.operators import attendance, correlation, quality, ranking
+from gradeloom.operators.fact import FACT_COLUMNS
 from gradeloom.plans.fact import publish_fact
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.plans.quality import publish_findings, publish_summary
@@ -29,37 +30,43 @@ def publish_all_outputs(
     """
     book = Gradebook(spark, data_dir)
     book.require(*SOURCE_TABLES)
-    flagged = fact.estimate_feedback(book.flagged_grades, book.dictionary)
-    bare_marks = book.marks.select(*attendance.MARK_KEY, "asistencia_bool")
     folder = output_folder(spark, output_dir)
     reports.MANIFEST.write(empty_frame(spark, reports.MANIFEST.schema), folder)
-
-    # The two costly intermediate results are computed once, and every report is derived from them.
-    fact_rows, findings, student_rates = concurrently(
-        spark,
-        lambda: materialize(flagged.select(*fact.FACT_COLUMNS, "valida")),
-        lambda: publish_findings(book, folder),
-        lambda: _publish_attendance(materialize(bare_marks), book.students, folder),
+    fact_rows, student_rates = concurrently(
+        spark, partial(_publish_grades, book, folder), partial(_publish_attendance, book, folder)
     )
     pairs = correlation.attendance_grade_pairs(student_rates, fact_rows)
+    reports.ATTENDANCE_AND_GRADE.write(pairs, folder)
+    return reports.MANIFEST.publish(_stored_sizes(spark, folder), folder)
+
+
+def _publish_grades(book: Gradebook, folder: str) -> DataFrame:
+    """Write the fact and the quality report from one computation of the fact, and return that."""
+    screened = book.screened_rows
+    fact_rows, findings = concurrently(
+        book.spark,
+        lambda: materialize(book.flagged_fact.select(*FACT_COLUMNS, "valida")),
+        lambda: publish_findings(screened, book, folder),
+    )
     concurrently(
-        spark,
-        partial(publish_fact, fact_rows, folder),
-        partial(publish_summary, fact_rows, findings, folder),
-        partial(reports.ATTENDANCE_AND_GRADE.write, pairs, folder),
+        book.spark,
+        lambda: publish_fact(fact_rows, folder),
+        lambda: publish_summary(quality.fact_totals(fact_rows), findings, folder),
     )
-    return reports.MANIFEST.publish(_stored_sizes(spark, folder), folder)
+    return fact_rows
 
 
-def _publish_attendance(marks: DataFrame, students: DataFrame, folder: str) -> DataFrame:
-    """Write the five reports that need no grades, and return the student rates."""
+def _publish_attendance(book: Gradebook, folder: str) -> DataFrame:
+    """Write the five attendance reports from one pass over the log; return the student rates."""
+    marks = materialize(book.marks.select(*attendance.MARK_KEY, "asistencia_bool"))
+    student_rates = attendance.student_rates(marks, book.students)
     by_session, by_student = concurrently(
-        marks.sparkSession,
-        partial(materialize, attendance.session_rates(marks)),
-        partial(reports.STUDENT_RATES.publish, attendance.student_rates(marks, students), folder),
+        book.spark,
+        lambda: materialize(attendance.session_rates(marks)),
+        lambda: reports.STUDENT_RATES.publish(student_rates, folder),
     )
     concurrently(
-        marks.sparkSession,
+        book.spark,
         lambda: reports.SESSION_RATES.write(by_session, folder),
         lambda: reports.FULL_RANKING.write(ranking.rank_all_sessions(by_session), folder),
         lambda: reports.TOP_RANKING.write(ranking.top_sessions(by_session), folder),

@@ -8,40 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.parallel import concurrently
-from gradeloom.operators import fact, quality, sheets
+from gradeloom.operators import quality, sheets
 from gradeloom.plans.gradebook import Gradebook
-from gradeloom.schema import GRADE, STUDENT
+from gradeloom.schema import ACTIVITIES, DICTIONARY, GRADE, SESSIONS, STUDENT
 from gradeloom.sources import reports
-from gradeloom.sources.scratch import output_folder
+from gradeloom.sources.scratch import checkpoint, output_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how many fact rows are valid, and the findings of the five integrity checks."""
     book = Gradebook(spark, data_dir)
-    flagged = fact.estimate_feedback(book.flagged_grades, book.dictionary)
-    folder = output_folder(spark, output_dir)
-    return publish_summary(flagged, publish_findings(book, folder), folder)
+    book.require(ACTIVITIES, SESSIONS, DICTIONARY)
+    screened, folder = book.screened_rows, output_folder(spark, output_dir)
+    totals, findings = concurrently(
+        spark,
+        lambda: checkpoint(quality.fact_totals(book.flagged_fact)),
+        lambda: publish_findings(screened, book, folder),
+    )
+    return publish_summary(totals, findings, folder)
 
 
-def publish_findings(book: Gradebook, output_dir: str) -> dict[str, DataFrame]:
+def publish_findings(screened: DataFrame, book: Gradebook, output_dir: str) -> dict[str, DataFrame]:
     """Write the five findings tables, empty ones too, and return them as stored, by name."""
-    rows = book.screened_rows
     findings = {
-        reports.UNMATCHED_ACTIVITIES: quality.unmatched_activities(rows, book.activities),
-        reports.ORPHAN_SESSIONS: quality.orphan_sessions(rows, book.activities, book.sessions),
-        reports.UNKNOWN_STUDENTS: quality.unknown_students(rows, book.students),
-        reports.GRADES_OUT_OF_RANGE: quality.grades_out_of_range(sheets.unpivot_grades(rows)),
-        reports.EXACT_DUPLICATES: quality.exact_duplicates(rows),
+        reports.UNMATCHED_ACTIVITIES: quality.unmatched_activities(screened, book.activities),
+        reports.ORPHAN_SESSIONS: quality.orphan_sessions(screened, book.activities, book.sessions),
+        reports.UNKNOWN_STUDENTS: quality.unknown_students(screened, book.students),
+        reports.GRADES_OUT_OF_RANGE: quality.grades_out_of_range(sheets.unpivot_grades(screened)),
+        reports.EXACT_DUPLICATES: quality.exact_duplicates(screened),
     }
     writes = (partial(report.publish, found, output_dir) for report, found in findings.items())
     return dict(zip((report.name for report in findings), concurrently(book.spark, *writes)))
 
 
 def publish_summary(
-    flagged_fact: DataFrame, findings: dict[str, DataFrame], output_dir: str
+    totals: DataFrame, findings: dict[str, DataFrame], output_dir: str
 ) -> DataFrame:
     """Write the one-row summary with the time of the run, and return it without that time."""
-    summary = quality.quality_summary(flagged_fact, findings)
+    summary = quality.quality_summary(totals, findings)
     stamped = summary.withColumn("generado_en", F.localtimestamp())
     return reports.QUALITY_SUMMARY.publish(stamped, output_dir).drop("generado_en")
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from gradeloom.distributed.parallel import concurrently
 from gradeloom.operators import constraints, loading
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.schema import WAREHOUSE_TABLES, Table
-from gradeloom.sources.database import Database
+from gradeloom.sources.database import Database, rehearsal_database
 from gradeloom.sources.files import child
-from gradeloom.sources.scratch import is_single_process, materialize, output_folder, store
+from gradeloom.sources.scratch import checkpoint, materialize, output_folder, store
 
 QUARANTINE = "cuarentena"
 DATABASE_URL_SETTING = "spark.gradeloom.warehouse.url"
@@ -115,17 +115,10 @@ def warehouse_database_export(
     Returns each table's rows as loaded (``cargadas``) and as the database counts them.
     """
     url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database(spark, url, properties or {}) if url else _rehearsal_database(spark)
-    folder = output_folder(spark, output_dir)
-    summary = star_schema_load(spark, data_dir, folder)
-    database.replace_contents(read_warehouse(spark, folder))
-    exported = database.row_counts().withColumnRenamed("filas", "exportadas")
+    named = nullcontext(Database(spark, url, properties or {})) if url else None
+    with named or rehearsal_database(spark) as database:
+        folder = output_folder(spark, output_dir)
+        summary = star_schema_load(spark, data_dir, folder)
+        database.replace_contents(read_warehouse(spark, folder))
+        exported = checkpoint(database.row_counts().withColumnRenamed("filas", "exportadas"))
     return summary.select("tabla", "cargadas").join(exported, "tabla")
-
-
-def _rehearsal_database(spark: SparkSession) -> Database:
-    if not is_single_process(spark):
-        raise ValueError(f"On a cluster, set {DATABASE_URL_SETTING} to the warehouse's JDBC URL")
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    database.create_tables()
-    return database

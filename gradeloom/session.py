@@ -23,6 +23,7 @@ def open_session(
         builder = builder.master(master)
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The jobs share most of their generated code, but have more of it than the default keeps.
         "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python call site of every column doubles the calls into the JVM.

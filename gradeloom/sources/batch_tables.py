@@ -19,6 +19,18 @@ from gradeloom.sources import files
 _MARKER = "_SUCCESS"
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`write_complete` has finished writing the folder."""
+    return files.exists(spark, files.child(folder, _MARKER))
+
+
+def write_complete(rows: DataFrame, folder: str) -> None:
+    """Write Parquet over any unfinished attempt, with a marker even if the cluster omits them."""
+    files.check_replaceable(rows.sparkSession, folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("overwrite").parquet(folder)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows. ``schema`` lists its columns as ``name type, ...``."""
@@ -33,10 +45,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return it as stored."""
-        if not files.exists(self.spark, files.child(self.folder(batch_id), _MARKER)):
-            writer = rows.select(*self.columns).write.mode("overwrite")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.folder(batch_id))
+        if not is_complete(self.spark, self.folder(batch_id)):
+            write_complete(rows.select(*self.columns), self.folder(batch_id))
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import csv
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.distributed.frames import stack
 from gradeloom.functions.text import column_name
 from gradeloom.sources import files
 
@@ -24,6 +23,8 @@ MULTI_LINE_SETTING = "spark.gradeloom.csv.multiLine"
 # Spark reads a quoted empty field as null unless null has a spelling of its own. Unicode
 # reserves this character for such internal use; an unquoted empty field is still null.
 _NULL_SPELLING = "\uffff"
+_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": _NULL_SPELLING}
+_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _HEADER_READERS = 16
 
@@ -34,11 +35,12 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> None:
     Null is an empty field. Empty text is ``""``, or also an empty field (and so null for whoever
     reads it) without ``keep_empty_text``. Padding, quotes and line breaks are kept.
     """
+    files.check_replaceable(rows.sparkSession, path)
     (
         rows.toDF(*(name.upper() for name in rows.columns))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", _TIMESTAMP_FORMAT)
         .csv(
             str(path),
             header=True,
@@ -51,46 +53,33 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> None:
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: dict[str, str], optional: Iterable[str] = ()
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, into the given columns and types.
-
-    Columns that are ``optional`` are null where a file lacks them. See :func:`read_csv_text` for
-    how headers are bound and :func:`cast_columns` for how values are converted.
-    """
-    text = read_csv_text(spark, path, list(types), required=set(types) - set(optional))
-    return cast_columns(text, types)
+def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv` has just written, whose headers need no examining."""
+    reader = spark.read.schema(schema).options(timestampNTZFormat=_TIMESTAMP_FORMAT)
+    return reader.csv(str(path), multiLine=True, lineSep="\n", **_READ_OPTIONS)
 
 
-def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    required: Iterable[str] = (),
-    in_order: bool = False,
-) -> DataFrame:
-    """Read those of the columns that the files have, as text.
+def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Read a CSV file, or a folder of them, into the given columns and types.
 
-    With ``in_order`` each file is one partition and partitions follow the file names, so that
-    ``monotonically_increasing_id`` numbers the rows in the order in which they were written.
+    See :func:`read_csv_layouts` for how headers are bound and :func:`cast_columns` for how values
+    are converted.
     """
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        read_csv_layouts(spark, path, columns, required, in_order),
-    )
+    return cast_columns(stack(read_csv_layouts(spark, path, list(types), required=types)), types)
 
 
 def read_csv_layouts(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
-    required: Iterable[str] = (),
+    required: Collection[str] = (),
     in_order: bool = False,
 ) -> list[DataFrame]:
     """One frame of text columns for each distinct header among the files at the path.
 
-    Spark binds all files of a scan by position, so files are first grouped by their header.
+    Spark binds all files of a scan by position, so files are first grouped by their header. With
+    ``in_order`` there is a frame of one partition per file, in order of name, so that
+    ``monotonically_increasing_id`` over their union follows the order in which rows were written.
 
     Raises:
         FileNotFoundError: If nothing is at the path.
@@ -113,17 +102,15 @@ def read_csv_layouts(
         scan = spark.read.csv(
             [files.literal_path(file) for file in members],
             schema=", ".join(f"_{index} string" for index in range(len(header))),
-            header=True,
             multiLine=multi_line,
-            escape='"',
-            nullValue=_NULL_SPELLING,
+            **_READ_OPTIONS,
         )
         frames.append(scan.selectExpr(*(f"_{at} AS {name}" for name, at in positions.items())))
     return frames
 
 
 def bind_columns(
-    header: Sequence[str], columns: Sequence[str], required: Iterable[str], source: str
+    header: Sequence[str], columns: Sequence[str], required: Collection[str], source: str
 ) -> dict[str, int]:
     """Where each wanted column stands in a header, whatever its case, padding or accents."""
     names = [column_name(name) for name in header]
@@ -138,10 +125,10 @@ def bind_columns(
 def cast_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     """Select columns in the given types. NaN, absent columns and misfit values become null."""
     found = dict(rows.dtypes)
-    return rows.select(*(_converted(name, found.get(name), kind) for name, kind in types.items()))
+    return rows.selectExpr(*(_converted(name, found.get(name), types[name]) for name in types))
 
 
-def _converted(name: str, found: str | None, wanted: str) -> Column:
+def _converted(name: str, found: str | None, wanted: str) -> str:
     value = name if found else "NULL"
     if found == "string" and wanted in ("int", "bigint"):
         # Exports write a whole number as 12.0 as soon as its column has a gap.
@@ -150,7 +137,7 @@ def _converted(name: str, found: str | None, wanted: str) -> Column:
         value = f"try_cast({value} AS {wanted})"
     if wanted == "double":
         value = f"nanvl({value}, NULL)"
-    return F.expr(f"{value} AS {name}")
+    return f"{value} AS {name}"
 
 
 def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_SIZE_SAMPLE = 32
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder, be it local or a URI."""
@@ -19,11 +22,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -45,18 +43,26 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(file for file in paths if not file.rpartition("/")[2].startswith(("_", ".")))
 
 
+def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The size of the files together, extrapolated from some of them if they are many."""
+    sample = paths[:: max(1, len(paths) // _SIZE_SAMPLE)]
+    located = (_locate(spark, path) for path in sample)
+    sampled_bytes = sum(system.getFileStatus(location).getLen() for system, location in located)
+    return sampled_bytes * len(paths) // max(1, len(sample))
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """Read a UTF-8 file, compressed or not, line by line. Meant for a look at its header."""
     system, location = _locate(spark, path)
-    jvm = spark._jvm
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
     codec = codecs.getCodec(location)
     stream = system.open(location)
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        characters = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        reader = _java(spark, "java.io.BufferedReader")(characters)
         yield (line + "\n" for line in iter(reader.readLine, None))
     finally:
         stream.close()
@@ -65,11 +71,24 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
 def parquet_text_columns(spark: SparkSession, file: str) -> list[str]:
     """The names of a Parquet file's text columns, read from its footer without starting a job."""
     system, location = _locate(spark, file)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     layout = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema()
     return re.findall(r"^  \w+ binary (\w+) \(STRING\)", layout.toString(), re.MULTILINE)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or holds only what a Spark write leaves.
+
+    Spark's overwrite mode deletes whatever it finds, so a wrong output folder must stop here.
+    """
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        for item in system.listStatus(location):
+            name = item.getPath().getName()
+            if not name.startswith(("part-", ".part-", "_", "._", ".spark-staging-")):
+                raise FileExistsError(f"Will not replace {path}: {name} is no earlier output")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that lasts until the application ends. It must not exist yet."""
     system, location = _locate(spark, path)
@@ -77,3 +96,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Refusing to adopt an existing folder as temporary: {path}")
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,17 +11,23 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloom.distributed.frames import stack
 from gradeloom.rules import MODALITY_NAMES
 from gradeloom.schema import RESENT_FILES, Table, as_ddl
 from gradeloom.sources import files
-from gradeloom.sources.csv_files import bind_columns, cast_columns, read_csv_layouts, read_csv_text
+from gradeloom.sources.csv_files import bind_columns, cast_columns, read_csv_layouts
+
+
+def parquet_path(data_dir: str, table: Table) -> str:
+    """Where a data folder has the table, if it has it as Parquet."""
+    return files.child(data_dir, f"{table.name}.parquet")
 
 
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     """The path of a table in a data folder; if there is none, the error names all paths tried."""
     csv_names = [f"{table.name.upper()}.csv", f"{table.name}.csv"]
     candidates = [
-        files.child(data_dir, f"{table.name}.parquet"),
+        parquet_path(data_dir, table),
         *(files.child(data_dir, table.layer, name) for name in csv_names),
         *(files.child(data_dir, name) for name in csv_names),
     ]
@@ -31,21 +37,17 @@ def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     raise FileNotFoundError(f"Input {table.name} not found at any of: {', '.join(candidates)}")
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path returned by :func:`locate` is the Parquet form of its table."""
-    return path.endswith(".parquet")
-
-
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read all columns of a table. Optional columns that its files lack are null."""
     path = locate(spark, data_dir, table)
     types = table.delivered_types
-    if is_parquet(path):
+    if path == parquet_path(data_dir, table):
         rows = spark.read.schema(as_ddl(types)).parquet(path)
         return cast_columns(rows, types) if "double" in types.values() else rows
 
-    rows = read_csv_text(spark, path, list(types), _required(table), in_order=bool(table.position))
-    if table.position and table.position not in rows.columns:
+    in_order = table.position is not None
+    rows = stack(read_csv_layouts(spark, path, list(types), _required(table), in_order))
+    if in_order and table.position not in rows.columns:
         rows = rows.withColumn(table.position, F.monotonically_increasing_id() + 1)
     return cast_columns(rows, types)
 
@@ -57,7 +59,7 @@ def read_sheet(spark: SparkSession, data_dir: str, table: Table) -> list[DataFra
     so absent columns are not filled with nulls.
     """
     path = locate(spark, data_dir, table)
-    if not is_parquet(path):
+    if path != parquet_path(data_dir, table):
         return read_csv_layouts(spark, path, table.columns, _required(table))
     standard = spark.read.schema(as_ddl(table.delivered_types)).parquet(path)
     sample = standard.inputFiles()[:1]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.sources import files
-from gradeloom.sources.csv_files import read_csv, write_csv
+from gradeloom.sources.csv_files import read_back, read_csv, write_csv
 from gradeloom.sources.scratch import output_folder
 
 
@@ -34,7 +34,7 @@ class Report:
         """Write the report, to a scratch folder if none is named, and return it as stored."""
         folder = output_folder(rows.sparkSession, output_dir)
         self.write(rows, folder)
-        return self.read(rows.sparkSession, folder)
+        return read_back(rows.sparkSession, files.child(folder, self.name), self.schema)
 
 
 FEEDBACK_FACT = Report(

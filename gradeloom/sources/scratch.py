@@ -47,6 +47,7 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path with the rows, and return the stored table."""
+    files.check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

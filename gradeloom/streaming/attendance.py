@@ -46,7 +46,8 @@ class _MarkSummary(StreamJob):
     """Keeps a summary per session or student, recomputing those that a batch touches.
 
     They are recomputed from all their stored marks with the batch operators, so a late row or a
-    correction needs no special case and the stream cannot drift from the batch report.
+    correction needs no special case and the stream cannot drift from the batch report. Each batch
+    scans the narrow table of marks, but shuffles and writes only what belongs to the touched keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, key: str):
@@ -62,7 +63,8 @@ class _MarkSummary(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.marks.upsert(batch.where(attendance.is_complete()), batch_id)
         touched = stored.select(self._key).distinct()
-        history = lookup(self.marks.versions(), touched, [self._key], "left_semi")
+        nearly = relevant_rows(self.marks.versions(), self._key, stored.select(self._key))
+        history = lookup(nearly, touched, [self._key], "left_semi")
         self.summary.replace(touched, self.summarise(touched, history), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,47 +3,58 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gradeloom.schema import Table, as_ddl
-from gradeloom.sources import files, inputs
+from gradeloom.sources import files
+from gradeloom.sources.batch_tables import is_complete, write_complete
 
 REPLAY_BATCHES = 3
 
+# A copied batch is cut into a file per core, as far as these file sizes allow.
+_SMALLEST_FILE_BYTES = 512 * 1024
+_LARGEST_FILE_BYTES = 128 * 1024 * 1024
+
 
 def arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, in the table's delivered types."""
-    reader = spark.readStream.schema(as_ddl(table.delivered_types))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return _file_stream(spark, str(folder), as_ddl(table.delivered_types), files_per_batch)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: Table, state_dir: str, batches: int = REPLAY_BATCHES
+def replay(
+    rows: DataFrame, copy_dir: str, source: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream all of an input table in several batches, to backfill a job with what exists.
+    """Stream all rows of a table in several batches, to backfill a job with what exists.
 
-    A Parquet table of enough files is streamed where it lies; any other is copied first.
+    If the rows are a plain scan of the Parquet folder ``source`` and it has enough files, they are
+    streamed where they lie. Otherwise they are copied to ``copy_dir``, which a restart reuses.
     """
-    path = inputs.locate(spark, data_dir, table)
-    rows = inputs.read_table(spark, data_dir, table)
-    parts = len(rows.inputFiles())
-    if inputs.is_parquet(path) and parts >= max(batches, 2):
-        return arrivals(spark, path, table, math.ceil(parts / batches))
-    return replay(rows, state_dir, table.name, batches)
+    spark = rows.sparkSession
 
+    def scan(folder: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folder)
 
-def replay(rows: DataFrame, state_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a frame in several batches, from a copy in the job's folder that a restart reuses."""
-    spark = rows.sparkSession
-    folder = files.child(state_dir, "replay", name)
-    files_per_batch = max(1, len(rows.inputFiles()) // batches)
-    if not files.exists(spark, files.child(folder, "_SUCCESS")):
-        writer = rows.repartition(batches * files_per_batch).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    has_parts = source and files.exists(spark, source) and len(rows.inputFiles()) >= max(batches, 2)
+    if not (has_parts and scan(source).sameSemantics(rows)):
+        if not is_complete(spark, copy_dir):
+            write_complete(rows.repartition(batches * _files_per_batch(rows, batches)), copy_dir)
+        source, rows = copy_dir, scan(copy_dir)
+    return _file_stream(spark, source, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _file_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None
+) -> DataFrame:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+
+
+def _files_per_batch(rows: DataFrame, batches: int) -> int:
+    size = files.total_bytes(rows.sparkSession, [*map(unquote, rows.inputFiles())]) // batches
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, size // _LARGEST_FILE_BYTES, min(cores, size // _SMALLEST_FILE_BYTES))

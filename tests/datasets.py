@@ -77,7 +77,7 @@ def mark(serial: int, session: str, student: str, present: bool | None, day: int
 
 
 # Deliberately corrupted values, made up to collide with each other in as many ways as possible.
-_GROUPS = ["AM_1", "AM_2", "IO_ADMIN_1", "AÑO_3"]
+_GROUPS = ["AM_1", "AM_2", "BIO_CEL_1", "AÑO_3"]
 _ODD_GROUPS = ["SOLO", "A_", "_9", "am_1", "AM_1 ", "ZZ_9", "AM_1\n", "NA", "", None]
 _IDS = [str(number) for number in range(100, 122)]
 _ODD_IDS = [
@@ -178,7 +178,7 @@ class _Campus:
             "concepto": self.pick([f"Concepto {position}"]),
             "tipo_error": "Forma",
             "coef_impacto": self.pick([0.2, 0.4, 0.5, 0.6, 0.7, 0.8], [None, NAN, 0.3, 80.0]),
-            "materia": self.pick(["AM", "IO_ADMIN", "SOLO"], [None, "TODAS"]),
+            "materia": self.pick(["AM", "BIO_CEL", "SOLO"], [None, "TODAS"]),
             "mensaje": self.pick(['Revisa "esto",\nluego entrega.']),
         }
 
@@ -235,7 +235,7 @@ def messy_tables(seed: int) -> dict[Table, Rows]:
     campus = _Campus(seed)
     activities = [
         campus.activity(subject, modality, code)
-        for subject in ("AM", "IO_ADMIN", "AÑO", "SOLO")
+        for subject in ("AM", "BIO_CEL", "AÑO", "SOLO")
         for modality, codes in ACTIVITY_CODES.items()
         for code in codes.values()
     ]

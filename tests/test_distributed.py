@@ -116,12 +116,13 @@ def test_components_equal_those_found_by_merging_sets(spark):
     assert_same_rows(found, [(node, min(own), len(own)) for node, own in component.items()])
 
 
-def test_only_a_large_dimension_is_narrowed_to_a_small_batch(spark, configure):
-    dimension, wanted = spark.range(10_000), spark.range(2, 4)
-    assert relevant_rows(dimension, "id", wanted) is dimension
+def test_a_large_table_is_narrowed_without_losing_a_wanted_row(spark, configure):
+    table, wanted = spark.range(200_000), spark.range(0, 200_000, 10)
+    assert relevant_rows(table, "id", wanted) is table
     configure({"spark.sql.autoBroadcastJoinThreshold": 1_000})
-    assert sorted(as_tuples(relevant_rows(dimension, "id", wanted))) == [(2,), (3,)]
-    assert relevant_rows(dimension, "id", dimension) is dimension
+    kept = as_tuples(relevant_rows(table, "id", wanted.union(wanted)))
+    assert set(kept) >= set(as_tuples(wanted))
+    assert len(kept) < 20_200
 
 
 def test_a_failed_action_is_raised_after_the_others_have_ended(spark):

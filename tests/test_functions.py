@@ -33,7 +33,7 @@ def test_student_ids_lose_padding_and_one_float_suffix(evaluate):
 
 def test_group_codes_split_at_their_last_underscore(evaluate):
     cases = {
-        "IO_ADMIN_30101": ["IO_ADMIN", "7_30101"], "SOLO": ["SOLO", None], "A_": ["A", "7_"],
+        "BIO_CEL_2014": ["BIO_CEL", "7_2014"], "SOLO": ["SOLO", None], "A_": ["A", "7_"],
         "AM_1\n": ["AM", "7_1\n"], None: [None, None],
     }
     parts = F.array(text.group_subject("v"), text.enrolment_key(F.lit("7"), "v"))

@@ -59,6 +59,14 @@ def test_a_bad_header_is_an_error_that_names_the_file(spark, tmp_path, text, com
     assert "bad.csv" in str(raised.value)
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    folder = write_files(tmp_path, {"thesis.txt": "precious"})
+    for write in (write_csv, scratch.store):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            write(spark.range(1), folder)
+    assert (tmp_path / "thesis.txt").read_text() == "precious"
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_csv(spark, tmp_path / "nowhere", TYPES)

@@ -71,7 +71,7 @@ def test_an_older_decision_does_not_undo_a_withdrawal(spark, tmp_path):
 def test_each_id_is_either_accepted_or_quarantined(spark, messy_dir, tmp_path):
     book = Gradebook(spark, messy_dir)
     job = attendance.MarkValidation(spark, tmp_path, book.sessions, book.students)
-    job.drain(feeds.replay_table(spark, messy_dir, ATTENDANCE_LOG, job.folder, batches=2))
+    job.drain(feeds.replay(book.log, str(tmp_path / "copy"), batches=2))
     routed = job.accepted.read().union(job.quarantine.read().drop("motivos"))
     assert_same_rows(routed, book.log.distinct())
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections import Counter
 from decimal import Decimal
 
@@ -14,16 +13,15 @@ from gradeloom import cli, schema
 from gradeloom.operators import constraints, loading
 from gradeloom.plans import warehouse
 from gradeloom.schema import WAREHOUSE_TABLES
-from gradeloom.sources.database import Database
+from gradeloom.sources.database import rehearsal_database
 from tests.comparison import as_tuples, assert_same_rows, stated
 from tests.datasets import ONLINE_SHEET, frame, mark
 
 
 @pytest.fixture(scope="module")
-def database(spark) -> Database:
-    created = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    created.create_tables()
-    return created
+def database(spark):
+    with rehearsal_database(spark) as created:
+        yield created
 
 
 @pytest.fixture(scope="module")
