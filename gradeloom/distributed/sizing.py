@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size a shuffle costs more than it saves. Above the second, per core, Spark splits
-# even a single Parquet file among all cores by itself.
+# Below the first size a shuffle costs more than it saves. The second is little enough for one task.
 _SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES_PER_CORE = 4 * 1024 * 1024
+_SPREAD_UP_TO_BYTES = 64 * 1024 * 1024
 
 # The bitmap has at most this many rows of two numbers. With five million values wanted, it lets
 # one other value in fourteen through.
@@ -26,11 +25,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a modest table of few files to all cores, ahead of costly work on each row."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal out a modest table of few files to all cores, ahead of costly work on each row.
+
+    A large table is returned as it is, so a hot value of ``by`` does no harm.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    modest = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= cores * _SPREAD_UP_TO_BYTES_PER_CORE
-    return scan.repartition(cores) if modest and 2 * len(scan.inputFiles()) < cores else scan
+    modest = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= _SPREAD_UP_TO_BYTES
+    return scan.repartition(cores, *by) if modest and 2 * len(scan.inputFiles()) < cores else scan
 
 
 def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def attendance_csv_roundtrip(
 
     For the sake of other tools, empty text is written like null and so comes back as null.
     """
-    log = spread(Gradebook(spark, data_dir).log)
+    log = spread(Gradebook(spark, data_dir).log, "id")
     path = child(output_folder(spark, output_dir), ATTENDANCE_LOG.name.upper())
     write_csv(log, path, keep_empty_text=False)
     return read_csv(spark, path, ATTENDANCE_LOG.delivered_types)

@@ -15,15 +15,11 @@ from gradeloom.sources.scratch import materialize
 
 
 class Gradebook:
-    """DataFrames over one data folder, each defined once and only when it is first needed.
+    """DataFrames over one data folder, each defined once and only when it is first needed."""
 
-    A job that writes out every grade sets ``spread_sheets``, lest two tasks do all the writing.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, spread_sheets: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self._spread_sheets = spread_sheets
 
     def table(self, table: schema.Table) -> DataFrame:
         """An input table as delivered."""
@@ -77,21 +73,17 @@ class Gradebook:
     @cached_property
     def sheet_rows(self) -> DataFrame:
         """Both grade sheets, cleaned: a row per group and student."""
-        return stack(
-            sheets.clean_sheet(spread(layout) if self._spread_sheets else layout, modality)
-            for modality, table in schema.SHEETS.items()
-            for layout in inputs.read_sheet(self.spark, self.data_dir, table)
-        )
+        return stack(sheets.clean_sheet(rows, modality) for modality, rows in self._sheets)
 
     @cached_property
     def grades(self) -> DataFrame:
         """The long table: a row per sheet row and activity."""
-        return sheets.unpivot_grades(self.sheet_rows)
+        return sheets.unpivot_grades(self._spread_sheet_rows)
 
     @cached_property
     def resolved_grades(self) -> DataFrame:
         """The rows of the fact before feedback is estimated; they need no dictionary."""
-        rows = fact.resolve_grades(self.sheet_rows, self.activities, self.sessions)
+        rows = fact.resolve_grades(self._spread_sheet_rows, self.activities, self.sessions)
         return fact.weigh_grades(rows)
 
     @cached_property
@@ -128,7 +120,7 @@ class Gradebook:
     @cached_property
     def marks(self) -> DataFrame:
         """The log row in force for each session and student."""
-        return attendance.latest_marks(self.log)
+        return attendance.latest_marks(spread(self.log, *attendance.MARK_KEY))
 
     @cached_property
     def session_rates(self) -> DataFrame:
@@ -142,3 +134,19 @@ class Gradebook:
     def pairs(self) -> DataFrame:
         """The student rates with each student's mean grade."""
         return correlation.attendance_grade_pairs(self.student_rates, self.resolved_grades)
+
+    @cached_property
+    def _sheets(self) -> list[tuple[str, DataFrame]]:
+        return [
+            (modality, layout)
+            for modality, table in schema.SHEETS.items()
+            for layout in inputs.read_sheet(self.spark, self.data_dir, table)
+        ]
+
+    @cached_property
+    def _spread_sheet_rows(self) -> DataFrame:
+        """The sheet rows for work on every grade, which two files would leave to two tasks."""
+        return stack(
+            sheets.clean_sheet(spread(rows, "id_estudiante"), modality)
+            for modality, rows in self._sheets
+        )

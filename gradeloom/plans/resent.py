@@ -26,7 +26,7 @@ def grade_files_ingest(
 def ingest_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the grades of the accepted files and return them; quarantine the other files."""
     folder = output_folder(files.sparkSession, output_dir)
-    grades = resent.file_grades(resent.screen_files(spread(files))).drop("guardado_en")
+    grades = _grades_of(files).drop("guardado_en")
     rejected = resent.rejected_files(resent.screen_files(files))
     stored, _ = concurrently(
         files.sparkSession,
@@ -44,5 +44,8 @@ def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a file made to a grade: old and new value, file, and time in force."""
     book = Gradebook(spark, data_dir)
-    resent_grades = resent.file_grades(resent.screen_files(spread(book.resent_files)))
-    return resent.change_history(book.sheet_rows, resent_grades)
+    return resent.change_history(book.sheet_rows, _grades_of(book.resent_files))
+
+
+def _grades_of(files: DataFrame) -> DataFrame:
+    return resent.file_grades(resent.screen_files(spread(files, "id_hoja")))
