@@ -38,10 +38,10 @@ def latest_marks(log: DataFrame) -> DataFrame:
     )
 
 
-def faulty_rows(log: DataFrame, sessions: DataFrame, students: DataFrame) -> DataFrame:
-    """Log rows that lack a required value or name an unregistered session or student.
+def validate_rows(log: DataFrame, sessions: DataFrame, students: DataFrame) -> DataFrame:
+    """Check log rows for missing required values and unregistered sessions or students.
 
-    ``motivos`` lists the failed checks, separated by ``|``.
+    Adds ``motivos``, the failed checks separated by ``|``; it is empty for a good row.
     """
     required = (field.name for field in ATTENDANCE_LOG.fields if field.required)
     checks = {
@@ -52,8 +52,7 @@ def faulty_rows(log: DataFrame, sessions: DataFrame, students: DataFrame) -> Dat
     failed = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in checks.items())
     rows = flag_known(log, "uid_sesion", sessions.select("uid_sesion"), "held")
     rows = flag_known(rows, STUDENT, students.select("clave_unica"), "enrolled")
-    judged = rows.selectExpr(*log.columns, f"concat_ws('|', {failed}) AS motivos")
-    return judged.where("motivos <> ''")
+    return rows.selectExpr(*log.columns, f"concat_ws('|', {failed}) AS motivos")
 
 
 def corrections_by_source(log: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Run the streaming jobs over the rows that exist, in several batches, and return their tables.
 
 Each keeps its tables and progress in ``output_dir``. Called again with the same folder after a
-stop, it finishes the remaining batches. To follow live arrivals, start the job's class on
-:func:`gradeloom.streaming.feeds.arrivals` instead.
+stop, it finishes the batches of that first run; it does not look for changed inputs. To follow
+live arrivals, start the job's class on :func:`gradeloom.streaming.feeds.arrivals` instead.
 """
 
 from __future__ import annotations

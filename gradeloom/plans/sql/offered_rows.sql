@@ -21,6 +21,11 @@ FROM (
     FROM log_asistencia t
     UNION ALL SELECT 'log_transaccional_feedback', to_json(t),
         [uid_sesion, clave_unica_estudiante, uid_actividad], NULL, nota_cuantitativa BETWEEN 0 AND 5
-    FROM (SELECT 0 AS id, * FROM feedback_fact) t
+    FROM (
+        -- Adding zero turns -0.0 into 0.0, which JSON would spell differently.
+        SELECT 0 AS id,
+            * REPLACE (nota_cuantitativa + 0 AS nota_cuantitativa, impacto_real + 0 AS impacto_real)
+        FROM feedback_fact
+    ) t
 ) offered(tabla, fila, key_1, key_2, passes)
 GROUP BY ALL

@@ -106,7 +106,7 @@ class KeyedTable:
         return stored.select(*self._columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the rows of the distinct ``keys``; a key without one is removed."""
+        """Give each of the distinct ``keys`` its row from ``rows``, or remove it if it has none."""
         changes = keys.join(rows.withColumn("_kept", F.lit(True)), self._key, "left")
         self.upsert(changes, batch_id, remove_where="_kept IS NULL")
 

@@ -7,7 +7,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import lookup, row_count
+from gradeloom.distributed.frames import row_count
 from gradeloom.distributed.parallel import concurrently
 from gradeloom.distributed.sizing import relevant_rows
 from gradeloom.operators import attendance, timelines
@@ -58,14 +58,13 @@ class _MarkSummary(StreamJob):
 
     @abstractmethod
     def summarise(self, touched: DataFrame, log: DataFrame) -> DataFrame:
-        """The summary rows of the touched sessions or students, given all their log rows."""
+        """Summarise a log that has all rows of the touched keys, and perhaps of other keys."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.marks.upsert(batch.where(attendance.is_complete()), batch_id)
-        touched = stored.select(self._key).distinct()
-        nearly = relevant_rows(self.marks.versions(), self._key, stored.select(self._key))
-        history = lookup(nearly, touched, [self._key], "left_semi")
-        self.summary.replace(touched, self.summarise(touched, history), batch_id)
+        touched = stored.select(self._key)
+        history = relevant_rows(self.marks.versions(), self._key, touched)
+        self.summary.replace(touched.distinct(), self.summarise(touched, history), batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -154,8 +153,12 @@ class MarkValidation(StatefulJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sessions = relevant_rows(self._sessions, "uid_sesion", batch.select("uid_sesion"))
         students = relevant_rows(self._students, "clave_unica", batch.select(STUDENT))
-        failed = self.quarantine.append(attendance.faulty_rows(batch, sessions, students), batch_id)
-        self.accepted.append(batch.join(failed, "id", "left_anti"), batch_id)
+        judged = attendance.validate_rows(batch, sessions, students).persist()
+        try:
+            self.quarantine.append(judged.where("motivos <> ''"), batch_id)
+            self.accepted.append(judged.where("motivos = ''"), batch_id)
+        finally:
+            judged.unpersist()
 
     def result(self) -> DataFrame:
         return self.quarantine.read().select("id", *MARK_KEY, "motivos")

@@ -39,9 +39,10 @@ def replay(
     def scan(folder: str) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(folder)
 
+    copied = is_complete(spark, copy_dir)
     has_parts = source and files.exists(spark, source) and len(rows.inputFiles()) >= max(batches, 2)
-    if not (has_parts and scan(source).sameSemantics(rows)):
-        if not is_complete(spark, copy_dir):
+    if copied or not (has_parts and scan(source).sameSemantics(rows)):
+        if not copied:
             write_complete(rows.repartition(batches * _files_per_batch(rows, batches)), copy_dir)
         source, rows = copy_dir, scan(copy_dir)
     return _file_stream(spark, source, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
