@@ -25,6 +25,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, [_DIGEST, *on], how).drop(_DIGEST)
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark a fact-sized join side. Its files compress so well that it can pass for a small one."""
+    return facts.hint("merge")
+
+
 def flag_known(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that says whether the one-column frame ``values`` has the row's value.
 

@@ -25,14 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal out a modest table of few files to all cores, ahead of costly work on each row.
-
-    A large table is returned as it is, so a hot value of ``by`` does no harm.
-    """
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a modest table of few files evenly to all cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     modest = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= _SPREAD_UP_TO_BYTES
-    return scan.repartition(cores, *by) if modest and 2 * len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores) if modest and 2 * len(scan.inputFiles()) < cores else scan
 
 
 def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -40,7 +37,7 @@ def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame
 
     This spares shuffling all of a large table for every batch that is joined to it. The wanted
     values are hashed into a bitmap of fixed size, which filters the table during its scan. A few
-    other rows pass as well, so the real join must follow. A small table is returned as it is.
+    other values pass as well, with all their rows. A small table is returned as it is.
     """
     if fits_broadcast(table):
         return table

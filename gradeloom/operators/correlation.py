@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom import rules
-from gradeloom.distributed.frames import count_by, lookup, pad_groups, row_count
+from gradeloom.distributed.frames import count_by, lookup, never_broadcast, pad_groups, row_count
 from gradeloom.functions.grading import grade_band, on_scale
 from gradeloom.functions.statistics import line_fit
 from gradeloom.operators.attendance import MARK_KEY
@@ -79,7 +79,7 @@ def grades_by_presence(fact: DataFrame, marks: DataFrame) -> DataFrame:
     presence = """CASE asistencia_bool
         WHEN true THEN 'PRESENTE' WHEN false THEN 'AUSENTE' ELSE 'SIN_MARCA' END AS presencia"""
     return (
-        lookup(graded, marks.select(*MARK_KEY, "asistencia_bool"), MARK_KEY)
+        lookup(graded, never_broadcast(marks.select(*MARK_KEY, "asistencia_bool")), MARK_KEY)
         .groupBy("uid_actividad", F.expr(presence))
         .agg(row_count("notas"), F.avg(GRADE).alias("nota_promedio"))
     )

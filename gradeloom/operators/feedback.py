@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom import rules
-from gradeloom.distributed.frames import count_by, flag_known, lookup, row_count, stack
-from gradeloom.functions.grading import listed_codes
+from gradeloom.distributed.frames import (
+    count_by,
+    flag_known,
+    lookup,
+    never_broadcast,
+    row_count,
+    stack,
+)
+from gradeloom.functions.grading import grade_band, listed_codes
+from gradeloom.functions.text import group_subject
 from gradeloom.schema import GRADE, STUDENT
 
 DECISION_KEY = [STUDENT, "uid_actividad"]
@@ -98,11 +106,37 @@ def apply_decisions(fact: DataFrame, screened: DataFrame) -> DataFrame:
 def unapplied_decisions(fact: DataFrame, screened: DataFrame) -> DataFrame:
     """The decisions that are unusable or concern no fact row, each once, with the reason."""
     usable = screened.where("motivo IS NULL")
-    ungraded = lookup(usable, fact.select(*DECISION_KEY).distinct(), DECISION_KEY, "left_anti")
+    graded = never_broadcast(fact.select(*DECISION_KEY).distinct())
+    ungraded = lookup(usable, graded, DECISION_KEY, "left_anti")
     unusable = screened.where("motivo IS NOT NULL")
     return unusable.unionByName(ungraded.withColumn("motivo", F.lit(NO_GRADE))).distinct()
 
 
+def outdated_decisions(changes: DataFrame, activities: DataFrame, screened: DataFrame) -> DataFrame:
+    """Standing codes whose grade has since been moved to another band by a re-sent file.
+
+    ``changes`` is the history of grade changes. The grade at the time of the decision is the one
+    that the first later change replaced; a grade that left its band and came back is not listed.
+    """
+    catalogue = activities.select("materia", "modalidad", "actividad", "uid_actividad").distinct()
+    coded = standing_decisions(screened).where("cod_feedback IS NOT NULL")
+    of_activity = changes.withColumn("materia", group_subject("uid_grupo")).join(
+        catalogue, ["materia", "modalidad", "actividad"]
+    )
+    cell = ["modalidad", "uid_grupo", STUDENT, "actividad"]
+    order = "struct(vigente_desde, id_hoja)"
+    return (
+        lookup(of_activity, coded, DECISION_KEY, "inner")
+        .where("vigente_desde > decidido_en")
+        .groupBy(*cell, "uid_actividad", "cod_feedback", "decidido_en")
+        .agg(
+            F.expr(f"min_by(nota_anterior, {order}) AS nota_decidida"),
+            F.expr(f"max_by(nota_nueva, {order}) AS nota_vigente"),
+        )
+        .where(~grade_band("nota_decidida").eqNullSafe(grade_band("nota_vigente")))
+    )
+
+
 def student_messages(decided_fact: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One message per student and activity with a final code, beside the highest such grade."""
     texts = _first_entries(dictionary, "concepto", "mensaje")

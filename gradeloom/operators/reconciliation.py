@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.components import connected_components
-from gradeloom.distributed.frames import count_by, flag_known, lookup, stack
+from gradeloom.distributed.frames import count_by, flag_known, lookup, never_broadcast, stack
 from gradeloom.operators.attendance import MARK_KEY, is_complete
 from gradeloom.operators.fact import SESSION_KEY, one_row_per_key, timetable
 from gradeloom.schema import GRADE, STUDENT
@@ -60,7 +60,7 @@ def recover_orphan_grades(resolved: DataFrame, proposals: DataFrame, marks: Data
     """
     orphans = resolved.where("uid_actividad IS NOT NULL AND uid_sesion IS NULL").drop("uid_sesion")
     proposed = proposals.selectExpr(*SESSION_KEY, "uid_sesion_propuesta AS uid_sesion")
-    on_roll = marks.selectExpr(*MARK_KEY, "true AS con_marca")
+    on_roll = never_broadcast(marks.selectExpr(*MARK_KEY, "true AS con_marca"))
     return lookup(lookup(orphans, proposed, SESSION_KEY), on_roll, MARK_KEY).selectExpr(
         *SESSION_KEY,
         STUDENT,

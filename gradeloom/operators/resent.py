@@ -139,6 +139,17 @@ def cell_versions(grades: DataFrame) -> DataFrame:
     return graded_cells(grades).groupBy(*CELL_KEY, *SOURCE_ORDER).agg(F.max(GRADE).alias(GRADE))
 
 
+def current_grades(original_grades: DataFrame, resent_grades: DataFrame) -> DataFrame:
+    """Each cell's grade according to the newest source that has the cell, and that source."""
+    newest = F.max(F.struct(*SOURCE_ORDER, GRADE)).alias("newest")
+    return (
+        stack([graded_cells(original_grades), graded_cells(resent_grades)])
+        .groupBy(*CELL_KEY)
+        .agg(newest)
+        .select(*CELL_KEY, text.group_subject("uid_grupo").alias("materia"), "newest.*")
+    )
+
+
 def change_history(sheet_rows: DataFrame, resent_grades: DataFrame) -> DataFrame:
     """Every change that a file made to a grade, and from when to when it was in force."""
     resent = checkpoint(cell_versions(resent_grades))

@@ -78,7 +78,7 @@ class Gradebook:
     @cached_property
     def grades(self) -> DataFrame:
         """The long table: a row per sheet row and activity."""
-        return sheets.unpivot_grades(self._spread_sheet_rows)
+        return sheets.unpivot_grades(self.sheet_rows)
 
     @cached_property
     def resolved_grades(self) -> DataFrame:
@@ -120,7 +120,7 @@ class Gradebook:
     @cached_property
     def marks(self) -> DataFrame:
         """The log row in force for each session and student."""
-        return attendance.latest_marks(spread(self.log, *attendance.MARK_KEY))
+        return attendance.latest_marks(self.log)
 
     @cached_property
     def session_rates(self) -> DataFrame:
@@ -145,8 +145,5 @@ class Gradebook:
 
     @cached_property
     def _spread_sheet_rows(self) -> DataFrame:
-        """The sheet rows for work on every grade, which two files would leave to two tasks."""
-        return stack(
-            sheets.clean_sheet(spread(rows, "id_estudiante"), modality)
-            for modality, rows in self._sheets
-        )
+        """The sheet rows for building the fact, which two files would leave to two tasks."""
+        return stack(sheets.clean_sheet(spread(rows), modality) for modality, rows in self._sheets)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.distributed.parallel import concurrently
 from gradeloom.distributed.sizing import spread
-from gradeloom.operators import resent
+from gradeloom.operators import fact, feedback, resent
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.sources.files import child
 from gradeloom.sources.scratch import output_folder, store
@@ -47,5 +47,24 @@ def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent.change_history(book.sheet_rows, _grades_of(book.resent_files))
 
 
+def current_feedback_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact as it stands today: with the re-sent grades and the teachers' final codes.
+
+    ``id_hoja`` is the file that a grade comes from, null for the original sheets.
+    """
+    book = Gradebook(spark, data_dir)
+    grades = resent.current_grades(book.grades, _grades_of(book.resent_files))
+    resolved = fact.weigh_grades(fact.resolve_ids(grades, book.activities, book.sessions))
+    estimated = fact.estimate_feedback(resolved, book.dictionary)
+    return feedback.apply_decisions(estimated, book.decisions).select(*fact.FACT_COLUMNS, "id_hoja")
+
+
+def outdated_feedback_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final codes that teachers should look at again, because the grade has since changed band."""
+    book = Gradebook(spark, data_dir)
+    changes = grade_change_history(spark, data_dir)
+    return feedback.outdated_decisions(changes, book.activities, book.decisions)
+
+
 def _grades_of(files: DataFrame) -> DataFrame:
-    return resent.file_grades(resent.screen_files(spread(files, "id_hoja")))
+    return resent.file_grades(resent.screen_files(spread(files)))
