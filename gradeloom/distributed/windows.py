@@ -166,8 +166,12 @@ class SlicedWindow:
         cuts = F.sort_array(F.from_json(text, ArrayType(position_type)))
         steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= position
-            return F.when(reached, passed + step).otherwise(passed)
+        def search(sought: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                reached = F.try_element_at(cuts, passed + step) <= sought
+                return F.when(reached, passed + step).otherwise(passed)
 
-        return F.when(self._is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+        # Passing the position in as an element builds it once instead of at every step.
+        return F.zeroifnull(F.when(self._is_hot(), F.transform(F.array(position), search)[0]))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.components import connected_components
-from gradeloom.distributed.frames import computed_once, lookup, row_count
+from gradeloom.distributed.frames import lookup, row_count, stack
 from gradeloom.functions.text import comparable_name, trim
 from gradeloom.schema import STUDENT
+from gradeloom.sources.scratch import checkpoint
 
 # An email that more ids than this share is a placeholder and says nothing about identity.
 MAX_IDS_PER_EMAIL = 5
@@ -54,24 +55,20 @@ def likely_classmates(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
 def name_mismatches(log: DataFrame, students: DataFrame) -> DataFrame:
     """Names in the log that are none of the key's registered names, with the rows that bear them.
 
-    Names are first compared as written. Of the log, only the distinct spellings left over are
-    normalised.
+    Names are first compared as written. Only the distinct spellings left over are normalised,
+    together with the registered names of their keys.
     """
     spelling = [STUDENT, "nombre"]
     registered = students.selectExpr(f"clave_unica AS {STUDENT}", "nombre").dropna().distinct()
-    differing = (
-        lookup(log.select(*spelling, "id").dropna(), registered, spelling, "left_anti")
-        .groupBy(*spelling)
-        .agg(F.count_distinct("id").alias("filas"))
-    )
-
-    def comparable(names: DataFrame) -> DataFrame:
-        folded = computed_once(comparable_name("nombre"))
-        return names.withColumn("comparable", folded).where("comparable <> ''")
-
-    known = comparable(registered).select(STUDENT, "comparable").distinct()
-    named = lookup(comparable(differing), known.select(STUDENT).distinct(), [STUDENT], "left_semi")
-    return lookup(named, known, [STUDENT, "comparable"], "left_anti").select(*spelling, "filas")
+    unlike = lookup(log.select(*spelling, "id").dropna(), registered, spelling, "left_anti")
+    counted = unlike.groupBy(*spelling).agg(F.count_distinct("id").alias("filas"))
+    differing = checkpoint(_of_same_keys(counted, registered))
+    both = stack([differing, _of_same_keys(registered, differing)])
+    folded = checkpoint(both.withColumn("comparable", comparable_name("nombre")))
+    names = folded.where("comparable <> ''")
+    known = names.where("filas IS NULL").select(STUDENT, "comparable").distinct()
+    logged = _of_same_keys(names.where("filas IS NOT NULL"), known)
+    return lookup(logged, known, known.columns, "left_anti").select(*spelling, "filas")
 
 
 def identity_clusters(students: DataFrame, max_ids_per_email: int = MAX_IDS_PER_EMAIL) -> DataFrame:
@@ -96,6 +93,10 @@ def identity_clusters(students: DataFrame, max_ids_per_email: int = MAX_IDS_PER_
     )
 
 
+def _of_same_keys(rows: DataFrame, other: DataFrame) -> DataFrame:
+    return lookup(rows, other.select(STUDENT).distinct(), [STUDENT], "left_semi")
+
+
 def _at_positions(rows: DataFrame, text: str, beyond_end: int) -> DataFrame:
     """A row per ``position`` from 0, with the text ``shortened`` by the character there, if any."""
     positions = f"explode(sequence(0, length({text}) + {beyond_end})) AS position"

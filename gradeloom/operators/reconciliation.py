@@ -10,6 +10,7 @@ from gradeloom.distributed.frames import count_by, flag_known, lookup, never_bro
 from gradeloom.operators.attendance import MARK_KEY, is_complete
 from gradeloom.operators.fact import SESSION_KEY, one_row_per_key, timetable
 from gradeloom.schema import GRADE, STUDENT
+from gradeloom.sources.scratch import materialize
 
 
 def misfiled_sessions(log: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -22,7 +23,9 @@ def misfiled_sessions(log: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def miscoded_groups(log: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per pair of confused group codes, the sessions and students involved."""
-    evidence = lookup(log, misfiled_sessions(log, sessions), ["uid_sesion", "uid_grupo"], "inner")
+    # Once stored, these few sessions have a known size, which usually spares shuffling the log.
+    misfiled = materialize(misfiled_sessions(log, sessions))
+    evidence = lookup(log, misfiled, ["uid_sesion", "uid_grupo"], "inner")
     return evidence.groupBy("uid_grupo", "uid_grupo_registrado").agg(
         F.count_distinct("uid_sesion").alias("sesiones"),
         F.count_distinct(STUDENT).alias("estudiantes"),

@@ -65,6 +65,7 @@ class Table:
         label: Column that names a row in a finding.
         serial: Column that grows with time; of rows that share a key, the highest is in force.
         position: Extra column, not stored, that keeps the row order of the source file.
+        descriptive: Required columns that a file may still lack, as the fact can do without them.
     """
 
     name: str
@@ -76,6 +77,7 @@ class Table:
     label: str | None = None
     serial: str | None = None
     position: str | None = None
+    descriptive: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -186,6 +188,7 @@ SESSIONS = Table(
     keys=(Key("PK_REGISTRO_SESIONES", ("uid_sesion",)),),
     checks=(Check("CK_SESIONES_CONTEO", "asistentes", "asistentes <= inscritos"),),
     label="uid_sesion",
+    descriptive=("materia", "grupo"),
 )
 
 ACTIVITIES = Table(
@@ -210,6 +213,7 @@ ACTIVITIES = Table(
         Check("CK_ACTIVIDADES_PESO", "peso", "peso BETWEEN 0 AND 1"),
     ),
     label="uid_actividad",
+    descriptive=("hito", "corte"),
 )
 
 DICTIONARY = Table(
@@ -227,6 +231,7 @@ DICTIONARY = Table(
     checks=(Check("CK_DICCIONARIO_COEFICIENTE", "coef_impacto", "coef_impacto BETWEEN 0 AND 1"),),
     label="cod_feedback",
     position="orden",
+    descriptive=("concepto", "tipo_error", "mensaje"),
 )
 
 ATTENDANCE_LOG = Table(

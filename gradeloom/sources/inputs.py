@@ -6,6 +6,7 @@ Each of these may be a single file or a folder of parts.
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from gradeloom.schema import RESENT_FILES, Table, as_ddl
 from gradeloom.sources import files
 from gradeloom.sources.csv_files import bind_columns, cast_columns, read_csv_layouts
 
+log = logging.getLogger(__name__)
+
 
 def parquet_path(data_dir: str, table: Table) -> str:
     """Where a data folder has the table, if it has it as Parquet."""
@@ -38,17 +41,27 @@ def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read all columns of a table. Optional columns that its files lack are null."""
+    """Read all columns of a table. Optional and descriptive ones that its files lack are null.
+
+    CSV files of the dictionary without ``orden``, and of the log without ``id``, are numbered in
+    the order of their names and rows.
+    """
     path = locate(spark, data_dir, table)
     types = table.delivered_types
     if path == parquet_path(data_dir, table):
         rows = spark.read.schema(as_ddl(types)).parquet(path)
         return cast_columns(rows, types) if "double" in types.values() else rows
 
-    in_order = table.position is not None
-    rows = stack(read_csv_layouts(spark, path, list(types), _required(table), in_order))
-    if in_order and table.position not in rows.columns:
-        rows = rows.withColumn(table.position, F.monotonically_increasing_id() + 1)
+    layouts = read_csv_layouts(spark, path, list(types), _essential(table))
+    rows = stack(layouts)
+    numbering = table.position or table.serial
+    if numbering and any(numbering not in layout.columns for layout in layouts):
+        if numbering in rows.columns:
+            raise ValueError(f"Only some of the files in {path} have the column {numbering}")
+        ordered = read_csv_layouts(spark, path, list(types), in_order=True)
+        rows = stack(ordered).withColumn(numbering, F.monotonically_increasing_id() + 1)
+    if absent := [name for name in table.descriptive if name not in rows.columns]:
+        log.warning("%s lacks the columns %s; they are read as null", path, ", ".join(absent))
     return cast_columns(rows, types)
 
 
@@ -60,13 +73,13 @@ def read_sheet(spark: SparkSession, data_dir: str, table: Table) -> list[DataFra
     """
     path = locate(spark, data_dir, table)
     if path != parquet_path(data_dir, table):
-        return read_csv_layouts(spark, path, table.columns, _required(table))
+        return read_csv_layouts(spark, path, table.columns, _essential(table))
     standard = spark.read.schema(as_ddl(table.delivered_types)).parquet(path)
     sample = standard.inputFiles()[:1]
     if all(files.parquet_text_columns(spark, unquote(file)) == table.columns for file in sample):
         return [standard]
     rows = spark.read.parquet(path)
-    positions = bind_columns(rows.columns, table.columns, _required(table), source=path)
+    positions = bind_columns(rows.columns, table.columns, _essential(table), source=path)
     numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
     return [numbered.selectExpr(*(f"string(_{at}) AS {name}" for name, at in positions.items()))]
 
@@ -107,8 +120,11 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _required(table: Table) -> list[str]:
-    return [field.name for field in table.fields if field.required]
+def _essential(table: Table) -> list[str]:
+    """The columns without which a file cannot be read as the table."""
+    dispensable = (*table.descriptive, table.serial)
+    required = (field.name for field in table.fields if field.required)
+    return [name for name in required if name not in dispensable]
 
 
 def _without_scheme(path: str) -> Column:

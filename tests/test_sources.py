@@ -11,6 +11,7 @@ import pytest
 
 from gradeloom import cli, schema
 from gradeloom.plans import resent
+from gradeloom.plans.gradebook import Gradebook
 from gradeloom.sources import inputs, scratch
 from gradeloom.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
 from tests.comparison import assert_same_rows
@@ -91,6 +92,29 @@ def test_csv_values_are_read_as_spreadsheets_write_them(spark, tmp_path):
     assert_same_rows(inputs.read_table(spark, data, schema.SESSIONS), expected)
 
 
+def test_a_log_without_ids_is_numbered_in_the_order_of_its_files(spark, tmp_path):
+    header = "FECHA,UID_GRUPO,UID_SESION,CLAVE_UNICA_ESTUDIANTE,ASISTENCIA_BOOL\n"
+    roll = "2025-02-03,AM_1,S1"
+    files = {
+        "LOG_ASISTENCIA.csv/1.csv": f"{header}{roll},7_1,1\n",
+        "LOG_ASISTENCIA.csv/2.csv": f"{header}{roll},8_1,0\n{roll},7_1,0\n{roll},8_1,1\n",
+    }
+    marks = Gradebook(spark, write_files(tmp_path, files)).marks
+    found = marks.select(schema.STUDENT, "asistencia_bool")
+    assert_same_rows(found, [("7_1", False), ("8_1", True)])
+
+    write_files(tmp_path, {"LOG_ASISTENCIA.csv/3.csv": f"ID,{header}"})
+    with pytest.raises(ValueError, match="Only some of the files"):
+        inputs.read_table(spark, str(tmp_path), schema.ATTENDANCE_LOG)
+
+
+def test_descriptive_columns_may_be_absent_but_not_silently(spark, tmp_path, caplog):
+    text = "UID_SESION,UID_GRUPO,SESION\nS1,AM_1,1\n"
+    sessions = Gradebook(spark, write_files(tmp_path, {"REGISTRO_SESIONES.csv": text})).sessions
+    assert_same_rows(sessions.select("uid_sesion", "materia"), [("S1", None)])
+    assert "lacks the columns materia, grupo" in caplog.text
+
+
 def test_a_parquet_sheet_may_have_its_own_headers_too(spark, tmp_path):
     sheet = pa.table({"UID_GRUPO": ["AM_1"], "Id_Estudiante": [7], "Autoevaluación": [4.5]})
     pq.write_table(sheet, tmp_path / f"{ONLINE_SHEET.name}.parquet")

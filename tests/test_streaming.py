@@ -14,23 +14,45 @@ from gradeloom.plans.gradebook import Gradebook
 from gradeloom.schema import ATTENDANCE_LOG, DECISIONS, DICTIONARY, STUDENT, STUDENTS, Table
 from gradeloom.sources.batch_tables import AppendTable
 from gradeloom.streaming import attendance, feeds, grades
+from gradeloom.streaming.job import STATE_SETTINGS
 from tests.comparison import as_tuples, assert_same_rows, stated
 from tests.datasets import arrow_table, frame, mark, read_rows
 
 
 class Inbox:
-    """A folder into which a test drops deliveries; each is processed by a newly started query."""
+    """A folder into which a test drops deliveries, each appearing as a whole file."""
 
     def __init__(self, folder: Path, table: Table):
         self.folder, self.table = folder, table
         folder.mkdir()
 
-    def deliver(self, job, *rows: dict) -> list[tuple]:
+    def drop(self, *rows: dict) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.table, list(rows)), self.folder / name)
+        pq.write_table(arrow_table(self.table, list(rows)), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
+
+    def deliver(self, job, *rows: dict) -> list[tuple]:
+        """Drop the rows, have a newly started query process them, and return the job's table."""
+        self.drop(*rows)
         return as_tuples(job.drain(feeds.arrivals(job.spark, self.folder, self.table)))
 
 
+def test_a_running_job_counts_a_redelivered_row_once_with_its_state_on_disk(spark, tmp_path):
+    inbox = Inbox(tmp_path / "in", ATTENDANCE_LOG)
+    job = attendance.DailyCounts(spark, tmp_path / "state")
+    query = job.start(feeds.arrivals(spark, inbox.folder, ATTENDANCE_LOG), every="1 second")
+    absent, corrected = mark(1, "S1", "7_1", False), mark(2, "S1", "7_1", True)
+    try:
+        for delivery in ([absent], [absent, corrected]):
+            inbox.drop(*delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), [(date(2025, 2, 3), None, 2, 1, 1, 0)])
+    assert any(Path(job.folder).rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_student_leaves_the_risk_list_and_a_lower_id_does_not_bring_them_back(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", ATTENDANCE_LOG)
     students = frame(spark, STUDENTS, [{"clave_unica": "7_1", "modalidad": "V"}])
