@@ -25,6 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame, bytes_per_partition: int) -> int:
+    """A number of partitions for rows that will be cached, which Spark does not coalesce.
+
+    Small data gets one per core; nothing gets more than the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // bytes_per_partition
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a modest table of few files evenly to all cores, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import lookup
+from gradeloom.distributed.sizing import partitions_for
 from gradeloom.functions.grading import on_scale
 from gradeloom.operators.fact import ACTIVITY_KEY
 from gradeloom.schema import GRADE
@@ -21,6 +22,9 @@ RIDGE_PENALTY = 5.0
 TOLERANCE = 1e-8
 MAX_PASSES = 200
 
+# Compressed sheets of this size hold about a million grades.
+_SHEET_BYTES_PER_PARTITION = 2 * 1024 * 1024
+
 
 def activity_difficulty(
     grades: DataFrame, penalty: float = RIDGE_PENALTY, tolerance: float = TOLERANCE
@@ -36,6 +40,7 @@ def activity_difficulty(
         grades.where(F.expr("id_estudiante <> '' AND materia IS NOT NULL") & on_scale(GRADE))
         .groupBy("id_estudiante", F.struct(*ACTIVITY_KEY).alias("activity"))
         .agg(F.expr("count(*) AS n"), F.sum(GRADE).alias("points"))
+        .repartition(partitions_for(grades, _SHEET_BYTES_PER_PARTITION), "id_estudiante")
         .withColumn("item", F.xxhash64("activity"))
         .withColumn("share", F.col("n") / (F.sum("n").over(person) + penalty))
         .persist()
