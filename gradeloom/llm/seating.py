@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Dishes with more customers are drawn from the saddle-point limit of the same distribution.
-TABULATED_CUSTOMERS = 64
+TABULATED_CUSTOMERS = 256
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,8 @@ def with_row_key(rows: DataFrame, id_column: str, key: str = "row") -> DataFrame
         uses = rows.groupBy(ident.alias("id")).count()
         if not uses.where("id IS NULL OR count > 1").count():
             return rows.withColumn(key, ident.cast("long"))
-    ordered = rows.orderBy(ident.asc_nulls_last(), F.xxhash64(F.to_json(F.struct("*"))))
+    hashed = rows.withColumn(key, F.xxhash64(F.to_json(F.struct("*"))))
+    ordered = hashed.orderBy(ident.asc_nulls_last(), key)
     return settle(ordered.withColumn(key, F.monotonically_increasing_id()))
 
 
