@@ -83,7 +83,10 @@ def scan_licenses(
         _places(_worded(docs, phrases).collect()).alias("places"),
     )
     return found.join(matches, "row", "left").select(
-        F.col("id").alias(id_column), "n_words", F.expr("nvl(matches, array()) AS matches"), "places"
+        F.col("id").alias(id_column),
+        "n_words",
+        F.expr("nvl(matches, array()) AS matches"),
+        "places",
     )
 
 

@@ -379,7 +379,8 @@ class PitmanYorModel:
                 yield amounts("load", *arrays.tally(layout.home(context, word)))
 
         sample = texts.sample(1 / _LOAD_SAMPLE, seed=0).mapInArrow(loads, BLOCKS)
-        lanes = np.maximum(_summed(sample, "load", shards.count) * _LOAD_SAMPLE // shards.capacity, 1)
+        expected = _summed(sample, "load", shards.count) * _LOAD_SAMPLE
+        lanes = np.maximum(expected // shards.capacity, 1)
         crowded = np.flatnonzero(lanes > 1)
         model = self._blocks
         if len(crowded):

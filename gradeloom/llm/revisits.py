@@ -75,8 +75,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     instant the one with the greatest record id is taken. Repeated revisits each get their row, and
     repeated responses multiply nothing. Other records and other columns are ignored.
     """
-    not_modified = "warc_type = 'revisit' AND (status = 304 OR profile LIKE '%/server-not-modified')"
-    relevant = records.where(f"warc_type = 'response' AND status = 200 OR {not_modified}").select(
+    full_or_not_modified = """warc_type = 'response' AND status = 200
+        OR warc_type = 'revisit' AND (status = 304 OR profile LIKE '%/server-not-modified')"""
+    relevant = records.where(full_or_not_modified).select(
         "record_id",
         "target_uri",
         "warc_date",

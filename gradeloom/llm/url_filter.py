@@ -144,7 +144,8 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.expr(f"transform(sequence(1, {deepest}), n -> substring_index(host, '.', -n))")
-    hosts = urls.select("host").distinct().withColumn("domain", F.explode(F.array_distinct(domains)))
+    domain = F.explode(F.array_distinct(domains))
+    hosts = urls.select("host").distinct().withColumn("domain", domain)
     fitting = (
         lookup(hosts, rules.select("domain", rule.alias("rule")), ["domain"], "inner")
         .groupBy("host")

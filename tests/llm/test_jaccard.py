@@ -59,7 +59,9 @@ def tangled_texts(seed: int) -> dict:
 @pytest.mark.parametrize(
     "width, percent, hot_documents, fan_out", [(5, 75, 16_384, 4_096), (2, 60, 20, 3)]
 )
-def test_groups_and_links_equal_brute_force(spark, configure, width, percent, hot_documents, fan_out):
+def test_groups_and_links_equal_brute_force(
+    spark, configure, width, percent, hot_documents, fan_out
+):
     configure({shards.ENTRIES_SETTING: 10_000, shards.FAN_OUT_SETTING: fan_out})
     texts = tangled_texts(seed=width)
     docs = with_clashing_columns(documents(spark, texts.items()))
@@ -73,8 +75,8 @@ def test_groups_and_links_equal_brute_force(spark, configure, width, percent, ho
 
 
 def test_exactly_three_quarters_links_and_odd_ids_are_rows_of_their_own(spark):
-    rows = [(7, "a b c d e f g h"), (7, "a b c d e f g h"), (None, "a b c d e f g"), (3, "a b c d e f")]
-    rows += [(None, "alone"), (9, None), (9, None)]
+    rows = [(7, "a b c d e f g h"), (7, "a b c d e f g h"), (None, "a b c d e f g")]
+    rows += [(3, "a b c d e f"), (None, "alone"), (9, None), (9, None)]
     docs = with_clashing_columns(documents(spark, rows))
     assert Counter(map(tuple, JaccardJoin.of(docs).groups().collect())) == Counter(
         [(7, 4, 7), (7, 4, 7), (None, 3, 7), (3, 2, 3), (None, 1, None), (9, 0, 9), (9, 0, 9)]

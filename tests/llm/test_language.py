@@ -30,7 +30,10 @@ def tie_breaker(ngram: str) -> int:
 def profile(text: str, size: int) -> dict[str, int]:
     words = "".join(c.lower()[0] if c.isalpha() else " " for c in text).split()
     counts = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3)
+        for at in range(len(word) + 3 - n)
     )
     del counts[" "]
     ranked = sorted(counts, key=lambda ngram: (-counts[ngram], tie_breaker(ngram)))
@@ -38,7 +41,7 @@ def profile(text: str, size: int) -> dict[str, int]:
 
 
 def identified(profiles, docs):
-    return by_id(docs.select("doc_id", profiles.identify("text").alias("as")).select("doc_id", "as.*"))
+    return by_id(docs.withColumn("best", profiles.identify("text")).select("doc_id", "best.*"))
 
 
 def test_distances_equal_a_plain_computation(spark):
@@ -78,5 +81,6 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
 def test_held_out_documents_get_their_language(spark, medium_dir):
     found = by_id(queries.document_languages(spark, medium_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in found.items())
-    held_out = [doc for doc in stored_rows(medium_dir, "documents") if found[doc["doc_id"]].held_out]
+    docs = stored_rows(medium_dir, "documents")
+    held_out = [doc for doc in docs if found[doc["doc_id"]].held_out]
     assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.95

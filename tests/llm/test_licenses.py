@@ -27,8 +27,9 @@ def all_matches(text, templates, percent):
     for start in range(0, len(words), stride):
         held = set(pairwise(words[start : start + 2 * stride]))
         for number, tokens in enumerate(wanted):
-            if tokens and 100 * len(held & tokens) >= percent * len(tokens):
-                found.append((start, templates[number][0], number, len(held & tokens) / len(tokens)))
+            overlap = len(held & tokens)
+            if tokens and 100 * overlap >= percent * len(tokens):
+                found.append((start, templates[number][0], number, overlap / len(tokens)))
     return sorted(found)
 
 

@@ -70,7 +70,7 @@ def test_without_examples_every_text_scores_a_half(spark):
     assert docs.select(classifier.score(F.col("text"))).first()[0] == 0.5
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_never_read(spark, medium_dir, tmp_path):
+def test_held_out_texts_are_judged_well_and_their_labels_never_read(spark, medium_dir, tmp_path):
     found = by_id(queries.quality_scores(spark, medium_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in found.items())
     labels = stored_rows(medium_dir, "labels")

@@ -59,11 +59,11 @@ def test_validators_decide_the_outcome(spark):
     }
     records = []
     for name, (stored, fresh, _) in cases.items():
-        records.append(record(f"full {name}", f"http://a.test/{name}", 1, 200, stored, b"\xff body"))
+        records.append(record(f"full {name}", f"http://a.test/{name}", 1, 200, stored, b"\xff!"))
         records.append(record(name, f"HTTP://A.test/{name}#part", 2, 304, fresh))
     found = by_id(resolved(spark, records), "record_id")
     for name, (_, _, outcome) in cases.items():
-        payload = None if outcome == "mismatch" else b"\xff body"
+        payload = None if outcome == "mismatch" else b"\xff!"
         row = found[name]
         assert (row.outcome, row.original_id, row.payload) == (outcome, f"full {name}", payload)
 
@@ -82,8 +82,8 @@ def test_a_payload_digest_overrules_the_headers(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Set-Cookie: old=1", "Server: one,\r\n two", "Expires: never"]
-    fresh = ["Content-Length: 0", "Set-Cookie: a=1", "SET-COOKIE: b=2", "Connection: close, Expires"]
-    fresh += ["Expires: now", "Transfer-Encoding: chunked", "Age: 5"]
+    fresh = ["Content-Length: 0", "Set-Cookie: a=1", "SET-COOKIE: b=2"]
+    fresh += ["Connection: close, Expires", "Expires: now", "Transfer-Encoding: chunked", "Age: 5"]
     url = "http://a.test/"
     records = [record("full", url, 1, 200, stored, b"body"), record("again", url, 2, 304, fresh)]
     assert list(map(tuple, resolved(spark, records).first().headers)) == [
@@ -111,7 +111,7 @@ def test_the_latest_earlier_response_is_found_as_by_brute_force(spark, configure
     revisits = [capture for capture in captures if capture[3] == 304]
     assert len(found) == len(revisits)
     for name, url, second, _ in revisits:
-        earlier = [(s, n) for n, u, s, status in captures if (u, status) == (url, 200) and s < second]
+        earlier = [(s, n) for n, u, s, code in captures if (u, code) == (url, 200) and s < second]
         original = max(earlier)[1] if earlier else None
         assert found[name].original_id == original
         assert found[name].payload == (original and original.encode())

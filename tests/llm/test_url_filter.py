@@ -45,7 +45,7 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
         start = [seeds.get(host, (0, 0))[side] or 0 for host in range(hosts)]
         moves = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(hosts) - damping * moves.T, start)
-        scores = [found[f"h{host}"][1 + side] if f"h{host}" in found else 0 for host in range(hosts)]
+        scores = [found.get(f"h{host}", (0, 0, 0))[1 + side] for host in range(hosts)]
         assert scores == pytest.approx(exact, abs=1e-5)
 
 
