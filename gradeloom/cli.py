@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import plans
-from gradeloom.plans import charts, fact, publication, resent, warehouse
+from gradeloom.plans import charts, fact, imports, publication, resent, warehouse
 from gradeloom.schema import WAREHOUSE_TABLES
 from gradeloom.session import open_session
-from gradeloom.sources.database import DIALECTS, create_statement
+from gradeloom.sources.database import DIALECTS, Database, create_statement
 from gradeloom.sources.files import child
 from gradeloom.sources.inputs import read_sheet_folder
 from gradeloom.sources.scratch import store
@@ -59,7 +61,13 @@ def available_queries() -> dict[str, Query]:
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = available_queries()[args.query]
-    if "output_dir" in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if getattr(args, "activities", None):
+        if "activity_codes" not in parameters:
+            raise ValueError(f"{args.query} takes no mapping of activities")
+        mapping = json.loads(args.activities.read_text(encoding="utf-8"))
+        return query(spark, args.data, args.output, activity_codes=mapping)
+    if "output_dir" in parameters:
         return query(spark, args.data, args.output)
     return store(query(spark, args.data), child(args.output, args.query))
 
@@ -67,7 +75,13 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     variables = CREDENTIAL_VARIABLES.items()
     credentials = {name: os.environ[source] for name, source in variables if source in os.environ}
-    return warehouse.warehouse_database_export(spark, args.data, args.output, args.url, credentials)
+    return warehouse.warehouse_database_export(
+        spark, args.data, args.output, args.url, credentials, args.connections
+    )
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return imports.import_exports(spark, args.data, args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,12 +117,20 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("output", help="folder for the results")
         return added
 
+    def with_mapping(added: argparse.ArgumentParser) -> None:
+        about = 'JSON file that maps headers to activities, like {"V": {"TALLER 1": "TALLER1"}}'
+        added.add_argument("--activities", type=Path, help=about)
+
     for name, query, about in (
         ("fact", fact.feedback_fact, "build the feedback fact table"),
         ("publish", publication.publish_all_outputs, "publish the fact and all reports"),
         ("load", warehouse.star_schema_load, "load the typed warehouse tables"),
     ):
-        with_folders(command(name, about, job=_run_query, query=query.__name__))
+        added = with_folders(command(name, about, job=_run_query, query=query.__name__))
+        if "activity_codes" in inspect.signature(query).parameters:
+            with_mapping(added)
+
+    with_folders(command("import", "turn other tools' CSV exports into typed tables", job=_import))
 
     figures = command("charts", "compute the charts' figures from published reports", job=_charts)
     figures.add_argument("reports", help="folder that publish wrote to")
@@ -116,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = with_folders(command("export", "load the tables into a SQL database", job=_export))
     export.add_argument("--url", help="JDBC URL; without one the export is only rehearsed")
+    export.add_argument("--connections", type=int, default=Database.connections, help="per table")
 
     ingest = command("ingest", "read a folder of raw grade sheet files", job=_ingest)
     ingest.add_argument("files", help="folder with the files under V and P")
@@ -123,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", "run any query or job by name", job=_run_query)
     run.add_argument("query", choices=available_queries(), metavar="query", help="see: list")
-    with_folders(run)
+    with_mapping(with_folders(run))
 
     command("list", "list the queries and jobs", text=_query_list)
     ddl = command("ddl", "print the statements that create the SQL warehouse", text=_ddl)

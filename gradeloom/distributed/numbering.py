@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.sources.scratch import materialize
@@ -29,3 +30,17 @@ def with_serial_ids(rows: DataFrame, name: str = "id") -> DataFrame:
     first_id = F.get(F.from_json(F.lit(json.dumps(first_ids)), "array<bigint>"), task)
     place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return stored.select((first_id + place).alias(name), *rows.columns)
+
+
+def in_read_order(rows: DataFrame, name: str, split: Sequence[str]) -> DataFrame:
+    """Number the rows of a file scan from 1, by the ``split`` columns and then as they were read.
+
+    A split is a stretch of one file that one task reads. Only the splits' sizes are put in order,
+    so the rows stay spread over the tasks.
+    """
+    stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = stored.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy(*split)) - F.col("last")
+    shifts = materialize(sizes.select(*split, shift.alias("_shift")))
+    numbered = stored.join(shifts, list(split)).withColumn(name, F.col("_place") + F.col("_shift"))
+    return numbered.drop("_place", "_shift")

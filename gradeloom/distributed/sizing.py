@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size a shuffle costs more than it saves. The second is little enough for one task.
-_SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES = 64 * 1024 * 1024
-
 # The bitmap has at most this many rows of two numbers. With five million values wanted, it lets
 # one other value in fourteen through.
 _BITMAP_WORDS = 1 << 20
@@ -19,6 +15,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that a frame reads."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a frame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a frame is nothing but the rows and columns of some files, as they are stored."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast the frame under ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -37,10 +49,10 @@ def partitions_for(rows: DataFrame, bytes_per_partition: int) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a modest table of few files evenly to all cores, ahead of costly work per row."""
+    """Deal out a scan that would leave most cores idle, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    modest = _SPREAD_FROM_BYTES <= estimated_bytes(scan) <= _SPREAD_UP_TO_BYTES
-    return scan.repartition(cores) if modest and 2 * len(scan.inputFiles()) < cores else scan
+    tasks = scan._jdf.queryExecution().toRdd().getNumPartitions()
+    return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
 def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:

@@ -71,6 +71,17 @@ def group_sum(value: Column) -> Measure:
     )
 
 
+def greatest_before(column: str) -> Measure:
+    """The greatest value of a column among the rows before; null if there is none."""
+    earlier = (Window.unboundedPreceding, -1)
+    return Measure(
+        local=lambda rows: F.max(column).over(rows.rowsBetween(*earlier)),
+        summary=lambda _: F.max(column),
+        carry=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(*earlier)),
+        combine=F.greatest,
+    )
+
+
 def previous_row(*columns: str) -> Measure:
     """A struct with the given columns of the row before; null on the group's first row."""
     row = F.struct(*columns)

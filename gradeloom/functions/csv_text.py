@@ -14,22 +14,29 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+(?:,|\z))*+\z'
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def _without_mark(text: Column) -> Column:
+def without_mark(text: Column) -> Column:
+    """The text without a leading byte-order mark."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open, so that its record goes on in the next."""
+    return line.contains('"') & ~without_mark(line).rlike(_CLOSED_LINE)
+
+
 def csv_records(text: Column) -> Column:
     """The records of a file, header included; empty lines and a byte-order mark are skipped."""
-    return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_mark(text), F.lit(_RECORD), 0)
 
 
 def csv_header(text: Column) -> Column:
     """The first record of a file, or null if it has none."""
-    return F.regexp_substr(_without_mark(text), F.lit(_RECORD))
+    return F.regexp_substr(without_mark(text), F.lit(_RECORD))
 
 
 def csv_fields(record: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +16,13 @@ WHITE_SPACE = (
 # The letters that lose their accent in a header, and what they become.
 _ACCENTED, _UNACCENTED = "ÁÉÍÓÚÑ", "AEIOUN"
 
+MISSING_TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space, the no-break space included, from both ends."""
@@ -26,8 +31,7 @@ def trim(text: Column | str) -> Column:
 
 def null_if_missing(column: str) -> Column:
     """The named sheet column, with tokens such as ``NA`` or ``#N/A`` turned into null."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF({column} IN ({tokens}), NULL, {column})")
+    return F.expr(f"IF({column} IN ({MISSING_TOKEN_LIST}), NULL, {column})")
 
 
 def header_name(name: Column | str) -> Column:
@@ -68,8 +72,6 @@ def comparable_name(name: Column | str) -> Column:
 
     Spark has no canonical decomposition, so that one step runs in Python on Arrow batches.
     """
-    decompose = F.udf(
-        lambda text: text and unicodedata.normalize("NFD", text), "string", useArrow=True
-    )
+    decompose = F.pandas_udf(lambda names: names.str.normalize("NFD"), "string")
     letters = F.lower(F.regexp_replace(decompose(name), r"\p{M}+", ""))
     return F.trim(F.regexp_replace(letters, r"\p{IsWhite_Space}+", " "))

@@ -141,9 +141,11 @@ def rates_by_source(marks: DataFrame, students: DataFrame) -> DataFrame:
 
 def weekly_rates(marks: DataFrame, students: DataFrame) -> DataFrame:
     """Attendance per subject, modality and week, with the week before and the last four weeks."""
-    dated = marks.where("fecha IS NOT NULL")
-    weekly = _tally(
-        _with_course(dated, students), *_COURSE, F.expr("date_sub(fecha, weekday(fecha)) AS semana")
+    week = F.expr("date_sub(fecha, weekday(fecha)) AS semana")
+    weekly = (
+        _with_course(_tally(marks.where("fecha IS NOT NULL"), STUDENT, week), students)
+        .groupBy(*_COURSE, "semana")
+        .agg(*_summed_counts())
     )
     # A partition of this window has one row per calendar week.
     weeks = Window.partitionBy(*_COURSE).orderBy(F.unix_date("semana"))
@@ -164,12 +166,12 @@ def session_dropoff(marks: DataFrame, students: DataFrame, sessions: DataFrame)
         .withColumn("sesion", session_number().cast("bigint"))
         .where("sesion IS NOT NULL")
     )
-    numbered = lookup(marks, numbers, ["uid_sesion"], "inner")
+    numbered = _tally(lookup(marks, numbers, ["uid_sesion"], "inner"), STUDENT, "sesion")
     # One pass gives both the counts per session number and each student's last presence.
     totals = (
         _with_course(numbered, students)
         .groupingSets([[*_COURSE, "sesion"], [*_COURSE, STUDENT]], *_COURSE, "sesion", STUDENT)
-        .agg(*_mark_counts(), F.expr("max(IF(asistencia_bool, sesion, NULL)) AS ultima"))
+        .agg(*_summed_counts(), F.expr("max(IF(presentes > 0, sesion, NULL)) AS ultima"))
         .withColumn("sesion", F.coalesce("sesion", "ultima"))
         .where("sesion IS NOT NULL")
     )
@@ -205,6 +207,10 @@ def _mark_counts() -> list[Column]:
     return [row_count("marcas"), F.expr("count_if(asistencia_bool) AS presentes")]
 
 
+def _summed_counts() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in ("marcas", "presentes")]
+
+
 def _tally(marks: DataFrame, *keys: str | Column) -> DataFrame:
     return marks.groupBy(*keys).agg(*_mark_counts())
 

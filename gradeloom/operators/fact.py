@@ -18,6 +18,7 @@ from gradeloom.functions import grading
 from gradeloom.operators.feedback import candidate_lists
 from gradeloom.operators.sheets import unpivot_grades
 from gradeloom.schema import FEEDBACK_FACT, GRADE, STUDENT
+from gradeloom.sources.scratch import materialize
 
 FACT_COLUMNS = [name for name in FEEDBACK_FACT.columns if name != "id"]
 ACTIVITY_KEY = ["materia", "modalidad", "actividad"]
@@ -48,25 +49,35 @@ def resolve_grades(
 
     A session register too large to broadcast would have every single grade shuffled and sorted to
     meet it. Each group's sessions are instead joined as one map to the sheet rows, which are nine
-    times fewer. That needs the maps to be small, so their size is checked first.
+    times fewer. That needs the maps to be small, so the grades of a group with very many register
+    rows meet those one by one. A register that can be broadcast needs neither.
     """
     slots = timetable(sessions).where("uid_grupo IS NOT NULL AND num_sesion IS NOT NULL")
-    if fits_broadcast(slots) or not fits_broadcast(activities) or _has_crowded_group(slots):
+    if fits_broadcast(slots) or not fits_broadcast(activities):
         return resolve_ids(unpivot_grades(sheet_rows, *carried), activities, sessions)
 
+    sizes = count_by(slots, "uid_grupo")
+    crowded = materialize(sizes.where(f"filas > {MAX_SCHEDULE_ROWS}").select("uid_grupo"))
+
+    def of_groups(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, crowded, ["uid_grupo"], how)
+
     schedules = (
-        slots.repartition("uid_grupo")
+        of_groups(slots, "anti")
+        .repartition("uid_grupo")
         .groupBy(*SESSION_KEY)
         .agg(F.expr("collect_list(struct(uid_sesion)).uid_sesion AS ids"))
         .groupBy("uid_grupo")
         .agg(F.expr("map_from_entries(collect_list(struct(num_sesion, ids))) AS _schedule"))
     )
-    grades = unpivot_grades(lookup(sheet_rows, schedules, ["uid_grupo"]), *carried, "_schedule")
-    return (
-        _with_activity(grades, activities)
+    scheduled = lookup(of_groups(sheet_rows, "anti"), schedules, ["uid_grupo"])
+    usual = (
+        _with_activity(unpivot_grades(scheduled, *carried, "_schedule"), activities)
         .withColumn("uid_sesion", F.expr("explode_outer(_schedule[num_sesion])"))
         .drop("_schedule")
     )
+    others = unpivot_grades(of_groups(sheet_rows, "semi"), *carried)
+    return usual.unionByName(resolve_ids(others, activities, of_groups(sessions, "semi")))
 
 
 def weigh_grades(resolved: DataFrame) -> DataFrame:
@@ -173,7 +184,3 @@ def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFram
 def _with_activity(grades: DataFrame, activities: DataFrame) -> DataFrame:
     catalogue = activities.select(*ACTIVITY_KEY, "uid_actividad", "peso", "num_sesion")
     return grades.join(catalogue, ACTIVITY_KEY, "left")
-
-
-def _has_crowded_group(slots: DataFrame) -> bool:
-    return not count_by(slots, "uid_grupo").where(f"filas > {MAX_SCHEDULE_ROWS}").isEmpty()

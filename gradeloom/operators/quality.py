@@ -66,10 +66,14 @@ def orphan_sessions(sheet_rows: DataFrame, activities: DataFrame, sessions: Data
 
 def unknown_students(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
     """Graded keys that the student register lacks, with their number of grades."""
-    graded = sheet_rows.groupBy(STUDENT).agg(F.expr("sum(size(actividades)) AS filas"))
     registered = students.selectExpr(f"clave_unica AS {STUDENT}").distinct()
-    keyed = graded.where(f"{STUDENT} IS NOT NULL AND filas > 0")
-    return keyed.join(registered, STUDENT, "left_anti")
+    return grades_per_key(sheet_rows).join(registered, STUDENT, "left_anti")
+
+
+def grades_per_key(sheet_rows: DataFrame) -> DataFrame:
+    """Each student key that has grades, with their number."""
+    graded = sheet_rows.groupBy(STUDENT).agg(F.expr("sum(size(actividades)) AS filas"))
+    return graded.where(f"{STUDENT} IS NOT NULL AND filas > 0")
 
 
 def grades_out_of_range(grades: DataFrame) -> DataFrame:
@@ -99,17 +103,19 @@ def screen_sheet_rows(sheet_rows: DataFrame, students: DataFrame) -> DataFrame:
     return known.selectExpr(*rows.columns, "NOT registered AS estudiante_inexistente")
 
 
-def flag_fact_rows(screened: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:
+def flag_fact_rows(
+    screened: DataFrame, duplicates: DataFrame, activities: DataFrame, sessions: DataFrame
+) -> DataFrame:
     """Resolve screened sheet rows into fact rows with all ``FLAGS``; ``valida`` if none is set.
 
-    ``screened`` is read several times, so pass a stored table.
+    ``screened`` is read several times, so pass a stored table, and its :func:`exact_duplicates`.
     """
     carried = "estudiante_inexistente"
     singles = resolve_grades(screened.where("NOT repetida"), activities, sessions, carried)
     # Inside a struct null equals null, which is how duplicates are defined.
     whole = F.struct(*_WHOLE_GRADE).alias("_whole")
     suspects = unpivot_grades(screened.where("repetida"), carried).select("*", whole)
-    compared = lookup(suspects, exact_duplicates(screened).select(whole, "copias"), ["_whole"])
+    compared = lookup(suspects, duplicates.select(whole, "copias"), ["_whole"])
     flags = {
         "sin_actividad": F.isnull("uid_actividad"),
         "sesion_huerfana": F.expr("uid_actividad IS NOT NULL AND uid_sesion IS NULL"),

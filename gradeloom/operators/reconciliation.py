@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom import rules
 from gradeloom.distributed.components import connected_components
-from gradeloom.distributed.frames import count_by, flag_known, lookup, never_broadcast, stack
+from gradeloom.distributed.frames import count_by, flag_known, lookup, stack
 from gradeloom.operators.attendance import MARK_KEY, is_complete
-from gradeloom.operators.fact import SESSION_KEY, one_row_per_key, timetable
+from gradeloom.operators.fact import ACTIVITY_KEY, SESSION_KEY, one_row_per_key, timetable
 from gradeloom.schema import GRADE, STUDENT
 from gradeloom.sources.scratch import materialize
 
+_CLASS = ["materia", "grupo"]
+
 
 def misfiled_sessions(log: DataFrame, sessions: DataFrame) -> DataFrame:
     """Sessions that the log has under one group and the register under another."""
@@ -56,14 +59,19 @@ def orphan_session_candidates(orphans: DataFrame, sessions: DataFrame, log: Data
     return wanted.join(best, SESSION_KEY, "left").fillna(0, ["candidatas", "estudiantes"])
 
 
-def recover_orphan_grades(resolved: DataFrame, proposals: DataFrame, marks: DataFrame) -> DataFrame:
+def recover_orphan_grades(resolved: DataFrame, sessions: DataFrame, log: DataFrame) -> DataFrame:
     """The grades without a session, each with the session proposed for it, if there is one.
 
     ``con_marca`` says that this very student was on that session's roll, which backs the proposal.
+    Orphans and proposals are stored, so that the log is narrowed to them before it is shuffled.
     """
-    orphans = resolved.where("uid_actividad IS NOT NULL AND uid_sesion IS NULL").drop("uid_sesion")
-    proposed = proposals.selectExpr(*SESSION_KEY, "uid_sesion_propuesta AS uid_sesion")
-    on_roll = never_broadcast(marks.selectExpr(*MARK_KEY, "true AS con_marca"))
+    unplaced = resolved.where("uid_actividad IS NOT NULL AND uid_sesion IS NULL")
+    orphans = materialize(unplaced.select(*SESSION_KEY, STUDENT, "uid_actividad", GRADE))
+    proposals = orphan_session_candidates(orphans, sessions, log)
+    proposed = materialize(proposals.selectExpr(*SESSION_KEY, "uid_sesion_propuesta AS uid_sesion"))
+    held = proposed.select("uid_sesion").distinct()
+    rolls = lookup(log.where(is_complete()), held, ["uid_sesion"], "left_semi")
+    on_roll = rolls.selectExpr(*MARK_KEY, "true AS con_marca").distinct()
     return lookup(lookup(orphans, proposed, SESSION_KEY), on_roll, MARK_KEY).selectExpr(
         *SESSION_KEY,
         STUDENT,
@@ -77,10 +85,20 @@ def recover_orphan_grades(resolved: DataFrame, proposals: DataFrame, marks: Data
 def schedule_anomalies(sessions: DataFrame, marks: DataFrame) -> DataFrame:
     """Sessions that end before they start, or whose marks are mostly dated on another day.
 
-    ``fecha_marcas`` is the most frequent date among a session's marks, the earliest of a tie.
+    Each of a session's register rows is tested. The times shown are those of its earliest reversed
+    row, or else its earliest start and end. ``fecha_marcas`` is the most frequent date among its
+    marks, the earliest of a tie.
     """
-    times = one_row_per_key(
-        sessions.where("uid_sesion IS NOT NULL"), "uid_sesion", "timestamp_inicio", "timestamp_fin"
+    span = "struct(timestamp_inicio, timestamp_fin)"
+    times = (
+        sessions.where("uid_sesion IS NOT NULL")
+        .groupBy("uid_sesion")
+        .agg(
+            F.expr(f"min({span}) FILTER (WHERE timestamp_fin < timestamp_inicio) AS reversed"),
+            F.expr("min(timestamp_inicio) AS timestamp_inicio"),
+            F.expr("min(timestamp_fin) AS timestamp_fin"),
+        )
+        .selectExpr("uid_sesion", "reversed", f"coalesce(reversed, {span}) AS shown")
     )
     roll_days = (
         count_by(marks.where("fecha IS NOT NULL"), "uid_sesion", "fecha")
@@ -90,9 +108,11 @@ def schedule_anomalies(sessions: DataFrame, marks: DataFrame) -> DataFrame:
     return (
         times.join(roll_days, "uid_sesion", "left")
         .selectExpr(
-            "*",
-            "(timestamp_fin < timestamp_inicio) IS TRUE AS fin_antes_de_inicio",
-            "(fecha_marcas <> date(timestamp_inicio)) IS TRUE AS fecha_distinta",
+            "uid_sesion",
+            "shown.*",
+            "fecha_marcas",
+            "reversed IS NOT NULL AS fin_antes_de_inicio",
+            "(fecha_marcas <> date(shown.timestamp_inicio)) IS TRUE AS fecha_distinta",
         )
         .where("fin_antes_de_inicio OR fecha_distinta")
     )
@@ -123,12 +143,11 @@ def reconcile_headcounts(sessions: DataFrame, rates: DataFrame) -> DataFrame:
 
 def missing_marks(students: DataFrame, sessions: DataFrame, log: DataFrame) -> DataFrame:
     """The sessions of their class at which a student has no mark; ``sin_lista`` if nobody has."""
-    course = ["materia", "grupo"]
-    enrolled = students.selectExpr(*course, f"clave_unica AS {STUDENT}").dropna().distinct()
-    held = sessions.select(*course, "uid_sesion").dropna().distinct()
+    enrolled = students.selectExpr(*_CLASS, f"clave_unica AS {STUDENT}").dropna().distinct()
+    held = sessions.select(*_CLASS, "uid_sesion").dropna().distinct()
     recorded = log.where(is_complete()).selectExpr(*MARK_KEY, "true AS marcada")
     held = flag_known(held, "uid_sesion", recorded.select("uid_sesion"), "con_lista")
-    expected = lookup(enrolled, held, course, "inner")
+    expected = lookup(enrolled, held, _CLASS, "inner")
     return (
         stack([expected, recorded])
         .groupBy(*MARK_KEY)
@@ -166,3 +185,41 @@ def enrolment_coverage(students: DataFrame, sheet_rows: DataFrame, log: DataFram
         .fillna(0)
         .where(f"NOT ({' AND '.join(sources)}) OR materias > 1 OR modalidades > 1")
     )
+
+
+def reconcile_submissions(grades: DataFrame, activities: DataFrame, usage: DataFrame) -> DataFrame:
+    """Students and activities whose grade is at odds with what was handed in on the platform.
+
+    The finding is ``SIN_FILA`` for work that is in no sheet, ``SIN_NOTA`` for work without a grade,
+    ``ENTREGA_ANULADA`` for work graded in the lowest band, and ``SIN_ENTREGA`` for a higher grade
+    in an online course with no work behind it. Of several grades, the highest counts.
+    """
+    pair = [STUDENT, "uid_actividad"]
+    graded = grades.join(activities, ACTIVITY_KEY).select(
+        *pair, GRADE, (F.col("modalidad") == rules.ONLINE).alias("online")
+    )
+    # Rows with one id are copies. Few rows list any work, so only those are compared.
+    handed_in = (
+        usage.select("id_uso", STUDENT, "fecha", F.posexplode("entregas").alias("item", pair[1]))
+        .distinct()
+        .select(*pair, "fecha", "item")
+    )
+    finding = f"""CASE
+        WHEN online IS NULL THEN 'SIN_FILA'
+        WHEN entregas > 0 AND {GRADE} IS NULL THEN 'SIN_NOTA'
+        WHEN {GRADE} <= {rules.BANDS[0].up_to} THEN IF(entregas > 0, 'ENTREGA_ANULADA', NULL)
+        WHEN entregas = 0 AND {GRADE} IS NOT NULL AND online THEN 'SIN_ENTREGA' END"""
+    return (
+        stack([graded, handed_in])
+        .dropna(subset=pair)
+        .groupBy(*pair)
+        .agg(
+            F.max(GRADE).alias(GRADE),
+            F.count("item").alias("entregas"),
+            F.min("fecha").alias("primera_entrega"),
+            F.bool_or("online").alias("online"),
+        )
+        .withColumn("hallazgo", F.expr(finding))
+        .where("hallazgo IS NOT NULL")
+        .drop("online")
+    )

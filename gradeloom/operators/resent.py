@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import computed_once, lookup, stack
@@ -13,7 +13,7 @@ from gradeloom.functions import text
 from gradeloom.functions.csv_text import csv_fields, csv_header, csv_records
 from gradeloom.functions.grading import on_scale, read_grade
 from gradeloom.operators.sheets import unpivot_grades
-from gradeloom.rules import ACTIVITY_CODES
+from gradeloom.rules import ACTIVITY_CODES, ActivityCodes
 from gradeloom.schema import GRADE, SHEETS, STUDENT
 from gradeloom.sources.scratch import checkpoint
 
@@ -40,17 +40,18 @@ _REJECTION = """CASE
     WHEN NOT array_contains(columnas, 'ID_ESTUDIANTE') THEN 'FALTA_ID_ESTUDIANTE' END"""
 
 
-def screen_files(files: DataFrame) -> DataFrame:
+def screen_files(files: DataFrame, codes: ActivityCodes = ACTIVITY_CODES) -> DataFrame:
     """Read each file's header. The other functions on files take the result.
 
     Adds ``columnas`` (its names in standard spelling), ``esperadas`` (the activity columns of its
     modality) and ``motivo`` (why the file is rejected, or null).
     """
     names = F.transform(csv_fields(F.col("_header")), text.header_name)
+    expected = {modality: map(str.upper, columns) for modality, columns in codes.items()}
     return (
         files.withColumn("_header", csv_header(F.col("contenido")))
         .withColumn("columnas", computed_once(F.coalesce(names, F.array())))
-        .withColumn("esperadas", F.expr(_by_modality(ACTIVITY_CODES)))
+        .withColumn("esperadas", _by_modality(expected))
         .withColumn("motivo", F.expr(_REJECTION))
         .drop("_header")
     )
@@ -63,30 +64,32 @@ def rejected_files(screened: DataFrame) -> DataFrame:
 
 def header_audit(screened: DataFrame) -> DataFrame:
     """Per file: its columns, the activities it lacks and the columns that would be ignored."""
-    known = _by_modality({modality: table.columns for modality, table in SHEETS.items()})
-    return screened.selectExpr(
+    known = {modality: map(str.upper, table.columns) for modality, table in SHEETS.items()}
+    return screened.withColumn("conocidas", _by_modality(known)).selectExpr(
         "id_hoja",
         "motivo IS NULL AS aceptada",
         "columnas",
         "sort_array(array_except(esperadas, columnas)) AS ausentes",
-        f"sort_array(array_except(columnas, {known})) AS desconocidas",
+        "sort_array(array_except(columnas, conocidas)) AS desconocidas",
     )
 
 
-def file_grades(screened: DataFrame) -> DataFrame:
+def file_grades(screened: DataFrame, codes: ActivityCodes = ACTIVITY_CODES) -> DataFrame:
     """The long grades of the accepted files, cleaned like the sheets, with their ``guardado_en``.
 
     ``registro`` is the record's position after the header, counting records without an id.
+    ``codes`` must be those that the files were screened with.
     """
-    codes = _by_modality({modality: held.values() for modality, held in ACTIVITY_CODES.items()})
-    layouts = screened.where("motivo IS NULL").selectExpr(
+    listed = _by_modality({modality: held.values() for modality, held in codes.items()})
+    accepted = screened.where("motivo IS NULL").withColumn("codes", listed)
+    layouts = accepted.selectExpr(
         *SOURCE_ORDER,
         "modalidad",
         "contenido",
         "int(array_position(columnas, 'UID_GRUPO')) AS group_at",
         "int(array_position(columnas, 'ID_ESTUDIANTE')) AS id_at",
-        f"""filter(
-            zip_with({codes}, esperadas, (code, name) ->
+        """filter(
+            zip_with(codes, esperadas, (code, name) ->
                 struct(code AS actividad, int(array_position(columnas, name)) AS grade_at)),
             activity -> activity.grade_at > 0) AS activities""",
     )
@@ -140,14 +143,19 @@ def cell_versions(grades: DataFrame) -> DataFrame:
 
 
 def current_grades(original_grades: DataFrame, resent_grades: DataFrame) -> DataFrame:
-    """Each cell's grade according to the newest source that has the cell, and that source."""
+    """Each cell's grade according to the newest source that has the cell, and that source.
+
+    A grade without a student key belongs to no cell. It neither replaces nor is replaced.
+    """
     newest = F.max(F.struct(*SOURCE_ORDER, GRADE)).alias("newest")
-    return (
+    merged = (
         stack([graded_cells(original_grades), graded_cells(resent_grades)])
         .groupBy(*CELL_KEY)
         .agg(newest)
         .select(*CELL_KEY, text.group_subject("uid_grupo").alias("materia"), "newest.*")
     )
+    keyless = stack([original_grades, resent_grades]).where(F.isnull(STUDENT))
+    return merged.union(keyless.select(*merged.columns))
 
 
 def change_history(sheet_rows: DataFrame, resent_grades: DataFrame) -> DataFrame:
@@ -170,8 +178,7 @@ def change_history(sheet_rows: DataFrame, resent_grades: DataFrame) -> DataFrame
     )
 
 
-def _by_modality(names: Mapping[str, Iterable[str]]) -> str:
-    """SQL for the upper-cased names that belong to the row's modality; null for an unknown one."""
-    arrays = {key: ", ".join(f"'{name.upper()}'" for name in own) for key, own in names.items()}
-    cases = " ".join(f"WHEN '{key}' THEN array({items})" for key, items in arrays.items())
-    return f"CASE modalidad {cases} END"
+def _by_modality(names: Mapping[str, Iterable[str]]) -> Column:
+    """The names that belong to the row's modality; null for an unknown one."""
+    lists = [F.lit(list(own)).cast("array<string>") for own in names.values()]
+    return F.map_from_arrays(F.lit(list(names)), F.array(*lists))[F.col("modalidad")]

@@ -39,8 +39,7 @@ def clean_sheet(
     """
     mapping = ACTIVITY_CODES[modality] if activity_codes is None else activity_codes
     present = set(sheet.columns)
-    held = {column: code for column, code in mapping.items() if column in present}
-    codes = ", ".join(f"'{code}'" for code in held.values())
+    held = {text.quoted(column): code for column, code in mapping.items() if column in present}
 
     def cell(name: str) -> str:
         return name if name in present else "string(NULL)"
@@ -56,7 +55,7 @@ def clean_sheet(
         "id_original": "id_estudiante",
         "grupo_proyecto": text.null_if_missing(cell("grupo_proyecto")),
         **{name: read_grade(cell(name)) for name in _NAMED_GRADES},
-        "actividades": F.expr(f"CAST(array({codes}) AS ARRAY<STRING>)"),
+        "actividades": F.lit(list(held.values())).cast("array<string>"),
         "celdas": F.expr(f"CAST(array({', '.join(held)}) AS ARRAY<STRING>)"),
         "notas": F.array(*map(read_grade, held)).cast("array<double>"),
     }

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.parallel import concurrently
-from gradeloom.operators import charts, correlation, ranking
+from gradeloom.operators import attendance, charts, correlation, ranking
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.sources import reports
 from gradeloom.sources.files import child
-from gradeloom.sources.scratch import output_folder, store
+from gradeloom.sources.scratch import materialize, output_folder, store
 
-# The sub-folder of the reports' folder that takes the figures, and its table of labels.
+# The sub-folder of the reports' folder that takes the figures, its table of labels, and those of
+# the unrounded numbers behind the labels.
 FIGURES_FOLDER = "figuras"
 LABELS = "etiquetas"
+MEANS = "medias_por_modalidad"
+FITS = "correlaciones"
 
 CHART_SOURCES = {
     charts.DISTRIBUTION_CHART: reports.STUDENT_RATES,
@@ -45,11 +48,13 @@ def risk_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_figures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the three reports that the charts show, then their figures; return the labels."""
     book = Gradebook(spark, data_dir)
-    grades, top = book.resolved_grades, ranking.top_sessions(book.session_rates)
+    grades, students = book.resolved_grades, book.students
+    marks = materialize(book.marks.select(*attendance.MARK_KEY, "asistencia_bool"))
+    top = ranking.top_sessions(attendance.session_rates(marks))
     folder = output_folder(spark, output_dir)
 
     def publish_students() -> None:
-        rates = reports.STUDENT_RATES.publish(book.student_rates, folder)
+        rates = reports.STUDENT_RATES.publish(attendance.student_rates(marks, students), folder)
         pairs = correlation.attendance_grade_pairs(rates, grades)
         reports.ATTENDANCE_AND_GRADE.write(pairs, folder)
 
@@ -68,8 +73,8 @@ def figures_from_reports(
     rates = reports.STUDENT_RATES.read(spark, reports_dir)
     top = reports.TOP_RANKING.read(spark, reports_dir)
     fits = correlation.fit_by_modality(reports.ATTENDANCE_AND_GRADE.read(spark, reports_dir))
-    risks = charts.risk_table(rates)
-    labels = charts.chart_labels(charts.modality_means(rates), risks, fits, top)
+    risks, means = charts.risk_table(rates), charts.modality_means(rates)
+    labels = charts.chart_labels(means, risks, fits, top)
     figures = {
         charts.DISTRIBUTION_CHART: charts.rate_histogram(rates),
         charts.RISK_CHART: risks,
@@ -87,6 +92,10 @@ def figures_from_reports(
             rows = rows.withColumn("grafico", F.lit(name))
         return store(rows.withColumns(stamps), child(reports_dir, FIGURES_FOLDER, name))
 
-    tables = {LABELS: labels} | figures
+    numbers = {
+        MEANS: means.withColumn("grafico", F.lit(charts.DISTRIBUTION_CHART)),
+        FITS: fits.withColumn("grafico", F.lit(charts.CORRELATION_CHART)),
+    }
+    tables = {LABELS: labels} | figures | numbers
     stored_labels, *_ = concurrently(spark, *(partial(write, *table) for table in tables.items()))
     return stored_labels.select(*labels.columns)

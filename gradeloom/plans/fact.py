@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from gradeloom.distributed.frames import stack
 from gradeloom.distributed.numbering import with_serial_ids
 from gradeloom.operators import fact
 from gradeloom.plans.gradebook import Gradebook
+from gradeloom.rules import REVISED_ACTIVITY_CODES, ActivityCodes
 from gradeloom.sources import reports
 
 log = logging.getLogger(__name__)
@@ -19,9 +22,37 @@ def grades_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return Gradebook(spark, data_dir).grades
 
 
-def feedback_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feedback_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    activity_codes: ActivityCodes | None = None,
+) -> DataFrame:
     """The main job: publish each grade with its session, activity, impact and candidate codes."""
-    return publish_fact(Gradebook(spark, data_dir).fact, output_dir)
+    return publish_fact(Gradebook(spark, data_dir, activity_codes).fact, output_dir)
+
+
+def custom_mapping_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    activity_codes: ActivityCodes = REVISED_ACTIVITY_CODES,
+) -> DataFrame:
+    """Publish the fact of the sheets and of every re-sent file under a mapping of one's own.
+
+    Each row names the file (null for the sheets) and the column that it comes from. No source
+    replaces another, and two columns with one code give a row each.
+    """
+    mapping = Gradebook(spark, data_dir, activity_codes).activity_codes
+    # Unpivoted under their own names first, columns that share a code can still be told apart.
+    names = {modality: {name: name.upper() for name in own} for modality, own in mapping.items()}
+    book = Gradebook(spark, data_dir, names)
+    codes = {m + name.upper(): code for m, own in mapping.items() for name, code in own.items()}
+    code_of = F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values())))
+    code = code_of.cast("map<string, string>")[F.concat("modalidad", "columna")]
+    cells = stack([book.grades, book.resent_grades]).withColumnRenamed("actividad", "columna")
+    rows = book.fact_of(cells.withColumn("actividad", code))
+    return reports.MAPPED_FACT.publish(rows, output_dir)
 
 
 def publish_fact(rows: DataFrame, output_dir: str | None) -> DataFrame:

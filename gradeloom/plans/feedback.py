@@ -57,9 +57,9 @@ def merge_decisions(stored_fact: DataFrame, screened: DataFrame, output_dir: str
 
 
 def feedback_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text to send each student for every activity on which their teacher has decided."""
+    """The text and current grade to send each student for every activity with a final code."""
     book = Gradebook(spark, data_dir)
-    return feedback.student_messages(book.decided_fact, book.dictionary)
+    return feedback.student_messages(book.current_fact, book.dictionary)
 
 
 def feedback_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloom import schema
 from gradeloom.distributed.frames import stack
 from gradeloom.distributed.sizing import spread
-from gradeloom.operators import attendance, correlation, fact, feedback, quality, sheets
+from gradeloom.functions.text import column_name
+from gradeloom.operators import attendance, correlation, fact, feedback, quality, resent, sheets
+from gradeloom.rules import ACTIVITY_CODES, ActivityCodes
 from gradeloom.sources import inputs
+from gradeloom.sources.columns import unreadable
 from gradeloom.sources.scratch import materialize
 
 
 class Gradebook:
-    """DataFrames over one data folder, each defined once and only when it is first needed."""
+    """DataFrames over one data folder, each defined once and only when it is first needed.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``activity_codes`` maps, per modality, sheet headers in any spelling to activity codes. A
+    modality that it leaves out keeps the standard mapping.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, activity_codes: ActivityCodes | None = None
+    ):
         self.spark = spark
         self.data_dir = str(data_dir)
+        if unknown := sorted(set(activity_codes or ()) - set(ACTIVITY_CODES)):
+            raise ValueError(f"Activities are mapped for unknown modalities: {', '.join(unknown)}")
+        self.activity_codes = {
+            modality: {column_name(header): code for header, code in mapping.items()}
+            for modality, mapping in {**ACTIVITY_CODES, **(activity_codes or {})}.items()
+        }
+        self._as_read: dict[schema.Table, DataFrame] = {}
+
+    def as_read(self, table: schema.Table) -> DataFrame:
+        """An input table, with the text of any values that are not of their column's type."""
+        if table not in self._as_read:
+            rows = inputs.read_table(self.spark, self.data_dir, table, keep_unreadable=True)
+            self._as_read[table] = rows
+        return self._as_read[table]
 
     def table(self, table: schema.Table) -> DataFrame:
         """An input table as delivered."""
-        return inputs.read_table(self.spark, self.data_dir, table)
+        rows = self.as_read(table)
+        return rows.selectExpr(*table.delivered_types) if unreadable(rows) else rows
 
     def require(self, *tables: schema.Table) -> None:
         """Raise ``FileNotFoundError`` now, before anything is written, if an input is missing."""
@@ -36,11 +60,16 @@ class Gradebook:
         def offered(table: schema.Table) -> DataFrame:
             if table is schema.FEEDBACK_FACT:
                 return self.fact
-            rows = self.table(table)
+            rows = self.as_read(table)
             return sheets.without_missing_tokens(rows) if table.is_sheet else rows
 
         return {table: offered(table) for table in tables}
 
+    def fact_of(self, grades: DataFrame) -> DataFrame:
+        """Any long grades with their activity, session, impact and candidate codes."""
+        resolved = fact.weigh_grades(fact.resolve_ids(grades, self.activities, self.sessions))
+        return fact.estimate_feedback(resolved, self.dictionary)
+
     @cached_property
     def students(self) -> DataFrame:
         return self.table(schema.STUDENTS)
@@ -73,13 +102,29 @@ class Gradebook:
     @cached_property
     def sheet_rows(self) -> DataFrame:
         """Both grade sheets, cleaned: a row per group and student."""
-        return stack(sheets.clean_sheet(rows, modality) for modality, rows in self._sheets)
+        return stack(self._cleaned(rows, modality) for modality, rows in self._sheets)
+
+    @cached_property
+    def graded_rows(self) -> DataFrame:
+        """The sheet rows that have an activity column, and so are in the long table."""
+        return self.sheet_rows.where("size(actividades) > 0")
 
     @cached_property
     def grades(self) -> DataFrame:
         """The long table: a row per sheet row and activity."""
         return sheets.unpivot_grades(self.sheet_rows)
 
+    @cached_property
+    def resent_grades(self) -> DataFrame:
+        """The long grades of the re-sent files that can be read as a sheet."""
+        screened = resent.screen_files(spread(self.resent_files), self.activity_codes)
+        return resent.file_grades(screened, self.activity_codes)
+
+    @cached_property
+    def current_grades(self) -> DataFrame:
+        """The long table after the re-sent files have replaced what they cover."""
+        return resent.current_grades(self.grades, self.resent_grades)
+
     @cached_property
     def resolved_grades(self) -> DataFrame:
         """The rows of the fact before feedback is estimated; they need no dictionary."""
@@ -91,11 +136,16 @@ class Gradebook:
         """The sheet rows with their checks. They are stored, as the quality jobs reread them."""
         return materialize(quality.screen_sheet_rows(self.sheet_rows, self.students))
 
+    @cached_property
+    def duplicate_grades(self) -> DataFrame:
+        """The grades entered more than once, stored for both the flags and the findings."""
+        return materialize(quality.exact_duplicates(self.screened_rows))
+
     @cached_property
     def flagged_grades(self) -> DataFrame:
         """The resolved grades with their integrity flags."""
-        rows = quality.flag_fact_rows(self.screened_rows, self.activities, self.sessions)
-        return fact.weigh_grades(rows)
+        checked = self.screened_rows, self.duplicate_grades
+        return fact.weigh_grades(quality.flag_fact_rows(*checked, self.activities, self.sessions))
 
     @cached_property
     def detailed_fact(self) -> DataFrame:
@@ -117,6 +167,11 @@ class Gradebook:
         """The detailed fact with the teachers' final codes."""
         return feedback.apply_decisions(self.detailed_fact, self.decisions)
 
+    @cached_property
+    def current_fact(self) -> DataFrame:
+        """The detailed fact of the current grades, with the teachers' final codes."""
+        return feedback.apply_decisions(self.fact_of(self.current_grades), self.decisions)
+
     @cached_property
     def marks(self) -> DataFrame:
         """The log row in force for each session and student."""
@@ -140,10 +195,15 @@ class Gradebook:
         return [
             (modality, layout)
             for modality, table in schema.SHEETS.items()
-            for layout in inputs.read_sheet(self.spark, self.data_dir, table)
+            for layout in inputs.read_sheet(
+                self.spark, self.data_dir, table, self.activity_codes[modality]
+            )
         ]
 
     @cached_property
     def _spread_sheet_rows(self) -> DataFrame:
         """The sheet rows for building the fact, which two files would leave to two tasks."""
-        return stack(sheets.clean_sheet(spread(rows), modality) for modality, rows in self._sheets)
+        return stack(self._cleaned(spread(rows), modality) for modality, rows in self._sheets)
+
+    def _cleaned(self, sheet: DataFrame, modality: str) -> DataFrame:
+        return sheets.clean_sheet(sheet, modality, self.activity_codes[modality])

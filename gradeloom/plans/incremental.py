@@ -1,23 +1,35 @@
 """Run the streaming jobs over the rows that exist, in several batches, and return their tables.
 
-Each keeps its tables and progress in ``output_dir``. Called again with the same folder after a
-stop, it finishes the batches of that first run; it does not look for changed inputs. To follow
-live arrivals, start the job's class on :func:`gradeloom.streaming.feeds.arrivals` instead.
+Each keeps its tables and progress in ``output_dir``. Called again with the same folder, it finishes
+what a stop left undone and takes in the rows that its streamed input has gained. If rows that it
+has taken in were changed or removed, or a table that it looks things up in was changed at all, it
+raises ``ValueError`` naming the input. To follow live arrivals, start the job's class on
+:func:`gradeloom.streaming.feeds.arrivals` instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import stack
 from gradeloom.operators.sheets import clean_sheet
 from gradeloom.plans.gradebook import Gradebook
-from gradeloom.schema import ATTENDANCE_LOG, DECISIONS, RESENT_FILES, SHEETS, Table
-from gradeloom.sources.files import child
+from gradeloom.schema import (
+    ACTIVITIES,
+    ATTENDANCE_LOG,
+    DECISIONS,
+    DICTIONARY,
+    RESENT_FILES,
+    SESSIONS,
+    SHEETS,
+    STUDENTS,
+    Table,
+)
 from gradeloom.sources.inputs import parquet_path, read_sheet, read_table
 from gradeloom.sources.scratch import output_folder
 from gradeloom.streaming import attendance, grades
-from gradeloom.streaming.feeds import replay
+from gradeloom.streaming.feeds import replay, require_unchanged
 from gradeloom.streaming.job import StreamJob
 
 
@@ -45,6 +57,7 @@ def stream_student_risk(
     """Keep the list of students at risk current, adding and removing them as their rates move."""
     students = Gradebook(spark, data_dir).students
     job = attendance.RiskList(spark, output_folder(spark, output_dir), students)
+    require_unchanged(job.folder, {STUDENTS.name: students})
     return _backfill(job, data_dir, ATTENDANCE_LOG)
 
 
@@ -71,6 +84,7 @@ def stream_mark_validation(
     book = Gradebook(spark, data_dir)
     folder = output_folder(spark, output_dir)
     job = attendance.MarkValidation(spark, folder, book.sessions, book.students)
+    require_unchanged(folder, {SESSIONS.name: book.sessions, STUDENTS.name: book.students})
     return _backfill(job, data_dir, ATTENDANCE_LOG)
 
 
@@ -80,6 +94,7 @@ def stream_teacher_codes(
     """Keep the final code of each student and activity as teachers decide, revise and withdraw."""
     dictionary = Gradebook(spark, data_dir).dictionary
     job = grades.TeacherCodes(spark, output_folder(spark, output_dir), dictionary)
+    require_unchanged(job.folder, {DICTIONARY.name: dictionary})
     return _backfill(job, data_dir, DECISIONS)
 
 
@@ -90,10 +105,18 @@ def stream_feedback_fact(
     book = Gradebook(spark, data_dir)
     folder = output_folder(spark, output_dir)
     job = grades.GrowingFact(spark, folder, book.activities, book.sessions, book.dictionary)
+    layouts = {table: read_sheet(spark, data_dir, table) for table in SHEETS.values()}
+    # Each layout is a source of the stream, and a stream cannot change its sources.
+    fixed = {
+        table.name: spark.range(1).select(F.lit(str([rows.columns for rows in frames])))
+        for table, frames in layouts.items()
+    }
+    fixed |= {table.name: book.table(table) for table in (ACTIVITIES, SESSIONS, DICTIONARY)}
+    require_unchanged(folder, fixed)
     sheet_rows = stack(
         clean_sheet(_replayed(job, data_dir, table, rows, layout), modality)
         for modality, table in SHEETS.items()
-        for layout, rows in enumerate(read_sheet(spark, data_dir, table))
+        for layout, rows in enumerate(layouts[table])
     )
     return job.drain(sheet_rows)
 
@@ -113,6 +136,7 @@ def resent_grades_upsert(
     """Store the original grades and merge the re-sent files in; return the current grades."""
     book = Gradebook(spark, data_dir)
     job = grades.CurrentGrades(spark, output_folder(spark, output_dir))
+    require_unchanged(job.folder, {table.name: book.table(table) for table in SHEETS.values()})
     stream = _replayed(job, data_dir, RESENT_FILES, book.resent_files)
     job.store_originals(book.grades)
     job.drain(stream)
@@ -127,5 +151,4 @@ def _backfill(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
 def _replayed(
     job: StreamJob, data_dir: str, table: Table, rows: DataFrame, layout: int = 0
 ) -> DataFrame:
-    copy_dir = child(job.folder, "replay", f"{table.name}-{layout}")
-    return replay(rows, copy_dir, source=parquet_path(data_dir, table))
+    return replay(rows, job.folder, f"{table.name}-{layout}", parquet_path(data_dir, table))

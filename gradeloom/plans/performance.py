@@ -18,7 +18,7 @@ def period_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's courses across terms, with attempts per subject and running mean grade."""
     book = Gradebook(spark, data_dir)
-    return performance.student_history(book.sheet_rows, book.sessions)
+    return performance.student_history(book.graded_rows, book.sessions)
 
 
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def team_grade_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of students per subject and modality, to check by hand."""
-    return performance.audit_sample(Gradebook(spark, data_dir).sheet_rows, seed)
+    return performance.audit_sample(Gradebook(spark, data_dir).graded_rows, seed)

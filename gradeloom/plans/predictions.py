@@ -18,10 +18,11 @@ from gradeloom.models import (
     segments,
     underrecording,
 )
+from gradeloom.operators.attendance import MARK_KEY, student_rates
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.sources.csv_files import write_csv
 from gradeloom.sources.files import child
-from gradeloom.sources.scratch import store
+from gradeloom.sources.scratch import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def final_grade_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each student's final grade as forecast from the first period, in time to intervene."""
-    predictions = forecast.forecast_final_grades(Gradebook(spark, data_dir).sheet_rows)
+    predictions = forecast.forecast_final_grades(Gradebook(spark, data_dir).graded_rows)
     quality = forecast.forecast_quality(predictions)
     return _report("pronostico_nota_final", predictions, quality, output_dir)
 
@@ -40,7 +41,8 @@ def early_risk_model(
 ) -> DataFrame:
     """How likely each student is to end at critical risk, judging by their first four marks."""
     book = Gradebook(spark, data_dir)
-    predictions = early_risk.predict_critical_risk(book.marks, book.student_rates)
+    marks = materialize(book.marks.select(*MARK_KEY, "fecha", "asistencia_bool"))
+    predictions = early_risk.predict_critical_risk(marks, student_rates(marks, book.students))
     quality = early_risk.risk_model_quality(predictions)
     return _report("riesgo_temprano", predictions, quality, output_dir)
 

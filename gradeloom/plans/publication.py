@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,42 @@ from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import empty_frame, pad_groups, stack
 from gradeloom.distributed.parallel import concurrently
-from gradeloom.operators import attendance, correlation, quality, ranking
+from gradeloom.operators import attendance, correlation, profiling, quality, ranking
 from gradeloom.operators.fact import FACT_COLUMNS
 from gradeloom.plans.fact import publish_fact
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.plans.quality import publish_findings, publish_summary
+from gradeloom.rules import ActivityCodes
 from gradeloom.schema import SOURCE_TABLES
 from gradeloom.sources import reports
 from gradeloom.sources.scratch import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def publish_all_outputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    activity_codes: ActivityCodes | None = None,
 ) -> DataFrame:
     """Publish the eight reports and the quality findings; return each report's row count.
 
     Every output is replaced as a whole, so a run that was stopped is simply started again. The
     manifest ``salidas`` is emptied first and filled last, from what can be read back: while it is
-    empty, the outputs may stem from different runs.
+    empty, the outputs may stem from different runs. Input values that had to be read as null are
+    listed in ``valores_ilegibles``.
     """
-    book = Gradebook(spark, data_dir)
+    book = Gradebook(spark, data_dir, activity_codes)
     book.require(*SOURCE_TABLES)
+    typed = {table: book.as_read(table) for table in SOURCE_TABLES if not table.is_sheet}
     folder = output_folder(spark, output_dir)
     reports.MANIFEST.write(empty_frame(spark, reports.MANIFEST.schema), folder)
-    fact_rows, student_rates = concurrently(
-        spark, partial(_publish_grades, book, folder), partial(_publish_attendance, book, folder)
+    fact_rows, student_rates, _ = concurrently(
+        spark,
+        partial(_publish_grades, book, folder),
+        partial(_publish_attendance, book, folder),
+        partial(_publish_unreadable, profiling.unreadable_values(spark, typed), folder),
     )
     pairs = correlation.attendance_grade_pairs(student_rates, fact_rows)
     reports.ATTENDANCE_AND_GRADE.write(pairs, folder)
@@ -51,7 +63,7 @@ def _publish_grades(book: Gradebook, folder: str) -> DataFrame:
     concurrently(
         book.spark,
         lambda: publish_fact(fact_rows, folder),
-        lambda: publish_summary(quality.fact_totals(fact_rows), findings, folder),
+        lambda: publish_summary(quality.fact_totals(fact_rows), findings, book, folder),
     )
     return fact_rows
 
@@ -75,9 +87,15 @@ def _publish_attendance(book: Gradebook, folder: str) -> DataFrame:
     return by_student
 
 
+def _publish_unreadable(values: DataFrame, folder: str) -> None:
+    stored = reports.UNREADABLE_VALUES.publish(values, folder)
+    for table, column, lost in stored.groupBy("tabla", "columna").sum("filas").collect():
+        log.warning("%s.%s: %d unreadable values were taken as null", table, column, lost)
+
+
 def _stored_sizes(spark: SparkSession, folder: str) -> DataFrame:
     rows = stack(
-        report.read(spark, folder).selectExpr(f"'{report.name}' AS salida", "true AS stored")
+        report.read_back(spark, folder).selectExpr(f"'{report.name}' AS salida", "true AS stored")
         for report in reports.PUBLISHED
     )
     padded = pad_groups(rows, salida=[report.name for report in reports.PUBLISHED])

@@ -25,29 +25,38 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: checkpoint(quality.fact_totals(book.flagged_fact)),
         lambda: publish_findings(screened, book, folder),
     )
-    return publish_summary(totals, findings, folder)
+    return publish_summary(totals, findings, book, folder)
 
 
 def publish_findings(screened: DataFrame, book: Gradebook, output_dir: str) -> dict[str, DataFrame]:
-    """Write the five findings tables, empty ones too, and return them as stored, by name."""
+    """Write the findings that need no flagged fact, empty ones too; return them by name."""
+    unregistered = screened.where("estudiante_inexistente")
     findings = {
         reports.UNMATCHED_ACTIVITIES: quality.unmatched_activities(screened, book.activities),
         reports.ORPHAN_SESSIONS: quality.orphan_sessions(screened, book.activities, book.sessions),
-        reports.UNKNOWN_STUDENTS: quality.unknown_students(screened, book.students),
+        reports.UNKNOWN_STUDENTS: quality.grades_per_key(unregistered),
         reports.GRADES_OUT_OF_RANGE: quality.grades_out_of_range(sheets.unpivot_grades(screened)),
-        reports.EXACT_DUPLICATES: quality.exact_duplicates(screened),
     }
     writes = (partial(report.publish, found, output_dir) for report, found in findings.items())
     return dict(zip((report.name for report in findings), concurrently(book.spark, *writes)))
 
 
 def publish_summary(
-    totals: DataFrame, findings: dict[str, DataFrame], output_dir: str
+    totals: DataFrame, findings: dict[str, DataFrame], book: Gradebook, output_dir: str
 ) -> DataFrame:
-    """Write the one-row summary with the time of the run, and return it without that time."""
-    summary = quality.quality_summary(totals, findings)
-    stamped = summary.withColumn("generado_en", F.localtimestamp())
-    return reports.QUALITY_SUMMARY.publish(stamped, output_dir).drop("generado_en")
+    """Write the duplicates that flagging found, and the one-row summary with the time of the run.
+
+    Returns the summary without that time.
+    """
+    duplicates = book.duplicate_grades
+    findings = findings | {reports.EXACT_DUPLICATES.name: duplicates}
+    stamped = quality.quality_summary(totals, findings).withColumn("generado_en", F.localtimestamp())
+    stored, _ = concurrently(
+        book.spark,
+        partial(reports.QUALITY_SUMMARY.publish, stamped, output_dir),
+        partial(reports.EXACT_DUPLICATES.write, duplicates, output_dir),
+    )
+    return stored.drop("generado_en")
 
 
 def fact_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators import identity, quality, reconciliation
+from gradeloom.operators import clashes, identity, quality, reconciliation
 from gradeloom.plans.gradebook import Gradebook
+from gradeloom.schema import PLATFORM_USAGE
 
 
 def miscoded_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +31,7 @@ def orphan_session_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_grade_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades that the warehouse refuses for lack of a session, with the one to give them."""
     book = Gradebook(spark, data_dir)
-    proposals = orphan_session_candidates(spark, data_dir)
-    return reconciliation.recover_orphan_grades(book.resolved_grades, proposals, book.marks)
+    return reconciliation.recover_orphan_grades(book.resolved_grades, book.sessions, book.log)
 
 
 def session_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +52,29 @@ def missing_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.missing_marks(book.students, book.sessions, book.log)
 
 
+def timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People due in two sessions at once, which explains an absence or puts a mark in doubt."""
+    book = Gradebook(spark, data_dir)
+    return clashes.timetable_clashes(book.students, book.sessions, book.log)
+
+
+def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work handed in on the platform but not graded, and online grades with no work behind them."""
+    book = Gradebook(spark, data_dir)
+    usage = book.table(PLATFORM_USAGE)
+    return reconciliation.reconcile_submissions(book.current_grades, book.activities, usage)
+
+
 def enrolment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys missing from register, sheets or log, and keys that span subjects or modalities."""
     book = Gradebook(spark, data_dir)
-    return reconciliation.enrolment_coverage(book.students, book.sheet_rows, book.log)
+    return reconciliation.enrolment_coverage(book.students, book.graded_rows, book.log)
 
 
 def unknown_student_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered classmates that a graded but unknown id may be a typing slip of."""
     book = Gradebook(spark, data_dir)
-    return identity.likely_classmates(book.sheet_rows, book.students)
+    return identity.likely_classmates(book.graded_rows, book.students)
 
 
 def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def grade_files_ingest(
 def ingest_files(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the grades of the accepted files and return them; quarantine the other files."""
     folder = output_folder(files.sparkSession, output_dir)
-    grades = _grades_of(files).drop("guardado_en")
+    grades = resent.file_grades(resent.screen_files(spread(files))).drop("guardado_en")
     rejected = resent.rejected_files(resent.screen_files(files))
     stored, _ = concurrently(
         files.sparkSession,
@@ -44,19 +44,16 @@ def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a file made to a grade: old and new value, file, and time in force."""
     book = Gradebook(spark, data_dir)
-    return resent.change_history(book.sheet_rows, _grades_of(book.resent_files))
+    return resent.change_history(book.sheet_rows, book.resent_grades)
 
 
 def current_feedback_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as it stands today: with the re-sent grades and the teachers' final codes.
 
-    ``id_hoja`` is the file that a grade comes from, null for the original sheets.
+    ``id_hoja`` is the file that a grade comes from, null for the original sheets. Grades without
+    a student key cannot be matched, so those of every source stay.
     """
-    book = Gradebook(spark, data_dir)
-    grades = resent.current_grades(book.grades, _grades_of(book.resent_files))
-    resolved = fact.weigh_grades(fact.resolve_ids(grades, book.activities, book.sessions))
-    estimated = fact.estimate_feedback(resolved, book.dictionary)
-    return feedback.apply_decisions(estimated, book.decisions).select(*fact.FACT_COLUMNS, "id_hoja")
+    return Gradebook(spark, data_dir).current_fact.select(*fact.FACT_COLUMNS, "id_hoja")
 
 
 def outdated_feedback_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +61,3 @@ def outdated_feedback_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Gradebook(spark, data_dir)
     changes = grade_change_history(spark, data_dir)
     return feedback.outdated_decisions(changes, book.activities, book.decisions)
-
-
-def _grades_of(files: DataFrame) -> DataFrame:
-    return resent.file_grades(resent.screen_files(spread(files)))

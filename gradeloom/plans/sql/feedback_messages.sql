@@ -1,7 +1,7 @@
--- uses: decided_fact
+-- uses: current_feedback_fact
 SELECT clave_unica_estudiante, uid_actividad, cod_feedback,
     max(nota_cuantitativa) AS nota_cuantitativa, concepto, mensaje
-FROM decided_fact JOIN (
+FROM current_feedback_fact JOIN (
     FROM diccionario_feedback QUALIFY orden = min(orden) OVER (PARTITION BY cod_feedback)
 ) USING (cod_feedback)
 GROUP BY ALL

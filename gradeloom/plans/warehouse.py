@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,18 @@ def star_schema_load(
     folder = output_folder(spark, output_dir)
     loaded: dict[Table, DataFrame] = {}
 
-    def load(table: Table, rows: DataFrame) -> DataFrame:
-        judged = materialize(loading.enforce_keys(table, rows, loaded))
-        loaded[table] = store(loading.accepted_rows(table, judged), child(folder, table.name))
-        store(loading.rejected_rows(table, judged), child(folder, QUARANTINE, table.name))
-        outcomes = [judged.select("motivo", "copias"), loaded[table].selectExpr("true AS cargada")]
+    def load(table: Table, stored: DataFrame | None = None) -> DataFrame:
+        rows = materialize(screened[table]) if stored is None else stored
+        breaches = materialize(loading.key_breaches(table, rows, loaded))
+        accepted = loading.accepted_rows(table, rows, breaches)
+        rejected = loading.rejected_rows(table, rows, breaches)
+        loaded[table], _ = concurrently(
+            spark,
+            partial(store, accepted, child(folder, table.name)),
+            partial(store, rejected, child(folder, QUARANTINE, table.name)),
+        )
+        outcomes = [rows.select("motivo", "copias"), breaches.select("motivo")]
+        outcomes.append(loaded[table].selectExpr("true AS cargada"))
         return stack(outcomes).withColumn("tabla", F.lit(table.name))
 
     # The two facts are screened while the other tables load, and then judged against those.
@@ -82,7 +90,7 @@ def star_schema_load(
     others = [table for table in WAREHOUSE_TABLES if table not in facts]
     outcomes, fact_rows = concurrently(
         spark,
-        lambda: concurrently(spark, *(partial(load, table, screened[table]) for table in others)),
+        lambda: concurrently(spark, *(partial(load, table) for table in others)),
         lambda: concurrently(spark, *(partial(materialize, screened[table]) for table in facts)),
     )
     outcomes += concurrently(spark, *(partial(load, *pair) for pair in zip(facts, fact_rows)))
@@ -105,12 +113,14 @@ def warehouse_database_export(
     output_dir: str | None = None,
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    connections: int = Database.connections,
 ) -> DataFrame:
     """Load the warehouse and make the tables of a PostgreSQL or MySQL database equal to it.
 
     The JDBC ``url`` defaults to the setting ``spark.gradeloom.warehouse.url``. With neither, the
     export is a rehearsal into a new embedded Derby database that enforces the same constraints.
     Only this process can see that database, so a rehearsal needs a single-process session.
+    Each table is written over at most ``connections`` connections.
 
     Returns each table's rows as loaded (``cargadas``) and as the database counts them.
     """
@@ -119,6 +129,6 @@ def warehouse_database_export(
     with named or rehearsal_database(spark) as database:
         folder = output_folder(spark, output_dir)
         summary = star_schema_load(spark, data_dir, folder)
-        database.replace_contents(read_warehouse(spark, folder))
+        replace(database, connections=connections).replace_contents(read_warehouse(spark, folder))
         exported = checkpoint(database.row_counts().withColumnRenamed("filas", "exportadas"))
     return summary.select("tabla", "cargadas").join(exported, "tabla")

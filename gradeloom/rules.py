@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 # The grade scale.
@@ -15,7 +16,8 @@ MODALITY_NAMES = {ONLINE: "Virtual", IN_PERSON: "Presencial"}
 MODALITIES = list(MODALITY_NAMES)
 
 # Per modality, the sheet columns that hold a graded activity, with the activity's code.
-ACTIVITY_CODES = {
+ActivityCodes = Mapping[str, Mapping[str, str]]
+ACTIVITY_CODES: ActivityCodes = {
     ONLINE: {
         "quiz_1": "QUIZ1",
         "parcial_1": "PARCIAL1",
@@ -40,7 +42,20 @@ ACTIVITY_CODES = {
     },
 }
 
-# Texts that spreadsheet exports write for "no value". They count only in grade sheets.
+# A revised scheme: no peer assessment, headers may have a space for the underscore, and the
+# reported final grade of an in-person course counts as its make-up exam.
+REVISED_ACTIVITY_CODES: ActivityCodes = {
+    modality: {
+        header: code
+        for column, code in codes.items()
+        if column != "coevaluacion"
+        for header in (column, column.replace("_", " "))
+    }
+    | ({"nota_final": "SUPLE"} if modality == IN_PERSON else {})
+    for modality, codes in ACTIVITY_CODES.items()
+}
+
+# Texts that spreadsheet exports write for "no value". They count in sheets and imports.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",

@@ -312,6 +312,21 @@ DECISIONS = Table(
     foreign_keys=(ForeignKey("FK_FEEDBACK_COD", "cod_feedback", DICTIONARY),),
 )
 
+# The learning platform's export: a row per student, session and day of use.
+PLATFORM_USAGE = Table(
+    "uso_plataforma",
+    "logs",
+    (
+        _required(_plain("id_uso", "bigint")),
+        _plain("fecha", "date"),
+        _text("uid_sesion"),
+        _required(_text(STUDENT)),
+        _plain("ingresos", "int"),
+        _plain("vistas", "int"),
+        _required(_plain("entregas", "array<string>")),
+    ),
+)
+
 # Parents come before the tables that refer to them.
 SOURCE_TABLES = (STUDENTS, SESSIONS, ACTIVITIES, DICTIONARY, *SHEETS.values(), ATTENDANCE_LOG)
 WAREHOUSE_TABLES = (*SOURCE_TABLES, FEEDBACK_FACT)

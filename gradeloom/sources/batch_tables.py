@@ -7,10 +7,11 @@ cost of a write depends on the batch, not on the table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import empty_frame
@@ -18,6 +19,11 @@ from gradeloom.sources import files
 
 _MARKER = "_SUCCESS"
 
+# Clustered rows are sorted by a hash with this many values. A reader asks for at most so many
+# ranges of them.
+_CLUSTERS = 1 << 16
+_MAX_RANGES = 64
+
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`write_complete` has finished writing the folder."""
@@ -66,14 +72,20 @@ class AppendTable:
         return files.child(self.path, f"batch-{batch_id}")
 
 
+_Part = tuple[AppendTable, int]
+
+
 class KeyedTable:
-    """A table with one current row per key, kept as a snapshot and the changes made since.
+    """A table with one current row per key, kept as batches of changes that are folded together.
 
     Args:
         version: Columns whose highest value decides which row of a key is current, whatever the
             order of arrival. Without them, the latest batch decides.
-        snapshot_every: Batches after which changes are folded into a new snapshot, which bounds
-            the number of folders that a reader opens.
+        snapshot_every: Batches after which changes are folded into one folder. Every second fold
+            spans twice as many batches, every fourth four times, and so on. A row is thus rewritten
+            a logarithmic number of times, and a reader opens a logarithmic number of folders.
+        cluster_by: A key column by whose hash the rows are laid out, for :meth:`versions` to skip
+            the rest of the table.
     """
 
     def __init__(
@@ -84,14 +96,18 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str] = ("_batch",),
         snapshot_every: int = 32,
+        cluster_by: str | None = None,
     ):
-        stored = f"{schema}, _batch bigint, _removed boolean"
-        self._changes = AppendTable(spark, files.child(path, "changes"), stored)
-        self._snapshots = AppendTable(spark, files.child(path, "snapshots"), stored)
-        self._columns = self._changes.columns[:-2]
+        stored = f"{schema}, _batch bigint, _removed boolean, _cluster int"
+        self._changes, self._folds, self._snapshots = (
+            AppendTable(spark, files.child(path, name), stored)
+            for name in ("changes", "folds", "snapshots")
+        )
+        self._columns = self._changes.columns[:-3]
         self._key = list(key)
         self._version = version
         self._snapshot_every = snapshot_every
+        self._cluster_by = cluster_by
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_where: str = "false") -> DataFrame:
         """Insert or update rows, or remove their key where a SQL condition holds for them.
@@ -99,10 +115,10 @@ class KeyedTable:
         Rows that are equal in key and version must be copies. Returns the batch as stored.
         """
         changes = rows.selectExpr("*", f"{batch_id}L AS _batch", f"{remove_where} AS _removed")
-        stored = self._changes.append(changes, batch_id)
-        _, pending = self._live_batches()
-        if len(pending) >= self._snapshot_every:
-            self.compact()
+        stored = self._changes.append(self._laid_out(changes), batch_id)
+        if span := self._fold_span(batch_id):
+            recent = [part for part in self._live_parts() if part[1] > batch_id - span]
+            self._folds.append(self._laid_out(self._resolve(self._stored(recent))), batch_id)
         return stored.select(*self._columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
@@ -111,37 +127,75 @@ class KeyedTable:
         self.upsert(changes, batch_id, remove_where="_kept IS NULL")
 
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot of one row per key."""
-        snapshot, pending = self._live_batches()
-        if pending:
-            self._snapshots.append(self._resolve(self._stored(snapshot, pending)), pending[-1])
+        """Rewrite the whole table as a snapshot of one row per key, as after a backfill."""
+        parts = self._live_parts()
+        if not self._is_resolved(parts):
+            self._snapshots.append(self._laid_out(self._resolve(self._stored(parts))), parts[0][1])
 
     def read(self) -> DataFrame:
         """The current rows. Straight after a compaction this is a plain scan."""
-        snapshot, pending = self._live_batches()
-        rows = self._stored(snapshot, pending)
-        return self._visible(self._resolve(rows) if pending else rows)
+        parts = self._live_parts()
+        rows = self._stored(parts)
+        return self._visible(rows if self._is_resolved(parts) else self._resolve(rows))
+
+    def versions(self, near: DataFrame) -> DataFrame:
+        """Current and outdated rows, unshuffled, for a reader that picks by version.
 
-    def versions(self) -> DataFrame:
-        """The current rows among outdated ones, unshuffled, for a reader that picks by version."""
-        return self._visible(self._stored(*self._live_batches()))
+        They include all rows whose ``cluster_by`` value is in ``near``. Parquet's statistics let
+        the scan skip the files and pages of other clusters.
+        """
+        touched = near.agg(F.collect_set(self._cluster())).first()[0]
+        width = 1
+        while len(starts := {cluster - cluster % width for cluster in touched}) > _MAX_RANGES:
+            width *= 2
+        ranges = [f"_cluster BETWEEN {start} AND {start + width - 1}" for start in sorted(starts)]
+        wanted = " OR ".join(["false", *ranges]) if len(starts) * width < _CLUSTERS else "true"
+        return self._visible(self._stored(self._live_parts()).where(wanted))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. Nothing is deleted here; that is left to retention."""
-        *older, latest = self._snapshots.batch_ids() or [None]
-        if latest is None:
-            return []
-        folded = [batch for batch in self._changes.batch_ids() if batch < latest]
-        return [*map(self._snapshots.folder, older), *map(self._changes.folder, folded)]
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        latest = self._snapshots.batch_ids()[-1:]
-        changes = self._changes.batch_ids()
-        return latest, [batch for batch in changes if not latest or batch > latest[0]]
-
-    def _stored(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        changes = self._changes.read(pending)
-        return self._snapshots.read(snapshot).union(changes) if snapshot else changes
+        # A restart looks for the last batch of changes, even if that has been folded.
+        needed = self._live_parts() + [(self._changes, n) for n in self._changes.batch_ids()[-1:]]
+        return [table.folder(n) for table, n in self._all_parts() if (table, n) not in needed]
+
+    def _fold_span(self, batch_id: int) -> int:
+        """How many batches the fold that ends with this one spans; 0 if none ends here."""
+        folds, rest = divmod(batch_id + 1, self._snapshot_every)
+        return 0 if rest else (folds & -folds) * self._snapshot_every
+
+    def _all_parts(self) -> list[_Part]:
+        """Every complete folder, the latest first, and of those that end alike the widest."""
+        tables = (self._snapshots, self._folds, self._changes)
+        parts = [(table, batch_id) for table in tables for batch_id in table.batch_ids()]
+        return sorted(parts, key=lambda part: -part[1])
+
+    def _live_parts(self) -> list[_Part]:
+        """The fewest folders that together hold all batches, the latest first."""
+        live, uncovered = [], math.inf
+        for table, batch_id in self._all_parts():
+            if batch_id <= uncovered:
+                live.append((table, batch_id))
+                if table is self._snapshots:
+                    break
+                uncovered = batch_id - (self._fold_span(batch_id) if table is self._folds else 1)
+        return live
+
+    def _is_resolved(self, parts: list[_Part]) -> bool:
+        return not parts or len(parts) == 1 and parts[0][0] is not self._changes
+
+    def _stored(self, parts: list[_Part]) -> DataFrame:
+        spark, schema = self._changes.spark, self._changes.schema
+        folders = [table.folder(batch_id) for table, batch_id in parts]
+        return spark.read.schema(schema).parquet(*folders) if parts else empty_frame(spark, schema)
+
+    def _cluster(self) -> Column:
+        return F.pmod(F.xxhash64(self._cluster_by), F.lit(_CLUSTERS)).cast("int")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self._cluster_by:
+            return rows.withColumn("_cluster", F.lit(0))
+        clustered = rows.withColumn("_cluster", self._cluster())
+        return clustered.repartitionByRange("_cluster", *self._key).sortWithinPartitions("_cluster")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _removed").select(*self._columns)

@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 import csv
-from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import stack
-from gradeloom.functions.text import column_name
+from gradeloom.functions.csv_text import ends_in_quotes, without_mark
+from gradeloom.functions.text import null_if_missing
 from gradeloom.sources import files
+from gradeloom.sources.columns import bind_columns, cast_columns
+from gradeloom.sources.layouts import FILE, Layout, layouts_of
 
 # A file with quoted line breaks cannot be split among tasks, so written files are kept moderate.
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# Set this to false where no field has a line break, and even one huge file is read in parallel.
+# Whether records may span lines. Left unset, this is found out for each file.
 MULTI_LINE_SETTING = "spark.gradeloom.csv.multiLine"
 
+# The file that a row comes from, and where in it the stretch begins that the row's task read.
+SPLIT_COLUMNS = {"_file": FILE, "_start": "_metadata.file_block_start"}
+
 # Spark reads a quoted empty field as null unless null has a spelling of its own. Unicode
 # reserves this character for such internal use; an unquoted empty field is still null.
 _NULL_SPELLING = "\uffff"
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": _NULL_SPELLING}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-_HEADER_READERS = 16
-
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> None:
     """Replace the folder at the path with CSV files that have an upper-case header.
@@ -71,76 +74,72 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame
 def read_csv_layouts(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Collection[str],
     required: Collection[str] = (),
-    in_order: bool = False,
+    matching: str = "",
+    tokens_are_missing: bool = False,
+    with_splits: bool = False,
 ) -> list[DataFrame]:
-    """One frame of text columns for each distinct header among the files at the path.
+    """Frames of text columns for all files under the path, one for each way of reading them.
 
-    Spark binds all files of a scan by position, so files are first grouped by their header. With
-    ``in_order`` there is a frame of one partition per file, in order of name, so that
-    ``monotonically_increasing_id`` over their union follows the order in which rows were written.
+    Spark binds the files of a scan by position, so they are grouped by their header. Files are
+    split among tasks, except those that have a line break within a field.
+
+    Args:
+        matching: A regular expression that a file's path must contain.
+        tokens_are_missing: Whether ``""``, ``NA`` and the like are null in every column.
+        with_splits: Whether to add the :data:`SPLIT_COLUMNS`.
 
     Raises:
-        FileNotFoundError: If nothing is at the path.
+        FileNotFoundError: If nothing is at the path, or nothing matches.
         ValueError: If no file has a header, or one lacks a required column or repeats a column.
     """
-    listed = files.data_files(spark, path)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda file: _read_header(spark, file), listed))
-    scans = defaultdict(list)
-    for file, header in zip(listed, headers):
-        if header:
-            scans[header, file if in_order else None].append(file)
-    if not scans:
-        raise ValueError(f"No CSV header found in {path}")
-
-    multi_line = in_order or spark.conf.get(MULTI_LINE_SETTING, "true")
+    path, wanted = str(path), F.col(FILE).rlike(matching)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Path not found: {path}")
+    layouts = layouts_of(_survey(spark, path, wanted), path)
+    if not layouts:
+        raise (FileNotFoundError if matching else ValueError)(f"No CSV header found in {path}")
+
+    value = null_if_missing if tokens_are_missing else F.col
+    splits = [F.col(source).alias(name) for name, source in SPLIT_COLUMNS.items() if with_splits]
     frames = []
-    for (header, _), members in scans.items():
-        positions = bind_columns(header, columns, required, source=members[0])
+    for layout in layouts:
+        header = _header(spark, layout)
+        positions = bind_columns(header, columns, required, layout.sample)
         scan = spark.read.csv(
-            [files.literal_path(file) for file in members],
+            path,
             schema=", ".join(f"_{index} string" for index in range(len(header))),
-            multiLine=multi_line,
+            multiLine=spark.conf.get(MULTI_LINE_SETTING, str(layout.traits.spans_lines)),
+            recursiveFileLookup=True,
             **_READ_OPTIONS,
         )
-        frames.append(scan.selectExpr(*(f"_{at} AS {name}" for name, at in positions.items())))
+        bound = (value(f"_{at}").alias(name) for name, at in positions.items())
+        frames.append(scan.where(wanted & layout.members).select(*bound, *splits))
     return frames
 
 
-def bind_columns(
-    header: Sequence[str], columns: Sequence[str], required: Collection[str], source: str
-) -> dict[str, int]:
-    """Where each wanted column stands in a header, whatever its case, padding or accents."""
-    names = [column_name(name) for name in header]
-    counts = Counter(names)
-    if repeated := [name for name in columns if counts[name] > 1]:
-        raise ValueError(f"{source} has more than one column named {', '.join(repeated)}")
-    if absent := sorted(name for name in required if name not in counts):
-        raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
-    return {name: names.index(name) for name in columns if name in counts}
-
-
-def cast_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Select columns in the given types. NaN, absent columns and misfit values become null."""
-    found = dict(rows.dtypes)
-    return rows.selectExpr(*(_converted(name, found.get(name), types[name]) for name in types))
-
-
-def _converted(name: str, found: str | None, wanted: str) -> str:
-    value = name if found else "NULL"
-    if found == "string" and wanted in ("int", "bigint"):
-        # Exports write a whole number as 12.0 as soon as its column has a gap.
-        value = rf"regexp_replace({value}, r'\.0*\s*\z', '')"
-    if found != wanted:
-        value = f"try_cast({value} AS {wanted})"
-    if wanted == "double":
-        value = f"nanvl({value}, NULL)"
-    return f"{value} AS {name}"
-
-
-def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    with files.open_lines(spark, file) as lines:
-        first = next(lines, "").removeprefix("\ufeff")
-        return tuple(next(filter(None, csv.reader(chain([first], lines))), ()))
+def _survey(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    """Each file's first line and whether its records span lines, from a scan of plain lines."""
+    line = F.col("value")
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(wanted & (F.trim(without_mark(line)) != ""))
+        .select(*SPLIT_COLUMNS.values(), F.monotonically_increasing_id(), line)
+        .toDF("file", "start", "place", "value")
+    )
+    surveyed = lines.groupBy("file").agg(
+        F.min_by(line, F.struct("start", "place")).alias("value"),
+        F.bool_or(ends_in_quotes(line)).alias("spans_lines"),
+    )
+    # A header that itself spans lines is not known from its first one, so its file stands alone.
+    alone = F.when(ends_in_quotes(line), F.col("file")).alias("alone")
+    return surveyed.select("file", without_mark(line).alias("first_line"), "spans_lines", alone)
+
+
+def _header(spark: SparkSession, layout: Layout) -> list[str]:
+    if not layout.traits.alone:
+        return next(csv.reader([layout.traits.first_line]))
+    with files.open_lines(spark, layout.sample) as lines:
+        first = next(lines).removeprefix("\ufeff")
+        return next(filter(None, csv.reader(chain([first], lines))))

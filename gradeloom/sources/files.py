@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
-
-_SIZE_SAMPLE = 32
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -34,21 +32,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at the path or those directly in it, sorted, without markers and hidden files."""
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"Path not found: {path}")
-    paths = (item.getPath().toString() for item in system.listStatus(location) if item.isFile())
-    return sorted(file for file in paths if not file.rpartition("/")[2].startswith(("_", ".")))
+    return system.isFile(location)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the path once it is absolute."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty data files under the path. Their ``content`` is read only if it is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
 
 
-def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
-    """The size of the files together, extrapolated from some of them if they are many."""
-    sample = paths[:: max(1, len(paths) // _SIZE_SAMPLE)]
-    located = (_locate(spark, path) for path in sample)
-    sampled_bytes = sum(system.getFileStatus(location).getLen() for system, location in located)
-    return sampled_bytes * len(paths) // max(1, len(sample))
+def scanned_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file of a scan, empty ones too, from the list that Spark holds."""
+    spark = scan.sparkSession
+    as_sequence = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    paths = as_sequence(scan._jdf.inputFiles())
+    as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 @contextmanager
@@ -68,12 +81,17 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
         stream.close()
 
 
-def parquet_text_columns(spark: SparkSession, file: str) -> list[str]:
-    """The names of a Parquet file's text columns, read from its footer without starting a job."""
+def parquet_footer(spark: SparkSession, file: str) -> bytes:
+    """The end of a Parquet file, which describes it, read without starting a job."""
     system, location = _locate(spark, file)
-    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    layout = reader.readFooter(system.getConf(), location).getFileMetaData().getSchema()
-    return re.findall(r"^  \w+ binary (\w+) \(STRING\)", layout.toString(), re.MULTILINE)
+    size = system.getFileStatus(location).getLen()
+    with closing(system.open(location)) as stream:
+        stream.seek(max(size - 8, 0))
+        ending = bytes(stream.readAllBytes())
+        if not ending.endswith(b"PAR1"):
+            raise ValueError(f"{file} is not a Parquet file")
+        stream.seek(size - 8 - int.from_bytes(ending[:4], "little"))
+        return bytes(stream.readAllBytes())
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

@@ -1,25 +1,33 @@
 """Find the input tables in a data folder and read them in their delivered types.
 
 A table is either ``<name>.parquet`` or headed CSV at ``<layer>/<NAME>.csv`` or ``<NAME>.csv``.
-Each of these may be a single file or a folder of parts.
+Each of these may be a single file or a folder of parts, with sub-folders.
 """
 
 from __future__ import annotations
 
 import logging
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.distributed.frames import stack
+from gradeloom.distributed.numbering import in_read_order
+from gradeloom.functions.text import quoted
 from gradeloom.rules import MODALITY_NAMES
-from gradeloom.schema import RESENT_FILES, Table, as_ddl
+from gradeloom.schema import RESENT_FILES, Table
 from gradeloom.sources import files
-from gradeloom.sources.csv_files import bind_columns, cast_columns, read_csv_layouts
+from gradeloom.sources.columns import cast_columns
+from gradeloom.sources.csv_files import SPLIT_COLUMNS, read_csv_layouts
+from gradeloom.sources.layouts import FILE
+from gradeloom.sources.parquet_files import read_parquet_layouts
 
 log = logging.getLogger(__name__)
 
+# Set this to true for CSV from tools that write a missing value as "" or NA in any column.
+MISSING_TOKENS_SETTING = "spark.gradeloom.csv.missingTokens"
+
 
 def parquet_path(data_dir: str, table: Table) -> str:
     """Where a data folder has the table, if it has it as Parquet."""
@@ -40,48 +48,53 @@ def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     raise FileNotFoundError(f"Input {table.name} not found at any of: {', '.join(candidates)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, keep_unreadable: bool = False
+) -> DataFrame:
     """Read all columns of a table. Optional and descriptive ones that its files lack are null.
 
     CSV files of the dictionary without ``orden``, and of the log without ``id``, are numbered in
-    the order of their names and rows.
+    the order of their paths and rows. See :func:`cast_columns` for ``keep_unreadable``.
     """
     path = locate(spark, data_dir, table)
-    types = table.delivered_types
     if path == parquet_path(data_dir, table):
-        rows = spark.read.schema(as_ddl(types)).parquet(path)
-        return cast_columns(rows, types) if "double" in types.values() else rows
-
-    layouts = read_csv_layouts(spark, path, list(types), _essential(table))
-    rows = stack(layouts)
-    numbering = table.position or table.serial
-    if numbering and any(numbering not in layout.columns for layout in layouts):
-        if numbering in rows.columns:
-            raise ValueError(f"Only some of the files in {path} have the column {numbering}")
-        ordered = read_csv_layouts(spark, path, list(types), in_order=True)
-        rows = stack(ordered).withColumn(numbering, F.monotonically_increasing_id() + 1)
-    if absent := [name for name in table.descriptive if name not in rows.columns]:
-        log.warning("%s lacks the columns %s; they are read as null", path, ", ".join(absent))
-    return cast_columns(rows, types)
+        required = [*_essential(table), *filter(None, [table.position, table.serial])]
+        layouts = read_parquet_layouts(spark, path, table.delivered_types, required, merge=True)
+    else:
+        tokens = spark.conf.get(MISSING_TOKENS_SETTING, "false").lower() == "true"
+        layouts = _numbered_csv(spark, path, table, tokens_are_missing=tokens)
+    return _typed(layouts, table, path, keep_unreadable)
+
 
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read a table from another tool's CSV export, keeping the text of what is unreadable.
 
-def read_sheet(spark: SparkSession, data_dir: str, table: Table) -> list[DataFrame]:
+    Its files are those anywhere under the folder that are named after it or lie under a folder
+    that is, in any case. Missing-value tokens, quoted or not, are null in every column.
+    """
+    outside = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{files.depth(spark, folder)},}}"
+    named = rf"(?i){outside}/{table.name}(\.csv[^/]*)?(/|\z)"
+    try:
+        layouts = _numbered_csv(spark, folder, table, matching=named, tokens_are_missing=True)
+    except FileNotFoundError:
+        path = files.child(folder, f"{table.name.upper()}.csv")
+        raise FileNotFoundError(f"Input {table.name} not found at {path} or below") from None
+    return _typed(layouts, table, folder, keep_unreadable=True)
+
+
+def read_sheet(
+    spark: SparkSession, data_dir: str, table: Table, more_columns: Iterable[str] = ()
+) -> list[DataFrame]:
     """Read a grade sheet as one frame per layout, each with only the columns its files have.
 
     An activity that a file lacks was not held, which differs from one that nobody was graded in,
-    so absent columns are not filled with nulls.
+    so absent columns are not filled with nulls. ``more_columns`` are read beside the declared ones.
     """
     path = locate(spark, data_dir, table)
+    columns = dict.fromkeys([*table.columns, *more_columns])
     if path != parquet_path(data_dir, table):
-        return read_csv_layouts(spark, path, table.columns, _essential(table))
-    standard = spark.read.schema(as_ddl(table.delivered_types)).parquet(path)
-    sample = standard.inputFiles()[:1]
-    if all(files.parquet_text_columns(spark, unquote(file)) == table.columns for file in sample):
-        return [standard]
-    rows = spark.read.parquet(path)
-    positions = bind_columns(rows.columns, table.columns, _essential(table), source=path)
-    numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
-    return [numbered.selectExpr(*(f"string(_{at}) AS {name}" for name, at in positions.items()))]
+        return read_csv_layouts(spark, path, columns, _essential(table))
+    return list(map(_as_text, read_parquet_layouts(spark, path, columns, _essential(table))))
 
 
 def read_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +116,14 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"Path not found: {folder}")
     scan = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     found = scan.select(
-        _without_scheme("_metadata.file_path").alias("archivo"),
+        _without_scheme(FILE).alias("archivo"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("guardado_en"),
         F.col("value").alias("contenido"),
     )
     # A scan skips files of no bytes, but their senders must hear that they were rejected.
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-    empty = listed.select(_without_scheme("path").alias("archivo"), F.lit("").alias("contenido"))
-    empty = empty.join(found, "archivo", "left_anti")
+    listed = files.scanned_paths(scan).select(_without_scheme("path").alias("archivo"))
+    filled = files.listing(spark, folder).select(_without_scheme(FILE).alias("archivo"))
+    empty = listed.join(filled, "archivo", "left_anti").withColumn("contenido", F.lit(""))
     return found.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("archivo").alias("id_hoja"),
         _modality_of(F.col("archivo")).alias("modalidad"),
@@ -120,6 +133,28 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _numbered_csv(spark: SparkSession, path: str, table: Table, **options) -> list[DataFrame]:
+    columns, numbering = table.delivered_types, table.position or table.serial
+    layouts = read_csv_layouts(spark, path, columns, _essential(table), with_splits=True, **options)
+    numbered = [numbering in layout.columns for layout in layouts]
+    if not numbering or all(numbered):
+        return layouts
+    if any(numbered):
+        raise ValueError(f"Only some of the files in {path} have the column {numbering}")
+    return [in_read_order(stack(layouts), numbering, list(SPLIT_COLUMNS))]
+
+
+def _typed(layouts: list[DataFrame], table: Table, path: str, keep_unreadable: bool) -> DataFrame:
+    common = set.intersection(*(set(layout.columns) for layout in layouts))
+    if absent := [name for name in table.descriptive if name not in common]:
+        log.warning("%s lacks the columns %s; they are read as null", path, ", ".join(absent))
+    return stack(cast_columns(rows, table.delivered_types, keep_unreadable) for rows in layouts)
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, rows.columns)))
+
+
 def _essential(table: Table) -> list[str]:
     """The columns without which a file cannot be read as the table."""
     dispensable = (*table.descriptive, table.serial)

@@ -30,11 +30,15 @@ class Report:
         """Read the stored report in its declared types."""
         return read_csv(spark, files.child(output_dir, self.name), self.types)
 
+    def read_back(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """Read the report that this run has written, whose files need no examining."""
+        return read_back(spark, files.child(output_dir, self.name), self.schema)
+
     def publish(self, rows: DataFrame, output_dir: str | None) -> DataFrame:
         """Write the report, to a scratch folder if none is named, and return it as stored."""
         folder = output_folder(rows.sparkSession, output_dir)
         self.write(rows, folder)
-        return read_back(rows.sparkSession, files.child(folder, self.name), self.schema)
+        return self.read_back(rows.sparkSession, folder)
 
 
 FEEDBACK_FACT = Report(
@@ -43,6 +47,10 @@ FEEDBACK_FACT = Report(
     nota_cuantitativa double, impacto_real double, cod_feedback string,
     cod_feedback_estimado string""",
 )
+MAPPED_FACT = Report(
+    "feedback_por_columna",
+    f"id_hoja bigint, columna string, actividad string, {FEEDBACK_FACT.schema}",
+)
 QUALITY_SUMMARY = Report(
     "quality_report",
     """total_filas bigint, filas_validas bigint, pct_validas double, filas_sin_codigo bigint,
@@ -86,6 +94,11 @@ PUBLISHED = (
 # Lists the published reports with their sizes. It is empty while a run is incomplete.
 MANIFEST = Report("salidas", "salida string, filas bigint")
 
+# The input values that were read as null because they are not of their column's type.
+UNREADABLE_VALUES = Report(
+    "valores_ilegibles", "tabla string, columna string, texto string, filas bigint"
+)
+
 # The findings behind the quality summary, each named after the column that counts its rows.
 UNMATCHED_ACTIVITIES = Report(
     "actividades_sin_correspondencia",

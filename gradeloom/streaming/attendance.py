@@ -46,13 +46,15 @@ class _MarkSummary(StreamJob):
     """Keeps a summary per session or student, recomputing those that a batch touches.
 
     They are recomputed from all their stored marks with the batch operators, so a late row or a
-    correction needs no special case and the stream cannot drift from the batch report. Each batch
-    scans the narrow table of marks, but shuffles and writes only what belongs to the touched keys.
+    correction needs no special case and the stream cannot drift from the batch report. The marks
+    are laid out by that key, so a batch costs in proportion to the keys that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, key: str):
         super().__init__(spark, folder)
-        self.marks = self._keyed_table("marcas", _BARE_MARK, MARK_KEY, version=["id"])
+        self.marks = self._keyed_table(
+            "marcas", _BARE_MARK, MARK_KEY, version=["id"], cluster_by=key
+        )
         self.summary = self._keyed_table(name, schema, [key])
         self._key = key
 
@@ -63,7 +65,7 @@ class _MarkSummary(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.marks.upsert(batch.where(attendance.is_complete()), batch_id)
         touched = stored.select(self._key)
-        history = relevant_rows(self.marks.versions(), self._key, touched)
+        history = relevant_rows(self.marks.versions(touched), self._key, touched)
         self.summary.replace(touched.distinct(), self.summarise(touched, history), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from gradeloom.distributed.frames import stack
+from gradeloom.distributed.sizing import estimated_bytes, file_count, is_plain_scan, input_bytes
 from gradeloom.schema import Table, as_ddl
 from gradeloom.sources import files
-from gradeloom.sources.batch_tables import is_complete, write_complete
+from gradeloom.sources.batch_tables import AppendTable
+from gradeloom.sources.parquet_files import scan_options
 
+# A backfill has this many batches, or more if they would exceed this size.
 REPLAY_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.gradeloom.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 # A copied batch is cut into a file per core, as far as these file sizes allow.
 _SMALLEST_FILE_BYTES = 512 * 1024
@@ -23,39 +29,92 @@ def arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, in the table's delivered types."""
-    return _file_stream(spark, str(folder), as_ddl(table.delivered_types), files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(as_ddl(table.delivered_types))
+    return reader.options(**limit).parquet(str(folder))
 
 
 def replay(
-    rows: DataFrame, copy_dir: str, source: str | None = None, batches: int = REPLAY_BATCHES
+    rows: DataFrame,
+    job_folder: str,
+    name: str = "rows",
+    source: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Stream all rows of a table in several batches, to backfill a job with what exists.
+    """Stream the rows of the input ``name`` in several batches, and on later runs its new rows.
 
     If the rows are a plain scan of the Parquet folder ``source`` and it has enough files, they are
-    streamed where they lie. Otherwise they are copied to ``copy_dir``, which a restart reuses.
+    streamed where they lie. Otherwise they are copied into the job's folder.
+
+    Raises:
+        ValueError: If something that an earlier run took in has since been changed or removed,
+            which a stream cannot take back.
     """
     spark = rows.sparkSession
-
-    def scan(folder: str) -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(folder)
-
-    copied = is_complete(spark, copy_dir)
-    has_parts = source and files.exists(spark, source) and len(rows.inputFiles()) >= max(batches, 2)
-    if copied or not (has_parts and scan(source).sameSemantics(rows)):
-        if not copied:
-            write_complete(rows.repartition(batches * _files_per_batch(rows, batches)), copy_dir)
-        source, rows = copy_dir, scan(copy_dir)
-    return _file_stream(spark, source, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _file_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None
-) -> DataFrame:
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    copy_dir, list_dir = (files.child(job_folder, kind, name) for kind in ("replay", "listed"))
+    streamable = source and files.exists(spark, source) and is_plain_scan(rows)
+    if files.exists(spark, list_dir):
+        if not streamable:
+            raise _changed(name, job_folder)
+    elif files.exists(spark, copy_dir) or not (streamable and file_count(rows) >= max(batches, 2)):
+        _record_growth(rows, copy_dir, name, batches * _files_per_batch(rows, batches))
+        return _in_batches(spark, copy_dir, rows, batches)
+    _record_growth(files.listing(spark, source).drop("content"), list_dir, name, parts=1)
+    return _in_batches(spark, source, rows, batches)
+
+
+def require_unchanged(job_folder: str, inputs: Mapping[str, DataFrame]) -> None:
+    """Raise ``ValueError`` if an input that a job takes as fixed is not what its first run saw."""
+    content = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)").alias("content")
+    hashes = (rows.select(F.lit(name).alias("name"), content) for name, rows in inputs.items())
+    digests = stack(hashes).groupBy("name").agg(F.sum("content").cast("string").alias("digest"))
+    ledger = _ledger(digests, files.child(job_folder, "fixed"))
+    if not ledger.batch_ids():
+        ledger.append(digests, 0)
+    elif altered := _differences(digests, ledger.read()).first():
+        raise _changed(altered["name"], job_folder)
+
+
+def _record_growth(rows: DataFrame, folder: str, name: str, parts: int) -> None:
+    """Add to the folder those rows that earlier runs have not put there."""
+    ledger = _ledger(rows, folder)
+    runs = len(ledger.batch_ids())
+    if runs:
+        fewest = _differences(rows, ledger.read()).agg(F.min("_surplus")).first()[0]
+        if fewest is None:
+            return
+        if fewest < 0:
+            raise _changed(name, folder)
+        rows = rows.exceptAll(ledger.read())
+    ledger.append(rows.repartition(parts), runs)
+
+
+def _ledger(rows: DataFrame, folder: str) -> AppendTable:
+    return AppendTable(rows.sparkSession, folder, as_ddl(dict(rows.dtypes)))
+
+
+def _differences(now: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows that are not equally often in both, with how many more of each there are now."""
+    signed = stack([now.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))])
+    return signed.groupBy(*now.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus <> 0")
+
+
+def _changed(name: str, folder: str) -> ValueError:
+    return ValueError(f"Input {name} is no longer what {folder} took in; use a new output folder")
+
+
+def _in_batches(spark: SparkSession, folder: str, like: DataFrame, batches: int) -> DataFrame:
+    options = scan_options(spark, folder)
+    stored = spark.read.schema(like.schema).parquet(folder, **options)
+    most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    if estimated_bytes(stored) > batches * most_bytes:
+        limit = {"maxBytesPerTrigger": most_bytes}
+    else:
+        limit = {"maxFilesPerTrigger": max(1, math.ceil(file_count(stored) / batches))}
+    return spark.readStream.schema(like.schema).options(**options, **limit).parquet(folder)
 
 
 def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    size = files.total_bytes(rows.sparkSession, [*map(unquote, rows.inputFiles())]) // batches
+    size = input_bytes(rows) // batches
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, size // _LARGEST_FILE_BYTES, min(cores, size // _SMALLEST_FILE_BYTES))

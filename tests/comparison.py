@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gradeloom import schema
 from gradeloom.plans.statements import duckdb_statement
 
-INPUT_TABLES = (*schema.SOURCE_TABLES, schema.RESENT_FILES, schema.DECISIONS)
+INPUT_TABLES = (*schema.SOURCE_TABLES, schema.RESENT_FILES, schema.DECISIONS, schema.PLATFORM_USAGE)
 
 
 def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:

@@ -31,6 +31,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
@@ -229,6 +230,17 @@ class _Campus:
             "cod_feedback": self.pick(_CODES, [None, None, "c1", ""], 0.25),
         }
 
+    def use(self, serial: int) -> dict:
+        group = self.one_of(_GROUPS)
+        work = [f"{group.rpartition('_')[0]}{code}" for code in ("V-QUIZ1", "V-COE", "P-IDEA")]
+        items = [self.pick(work, [None, f" {work[0]}"]) for _ in range(serial % 3)]
+        return {
+            "id_uso": serial,
+            "fecha": self.pick([_START.date() + timedelta(days=serial % 5)]),
+            STUDENT: self.key(group),
+            "entregas": self.pick([items]),
+        }
+
 
 def messy_tables(seed: int) -> dict[Table, Rows]:
     """All inputs of a tiny campus, far dirtier than real ones."""
@@ -251,4 +263,5 @@ def messy_tables(seed: int) -> dict[Table, Rows]:
     return {table: campus.repeated(rows) for table, rows in repeatable.items()} | {
         schema.DICTIONARY: [campus.code(place) for place in campus.random.sample(range(32), 32)],
         schema.RESENT_FILES: [campus.resent_file(serial) for serial in range(90)],
+        schema.PLATFORM_USAGE: campus.repeated([campus.use(serial) for serial in range(300)]),
     }

@@ -59,3 +59,18 @@ def test_an_old_version_cannot_return_even_after_compaction(spark, tmp_path, row
     superseded = table.superseded_folders()
     assert superseded and all(Path(folder).is_dir() for folder in superseded)
     assert not any(f"{old}/" in file for old in superseded for file in table.read().inputFiles())
+
+
+def test_a_fold_rewrites_only_recent_batches(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2, cluster_by="key")
+    for batch_id in range(7):
+        table.upsert(rows((f"own{batch_id}", 0, "x"), ("shared", batch_id, "x")), batch_id)
+    expected = [*((f"own{batch_id}", 0, "x") for batch_id in range(7)), ("shared", 6, "x")]
+    assert_same_rows(table.read(), expected)
+    opened = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert opened == {"folds/batch-3", "folds/batch-5", "changes/batch-6"}
+    assert spark.read.parquet(str(tmp_path / "folds/batch-5")).count() == 3
+
+    table.compact()
+    table.upsert(rows(("shared", 7, None)), 7, remove_where="value IS NULL")
+    assert_same_rows(table.read(), expected[:-1])

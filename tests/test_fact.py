@@ -129,17 +129,17 @@ def test_activities_and_bands_can_be_replaced(spark):
     assert_same_rows(found, [("ENSAYO", "REPRUEBA", "REPASA|TUTORIA")])
 
 
-@pytest.mark.parametrize(("groups", "as_maps"), [("id", True), ("id % 3", False)])
-def test_a_large_register_is_joined_as_maps_unless_a_group_is_crowded(
-    spark, configure, messy_dir, groups, as_maps
+@pytest.mark.parametrize("crowded", ["'X_' || id", "'X_1'", "'AM_1'"])
+def test_a_large_register_is_joined_as_maps_except_for_crowded_groups(
+    spark, configure, messy_dir, crowded
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     book = Gradebook(spark, messy_dir)
-    ungraded = spark.range(20_000).selectExpr(f"'X_' || ({groups}) AS uid_grupo", "1D AS sesion")
+    ungraded = spark.range(20_000).selectExpr(f"{crowded} AS uid_grupo", "99D AS sesion")
     sessions = book.sessions.unionByName(ungraded, allowMissingColumns=True)
     columns = ["uid_sesion", schema.STUDENT, "uid_actividad", schema.GRADE]
     resolved = fact.resolve_grades(book.sheet_rows, book.activities, sessions).select(*columns)
-    assert ("_schedule" in executed_plan(resolved)) is as_maps
+    assert "_schedule" in executed_plan(resolved)
     assert_same_rows(resolved, stated("feedback_fact", messy_dir).select(columns))
 
 

@@ -16,7 +16,7 @@ from gradeloom.sources.batch_tables import AppendTable
 from gradeloom.streaming import attendance, feeds, grades
 from gradeloom.streaming.job import STATE_SETTINGS
 from tests.comparison import as_tuples, assert_same_rows, stated
-from tests.datasets import arrow_table, frame, mark, read_rows
+from tests.datasets import arrow_table, frame, mark, read_rows, write_folder
 
 
 class Inbox:
@@ -111,6 +111,76 @@ def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, me
     assert not (state / "replay").exists()
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_rerun_takes_in_new_rows_and_refuses_changed_ones(spark, tmp_path, parts):
+    table = tmp_path / "data" / f"{ATTENDANCE_LOG.name}.parquet"
+    log = [mark(serial, "S1", f"{serial}_1", False) for serial in range(4)]
+
+    def write(rows: list[dict], part: int) -> None:
+        path = table / f"{part}.parquet" if parts > 1 else table
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(ATTENDANCE_LOG, rows), path)
+
+    def run() -> list[tuple]:
+        marks = incremental.attendance_log_upsert(spark, str(table.parent), str(tmp_path / "state"))
+        return sorted(as_tuples(marks.select(STUDENT, "id")))
+
+    for part in range(parts):
+        write(log[part::parts], part)
+    assert run() == run() == [("0_1", 0), ("1_1", 1), ("2_1", 2), ("3_1", 3)]
+
+    later = [mark(8, "S1", "0_1", True), mark(9, "S1", "4_1", True)]
+    write(later if parts > 1 else log + later, parts)
+    assert run() == [("0_1", 8), ("1_1", 1), ("2_1", 2), ("3_1", 3), ("4_1", 9)]
+
+    write([], 0)
+    with pytest.raises(ValueError, match="Input log_asistencia"):
+        run()
+
+
+def test_a_rerun_refuses_a_changed_register(spark, tmp_path):
+    def run(modality: str):
+        students = [{"clave_unica": "7_1", "modalidad": modality}]
+        tables = {STUDENTS: students, ATTENDANCE_LOG: [mark(1, "S1", "7_1", False)]}
+        data = write_folder(tmp_path / "data", tables)
+        return incremental.stream_student_risk(spark, data, str(tmp_path / "state"))
+
+    assert_same_rows(run("V"), [("7_1", "V", 0.0, "Crítico")])
+    with pytest.raises(ValueError, match="Input registro_estudiantes"):
+        run("P")
+
+
+def test_backfill_batches_are_bounded_in_bytes(spark, configure, tmp_path):
+    configure({feeds.BATCH_BYTES_SETTING: 1})
+    inbox = Inbox(tmp_path / f"{ATTENDANCE_LOG.name}.parquet", ATTENDANCE_LOG)
+    for serial in range(5):
+        inbox.drop(mark(serial, "S1", f"{serial}_1", True))
+    state = tmp_path / "state"
+    assert incremental.attendance_log_upsert(spark, str(tmp_path), str(state)).count() == 5
+    assert len(list(state.glob("marcas/changes/batch-*"))) == 5
+
+
+def test_a_batch_of_one_row_reads_a_small_share_of_a_long_history(spark, tmp_path):
+    history = 2_000_000
+    job = attendance.SessionRates(spark, tmp_path)
+    log = spark.range(history).selectExpr(
+        "id",
+        "date '2025-02-03' AS fecha",
+        "'S' || (id div 20) AS uid_sesion",
+        f"string(id % 20) AS {STUDENT}",
+        "true AS asistencia_bool",
+    )
+    job.marks.upsert(log, 0)
+    batch = frame(spark, ATTENDANCE_LOG, [mark(history, "S77", "0", False)])
+    job.process(batch, 1)
+    assert_same_rows(job.result(), [("S77", 19, 20, 0.95)])
+
+    looked_up = job.marks.versions(batch)
+    looked_up.collect()
+    scan = looked_up._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < history / 40
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

@@ -12,8 +12,10 @@ from py4j.protocol import Py4JJavaError
 from gradeloom import cli, schema
 from gradeloom.operators import constraints, loading
 from gradeloom.plans import warehouse
+from gradeloom.schema import ATTENDANCE_LOG as LOG
 from gradeloom.schema import WAREHOUSE_TABLES
 from gradeloom.sources.database import rehearsal_database
+from gradeloom.sources.scratch import materialize
 from tests.comparison import as_tuples, assert_same_rows, stated
 from tests.datasets import ONLINE_SHEET, frame, mark
 
@@ -111,7 +113,10 @@ def test_grades_are_rounded_half_up_before_they_must_fit(spark):
     assert_same_rows(found, [(cell, value, value is None) for cell, value in cells.items()])
 
 
-def test_in_the_log_the_latest_valid_row_of_a_mark_is_loaded(spark):
+@pytest.fixture
+def judged_log(spark, configure):
+    """A screened log and its breaches of keys, planned as for tables too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     log = [
         mark(1, "S1", "7_1", False),
         mark(2, "S1", "7_1", True),
@@ -124,16 +129,30 @@ def test_in_the_log_the_latest_valid_row_of_a_mark_is_loaded(spark):
         schema.SESSIONS: spark.sql("SELECT 'S1' AS uid_sesion"),
         schema.STUDENTS: spark.sql("SELECT explode(array('7_1', '8_1', '9_1')) AS clave_unica"),
     }
-    screened = loading.screen_rows(schema.ATTENDANCE_LOG, frame(spark, schema.ATTENDANCE_LOG, log))
-    judged = loading.enforce_keys(schema.ATTENDANCE_LOG, screened, parents)
+    screened = materialize(loading.screen_rows(LOG, frame(spark, LOG, log)))
+    return screened, loading.key_breaches(LOG, screened, parents)
+
+
+def test_in_the_log_the_latest_valid_row_of_a_mark_is_loaded(judged_log):
+    assert_same_rows(loading.accepted_rows(LOG, *judged_log).select("id"), [(2,)])
+    rejected = loading.rejected_rows(LOG, *judged_log).collect()
     assert_same_rows(
-        judged.select("id", "motivo", "regla"),
+        [(json.loads(row.fila)["id"], row.motivo, row.regla) for row in rejected],
         [
             (1, "EN_CONFLICTO", "UQ_ASISTENCIA_NATURAL"),
-            (2, None, None),
             (3, "INVALIDA", "NULO:asistencia_bool"),
             (4, "HUERFANA", "FK_ASISTENCIA_SESION"),
             (5, "EN_CONFLICTO", "PK_LOG_ASISTENCIA"),
             (5, "EN_CONFLICTO", "PK_LOG_ASISTENCIA"),
         ],
     )
+
+
+def test_whole_rows_are_shuffled_once_for_all_four_rules(judged_log):
+    plan = loading.accepted_rows(LOG, *judged_log)._jdf.queryExecution().executedPlan()
+    pending, wide = [plan.initialPlan()], 0
+    while pending:
+        node = pending.pop()
+        wide += node.nodeName() == "Exchange" and "origen_dato" in node.output().toString()
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    assert wide == 1
