@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.llm.arrays import mix, run_starts
@@ -37,39 +38,44 @@ Columns = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Shards:
-    """A division of 64-bit keys into ``count`` shards of about ``capacity`` entries."""
+    """A division of 64-bit keys into ``count`` shards of about ``capacity`` entries.
+
+    Where the shards are very many, a task makes one block for each ``district`` of neighbouring
+    shards. It goes to one of them, which deals it out. No route depends on the order of the rows,
+    so a task that is run again sends everything the same way.
+    """
 
     count: int
     capacity: int
-    fan_out: int
+    district: int = 1
 
     @classmethod
     def holding(cls, spark: SparkSession, entries: int) -> Shards:
         capacity = int(spark.conf.get(ENTRIES_SETTING, str(DEFAULT_ENTRIES)))
         fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
-        return cls(max(_FEWEST_SHARDS, -(-entries // capacity)), capacity, fan_out)
+        count = max(_FEWEST_SHARDS, -(-entries // capacity))
+        return cls(count, capacity, -(-count // fan_out))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         return mix(keys) % self.count
 
     def send(self, kind: str, to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         """Blocks that take each entry to its shard, once they have been :meth:`delivered`."""
-        if self.count <= self.fan_out:
+        if self.district == 1:
             return _blocks(kind, to, columns)
-        onward = to % self.fan_out
-        stopover = sum(int(mix(column).sum()) for column in columns.values()) % self.fan_out
+        onward, stopover = to % self.district, TaskContext.get().partitionId() % self.district
         return _blocks(kind, to - onward + stopover, columns | {_ONWARD: onward})
 
     def delivered(self, sent: DataFrame) -> DataFrame:
         """Blocks that were sent, each now addressed to the shard that its entries are meant for."""
 
         def forward(shard: Shard) -> Iterable[pa.RecordBatch]:
-            first = shard.number - shard.number % self.fan_out
+            first = shard.number - shard.number % self.district
             for kind in shard.blocks["kind"].unique().to_pylist():
                 columns = shard.columns(kind)
                 yield _blocks(kind, first + columns.pop(_ONWARD), columns)
 
-        return sent if self.count <= self.fan_out else per_shard(forward, sent)
+        return sent if self.district == 1 else per_shard(forward, sent)
 
 
 @dataclass(frozen=True)
