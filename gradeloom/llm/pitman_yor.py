@@ -209,7 +209,8 @@ class _Scorer:
     def send_tokens(self, batches: Batches) -> Batches:
         layout = self.chain.layout
         for context, word, row in layout.pairs(batches):
-            to = self._address(layout.home(context, word), arrays.mix(row[:1]))
+            # Neighbouring rows take the same lane, which keeps the blocks large.
+            to = self._address(layout.home(context, word), arrays.mix(row >> 8))
             yield layout.shards.send("tokens", to, context=context, word=word, row=row)
 
     def ask_root(self, shard: Shard) -> Batches:
