@@ -9,6 +9,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# How the names begin that a Spark write leaves in its folder.
+_WRITTEN = ("part-", ".part-", "_", "._", ".spark-staging-")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder, be it local or a URI."""
@@ -101,10 +104,12 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     """
     system, location = _locate(spark, path)
     if system.exists(location):
-        for item in system.listStatus(location):
-            name = item.getPath().getName()
-            if not name.startswith(("part-", ".part-", "_", "._", ".spark-staging-")):
-                raise FileExistsError(f"Will not replace {path}: {name} is no earlier output")
+        held = system.listStatus(location)
+        _, written = _locate(spark, child(literal_path(str(path)), f"{{{','.join(_WRITTEN)}}}*"))
+        if len(held) > len(system.globStatus(written) or ()):
+            names = (item.getPath().getName() for item in held)
+            name = next((name for name in names if not name.startswith(_WRITTEN)), "it")
+            raise FileExistsError(f"Will not replace {path}: {name} is no earlier output")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
