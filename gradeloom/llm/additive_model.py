@@ -30,7 +30,7 @@ class Boosting:
     cycles: int = 30
     depth: int = 2
     learning_rate: float = 0.05
-    smoothing: float = 5.0
+    smoothing: float = 1.0
 
 
 @dataclass(frozen=True)
