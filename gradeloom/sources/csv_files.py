@@ -97,7 +97,7 @@ def read_csv_layouts(
     path, wanted = str(path), F.col(FILE).rlike(matching)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Path not found: {path}")
-    layouts = layouts_of(_survey(spark, path, wanted), path)
+    layouts = layouts_of(_examine(spark, path, wanted), path)
     if not layouts:
         raise (FileNotFoundError if matching else ValueError)(f"No CSV header found in {path}")
 
@@ -119,7 +119,7 @@ def read_csv_layouts(
     return frames
 
 
-def _survey(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+def _examine(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     """Each file's first line and whether its records span lines, from a scan of plain lines."""
     line = F.col("value")
     lines = (
@@ -128,13 +128,13 @@ def _survey(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
         .select(*SPLIT_COLUMNS.values(), F.monotonically_increasing_id(), line)
         .toDF("file", "start", "place", "value")
     )
-    surveyed = lines.groupBy("file").agg(
+    examined = lines.groupBy("file").agg(
         F.min_by(line, F.struct("start", "place")).alias("value"),
         F.bool_or(ends_in_quotes(line)).alias("spans_lines"),
     )
     # A header that itself spans lines is not known from its first one, so its file stands alone.
     alone = F.when(ends_in_quotes(line), F.col("file")).alias("alone")
-    return surveyed.select("file", without_mark(line).alias("first_line"), "spans_lines", alone)
+    return examined.select("file", without_mark(line).alias("first_line"), "spans_lines", alone)
 
 
 def _header(spark: SparkSession, layout: Layout) -> list[str]:

@@ -1,6 +1,6 @@
 """Group the files of one table by how they must be read.
 
-Spark reads all files of a scan alike. Files are therefore surveyed in a job first, and each group
+Spark reads all files of a scan alike. Files are therefore examined in a job first, and each group
 gets a scan of its own, which a filter on the file's path narrows down while it is planned.
 """
 
@@ -27,11 +27,11 @@ class Layout:
     members: Column
 
 
-def layouts_of(surveyed: DataFrame, path: str) -> list[Layout]:
+def layouts_of(examined: DataFrame, path: str) -> list[Layout]:
     """Group a frame with a row per ``file`` by its other columns, in the order of the paths."""
-    traits = F.struct(*surveyed.drop("file").columns)
+    traits = F.struct(*examined.drop("file").columns)
     hashes = F.concat_ws(",", F.collect_list(F.xxhash64("file").cast("string")))
-    groups = surveyed.groupBy(traits).agg(F.min("file").alias("sample"), hashes)
+    groups = examined.groupBy(traits).agg(F.min("file").alias("sample"), hashes)
     found = groups.orderBy("sample").take(MAX_LAYOUTS + 1)
     if len(found) > MAX_LAYOUTS:
         raise ValueError(f"The files in {path} have more than {MAX_LAYOUTS} different headers")
