@@ -25,6 +25,8 @@ LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 # Profiles go to every task, so a label column with more values than this is refused.
 MAX_LANGUAGES = 1_000
+# A very long text is counted so many characters at a time.
+_STRETCH = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -119,13 +121,24 @@ def _letters(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
 def _ngram_counts(texts: arrays.Texts, owners: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
     """Count per owner of a text the n-grams of its words, which may take in a blank at each end."""
     points, lengths = _letters(texts)
-    owner, letter = np.repeat(owners, lengths), points > 0
-    hashes, unbroken = arrays.mix(points), np.ones(len(points), bool)
-    found = [(owner[letter], hashes[letter])]
-    for last in range(1, longest):
-        hashes = arrays.mix(hashes[:-1] + points[last:])
-        unbroken = unbroken[:-1] & (letter[last - 1 : -1] if last > 1 else True)
-        starts = np.flatnonzero(unbroken if last > 1 else letter[:-1] | letter[1:])
+    owner, points = np.repeat(owners, lengths), np.pad(points, (0, longest))
+    counted = [
+        _stretch_counts(points[at:], owner[at : at + _STRETCH], longest)
+        for at in range(0, len(owner), _STRETCH)
+    ]
+    owner, ngram, count = map(np.concatenate, zip(*counted))
+    return arrays.sum_by([owner, ngram], count) if len(counted) > 1 else (owner, ngram, count)
+
+
+def _stretch_counts(points: np.ndarray, owner: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+    """Count the n-grams that start at the points for which an owner is given."""
+    ahead = [points[step : step + len(owner)] for step in range(longest)]
+    hashes, wanted = arrays.mix(ahead[0]), ahead[0] > 0
+    found = [(owner[wanted], hashes[wanted])]
+    for step in range(1, longest):
+        hashes = arrays.mix(hashes + ahead[step])
+        wanted = wanted | (ahead[1] > 0) if step == 1 else wanted & (ahead[step - 1] > 0)
+        starts = np.flatnonzero(wanted)
         found.append((owner[starts], hashes[starts]))
     return arrays.tally_within(*map(np.concatenate, zip(*found)))
 
