@@ -149,7 +149,10 @@ class KeyedTable:
         while len(starts := {cluster - cluster % width for cluster in touched}) > _MAX_RANGES:
             width *= 2
         ranges = [f"_cluster BETWEEN {start} AND {start + width - 1}" for start in sorted(starts)]
-        wanted = " OR ".join(["false", *ranges]) if len(starts) * width < _CLUSTERS else "true"
+        # Rows from before the table was clustered have no cluster, and are always read.
+        wanted = " OR ".join(["_cluster IS NULL", *ranges])
+        if len(starts) * width == _CLUSTERS:
+            wanted = "true"
         return self._visible(self._stored(self._live_parts()).where(wanted))
 
     def superseded_folders(self) -> list[str]:

@@ -32,13 +32,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
-
-
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    return sorted(_as_sequence(spark, paths).mkString("\0").split("\0")) if paths else []
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -61,8 +56,7 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
 def scanned_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file of a scan, empty ones too, from the list that Spark holds."""
     spark = scan.sparkSession
-    as_sequence = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray
-    paths = as_sequence(scan._jdf.inputFiles())
+    paths = _as_sequence(spark, scan._jdf.inputFiles())
     as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
@@ -125,6 +119,11 @@ def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Scala sequence, to be used in one call instead of one per element."""
+    return _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

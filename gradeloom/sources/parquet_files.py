@@ -23,7 +23,7 @@ from gradeloom.sources.layouts import FILE, layouts_of
 def scan_options(spark: SparkSession, path: str) -> dict[str, bool]:
     """Reader options that take in all sub-folders, as partitions if they are named like those."""
     partitions = files.child(files.literal_path(str(path)), "*=*")
-    return {"recursiveFileLookup": not files.any_match(spark, partitions)}
+    return {"recursiveFileLookup": not files.matching(spark, partitions)}
 
 
 def read_parquet_layouts(
