@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A further column numbers the copies of a row. Wordless texts are left out.
     """
-    return mix(docs, **MIX_RECIPE)
+    return mix(docs, MIX_RECIPE)
 
 
 STAGES = [

@@ -5,16 +5,20 @@ source's target first buys whole copies of all its documents. What is left is sp
 unequal inclusion probabilities, and a document whose probability reaches 1 gets that copy for
 certain. The others are ranked by random odds divided by their inclusion odds, and taken in that
 order until the sample has its fixed size, which is measured in words.
+
+All that is decided per source: its whole copies, the scale of its probabilities and its last rank.
+A document's copies follow from those and from the document itself, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import lookup
+from gradeloom.distributed.frames import computed_once, lookup
 from gradeloom.distributed.windows import SlicedWindow, running_count
 from gradeloom.llm.tables import free_name, settle, with_row_key
 from gradeloom.llm.text import word_count
@@ -38,18 +42,9 @@ def repeating_weights(*cycle: float) -> Weighing:
     return weigh
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame | Weighing,
-    budget_share: float = 1.0,
-    max_copies: int = 2,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-    importance_column: str | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Decide how often the mix takes each document.
+@dataclass(frozen=True)
+class Recipe:
+    """How to mix.
 
     The sources share ``budget_share`` times the corpus's words by ``weights``: a frame of source
     and weight, or a function that makes one from the distinct sources. No target exceeds
@@ -58,54 +53,129 @@ def plan_mix(
     ``importance_column``, or else the number of words; a value that is not positive and finite
     counts as 1. The result depends on the rows and the seed, not on their order.
 
-    Returns per input row its id, ``size``, ``source_size``, ``target``, ``taken`` (words),
-    ``copies`` and ``inclusion``. Null is a source like any other, and one without a positive
-    weight gets nothing. Texts that are null or blank have size 0 and are not taken. Repeated
-    rows, and rows with null or equal ids, are drawn independently. Other columns are ignored.
+    Null is a source like any other, and one without a positive weight gets nothing. Texts that are
+    null or blank have size 0 and are not taken. Repeated rows, and rows with null or equal ids,
+    are drawn independently. Other columns play no part, and no rows give no rows.
+    """
+
+    weights: DataFrame | Weighing
+    budget_share: float = 1.0
+    max_copies: int = 2
+    id_column: str = "doc_id"
+    text_column: str = "text"
+    source_column: str = "source"
+    importance_column: str | None = None
+    seed: int = 0
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """How often the mix takes each row.
+
+    Returns its id, ``size``, ``source_size``, ``target``, ``taken`` (words), ``copies`` and
+    ``inclusion``, its chance of a copy beyond the whole ones.
     """
-    stated = F.col(importance_column).cast("double") if importance_column else F.lit(1.0)
-    # Wrapped in a struct, a null source is equal to itself in joins.
-    source = F.struct(F.col(source_column).alias("name"))
-    sized = docs.select(id_column, source, word_count(text_column), stated)
-    sized = with_row_key(settle(sized.toDF("id", "source", "size", "importance")), "id")
-    importance = F.col("importance" if importance_column else "size").cast("double")
-    usable = F.when((importance > 0) & (importance < float("inf")), importance).otherwise(1.0)
-
-    targets = settle(_source_targets(sized, weights, budget_share, max_copies))
-    placed = lookup(sized.withColumn("importance", usable), targets, ["source"])
-    drawn = _draw(_with_inclusion(placed), seed)
-    copies = F.expr("IF(size = 0, 0, whole + int(drawn))")
-    return drawn.select(
-        F.col("id").alias(id_column),
+    described = docs.select(F.col(recipe.id_column).alias("id"), _described(recipe).alias("doc"))
+    sized = with_row_key(settle(described.select("id", "doc.*")), "id")
+    ruled = lookup(sized, _source_rules(sized, recipe), ["source"])
+    doc, rule = F.struct("size", "importance"), F.col("rule")
+    return ruled.withColumn("copies", _copies(doc, F.col("row"), rule, recipe.seed)).select(
+        F.col("id").alias(recipe.id_column),
         "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.cast("int").alias("copies"),
-        "inclusion",
+        "rule.source_size",
+        "rule.target",
+        F.expr("copies * size AS taken"),
+        "copies",
+        _inclusion(doc, rule.level).alias("inclusion"),
     )
 
 
-def mix(
-    docs: DataFrame, weights: DataFrame | Weighing, id_column: str = "doc_id", **options
-) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` takes it.
 
     A last column ``copy`` numbers the copies from 1; it gains underscores if that name is in use.
     """
-    key, copy = free_name(docs, "row_key"), free_name(docs, "copy")
-    keyed = with_row_key(docs, id_column, key)
-    plan = plan_mix(keyed, weights, id_column=key, **options)
-    taken = keyed.join(settle(plan.where("copies > 0").select(key, "copies").toDF(key, copy)), key)
-    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copy))).drop(key)
+    key, doc, source, rule, copy = (
+        free_name(docs, name) for name in ("row_key", "doc", "source_key", "rule", "copy")
+    )
+    keyed = with_row_key(docs, recipe.id_column, key)
+    described = keyed.withColumn(doc, computed_once(_described(recipe)))
+    rules = _source_rules(settle(described.select(F.col(key).alias("row"), f"{doc}.*")), recipe)
+    ruled = described.withColumn(source, F.col(doc).source).join(rules.toDF(source, rule), source)
+    copies = _copies(F.col(doc), F.col(key), F.col(rule), recipe.seed)
+    numbers = F.slice(F.sequence(F.lit(0), copies), 2, recipe.max_copies)
+    return ruled.withColumn(copy, F.explode(numbers)).drop(key, doc, source, rule)
+
+
+def _described(recipe: Recipe) -> Column:
+    """A document's ``source``, ``size`` and stated ``importance``, as a struct."""
+    importance = F.lit(None).cast("double")
+    if recipe.importance_column:
+        stated = F.col(recipe.importance_column).cast("double")
+        importance = F.when((stated > 0) & (stated < float("inf")), stated).otherwise(1.0)
+    return F.struct(
+        # Wrapped in a struct, a null source is equal to itself in joins.
+        F.struct(F.col(recipe.source_column).alias("name")).alias("source"),
+        word_count(recipe.text_column).alias("size"),
+        importance.alias("importance"),
+    )
 
 
-def _source_targets(
-    sized: DataFrame, weights: DataFrame | Weighing, budget_share: float, max_copies: int
-) -> DataFrame:
-    """Per source: its size, its target, the ``whole`` copies in that, and the words ``left``."""
+def _importance(doc: Column) -> Column:
+    return F.coalesce(doc["importance"], doc["size"])
+
+
+def _inclusion(doc: Column, level: Column) -> Column:
+    return F.when(doc["size"] > 0, F.least(F.lit(1.0), level * _importance(doc))).otherwise(0.0)
+
+
+def _place(inclusion: Column, row: Column, seed: int) -> Column:
+    """Where a document stands in the Pareto order: random odds over inclusion odds, then row."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 12) + 0.5) / 2.0**52
+    rank = uniform / (1 - uniform) * F.try_divide(1 - inclusion, inclusion)
+    return F.struct(rank.alias("rank"), row.alias("row"))
+
+
+def _copies(doc: Column, row: Column, rule: Column, seed: int) -> Column:
+    inclusion = _inclusion(doc, rule.level)
+    sampled = (inclusion > 0) & (_place(inclusion, row, seed) <= rule.last)
+    drawn = F.when((inclusion >= 1) | sampled, 1).otherwise(0)
+    return F.when(doc["size"] > 0, rule.whole + drawn).otherwise(0).cast("int")
+
+
+def _source_rules(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source a ``rule``: its target, the ``level`` of probabilities and the ``last`` place."""
+    targets = settle(_source_targets(sized, recipe))
+    doc = F.struct("size", "importance")
+    claims = lookup(sized, targets, ["source"]).select(
+        "source",
+        F.expr("target - whole * source_size AS amount"),
+        F.expr("double(size) AS cap"),
+        (F.col("size") * _importance(doc)).alias("weight"),
+    )
+    levels = settle(_levels(claims, "source"))
+
+    inclusion = _inclusion(doc, F.col("level"))
+    undecided = lookup(sized, levels, ["source"]).where((inclusion > 0) & (inclusion < 1))
+    ranked = undecided.withColumns(
+        {
+            "rank": _place(inclusion, F.col("row"), recipe.seed)["rank"],
+            # Summed as decimals, the sample's size does not depend on the order of the rows.
+            "expected": (F.col("size") * inclusion).cast("decimal(18, 6)"),
+        }
+    )
+    summed = _sums_before(ranked, "source", "rank", ["row"], ["size", "expected"])
+    mostly_fitting = summed.where("2 * size_before + size < 2 * expected_total")
+    lasts = mostly_fitting.groupBy("source").agg(F.max(F.struct("rank", "row")).alias("last"))
+
+    rules = targets.join(levels, "source", "left").join(lasts, "source", "left")
+    return settle(rules.select("source", F.struct(*rules.columns[1:]).alias("rule")))
+
+
+def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its size, its target, and the ``whole`` copies in that."""
     totals = settle(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    budget = budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
+    budget = recipe.budget_share * (totals.agg(F.sum("source_size")).first()[0] or 0)
+    weights = recipe.weights
     if not isinstance(weights, DataFrame):
         weights = weights(totals.selectExpr("source.name AS source"))
     positive = (
@@ -114,32 +184,20 @@ def _source_targets(
         .groupBy(F.struct("name").alias("source"))
         .agg(F.max("weight").cast("double").alias("weight"))
     )
-    sources = totals.join(positive, "source", "left").withColumns(
-        {
-            "pool": F.lit(0),
-            "amount": F.lit(float(budget)),
-            "cap": F.col("source_size") * float(max_copies),
-        }
-    )
-    sources = settle(sources)
+    claim = {
+        "pool": F.lit(0),
+        "amount": F.lit(float(budget)),
+        "cap": F.col("source_size") * float(recipe.max_copies),
+    }
+    sources = settle(totals.join(positive, "source", "left").withColumns(claim))
+    level = _levels(sources, "pool").agg(F.max("level")).first()[0] or 0.0
     return (
-        lookup(sources, _levels(sources, "pool"), ["pool"])
-        .withColumn("target", F.expr("least(cap, nvl(level * weight, 0))"))
+        sources.withColumn("target", F.least("cap", level * F.zeroifnull("weight")))
         .withColumn("whole", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
-        .withColumn("left", F.expr("target - whole * source_size"))
-        .select("source", "source_size", "target", "whole", "left")
+        .select("source", "source_size", "target", "whole")
     )
 
 
-def _with_inclusion(docs: DataFrame) -> DataFrame:
-    """Add probabilities, as importance but at most 1, under which ``left`` words are expected."""
-    claims = docs.selectExpr(
-        "source", "left AS amount", "double(size) AS cap", "size * importance AS weight"
-    )
-    levelled = lookup(docs, settle(_levels(claims, "source")), ["source"])
-    return levelled.withColumn("inclusion", F.expr("IF(size = 0, 0, least(1, level * importance))"))
-
-
 def _levels(claims: DataFrame, pool: str) -> DataFrame:
     """Per pool, the ``level`` at which ``least(cap, level * weight)`` adds up to its ``amount``.
 
@@ -156,19 +214,6 @@ def _levels(claims: DataFrame, pool: str) -> DataFrame:
     return summed.groupBy(pool).agg(F.max(level).alias("level"))
 
 
-def _draw(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``drawn``: whether a document is certain, or mostly fits in its source's sample."""
-    open_choice = F.expr("inclusion > 0 AND inclusion < 1")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 12) + 0.5) / 2.0**52
-    rank = uniform / (1 - uniform) * F.try_divide(1 - F.col("inclusion"), F.col("inclusion"))
-    ranked = docs.where(open_choice).withColumn("rank", rank)
-    # Summed as decimals, the sample's size does not depend on the order of the rows.
-    ranked = ranked.withColumn("expected", F.expr("CAST(size * inclusion AS DECIMAL(18, 6))"))
-    summed = _sums_before(ranked, "source", "rank", ["row"], ["size", "expected"])
-    sampled = summed.select(*docs.columns, F.expr("2 * size_before + size < 2 * expected_total"))
-    return docs.where(~open_choice).withColumn("drawn", F.expr("inclusion >= 1")).union(sampled)
-
-
 def _sums_before(
     rows: DataFrame, group: str, key: str, ties: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from gradeloom.llm.exact_dedup import exact_duplicates
 from gradeloom.llm.jaccard import JaccardJoin
 from gradeloom.llm.language import LanguageProfiles
 from gradeloom.llm.licenses import scan_licenses
-from gradeloom.llm.mixing import plan_mix, repeating_weights
+from gradeloom.llm.mixing import Recipe, plan_mix, repeating_weights
 from gradeloom.llm.pitman_yor import PitmanYorModel
 from gradeloom.llm.quality import ACCEPTED_FROM, QualityClassifier
 from gradeloom.llm.url_filter import host_links, judge_urls
@@ -35,7 +35,7 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
-MIX_RECIPE = {"weights": repeating_weights(5, 2, 1), "budget_share": 1.5, "max_copies": 2}
+MIX_RECIPE = Recipe(repeating_weights(5, 2, 1), budget_share=1.5, max_copies=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,7 +115,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
-    return plan_mix(read_table(spark, data_dir, "documents"), **MIX_RECIPE)
+    return plan_mix(read_table(spark, data_dir, "documents"), MIX_RECIPE)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

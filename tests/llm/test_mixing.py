@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from gradeloom.llm import queries
-from gradeloom.llm.mixing import mix, plan_mix, repeating_weights
+from gradeloom.llm.mixing import Recipe, mix, plan_mix, repeating_weights
+from tests.comparison import executed_plan
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -58,9 +59,9 @@ def test_targets_are_met_whatever_the_order_of_the_rows(spark):
     rows = [(n, "word " * rng.randrange(1, 80), rng.choice(sources)) for n in range(900)]
     rows += [(1000 + n, text, "odd") for n, text in enumerate(ODD_TEXTS)] + [(2000, "", "blank")]
     docs = with_clashing_columns(documents(spark, rows, SOURCED))
-    found = by_id(plan_mix(docs, **queries.MIX_RECIPE))
+    found = by_id(plan_mix(docs, queries.MIX_RECIPE))
     assert_meets_targets(found, rows)
-    again = by_id(plan_mix(docs.repartition(5), **queries.MIX_RECIPE))
+    again = by_id(plan_mix(docs.repartition(5), queries.MIX_RECIPE))
     assert again == found
 
 
@@ -68,8 +69,8 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     docs = spark.range(9_000).selectExpr(
         "id AS doc_id", "'two words' AS text", "'s' AS source", "array(1, 3, 50)[id % 3] AS worth"
     )
-    plan = plan_mix(docs, repeating_weights(1), budget_share=1.6, importance_column="worth")
-    found = by_id(plan)
+    recipe = Recipe(repeating_weights(1), budget_share=1.6, importance_column="worth")
+    found = by_id(plan_mix(docs, recipe))
     assert sum(row.copies for row in found.values()) == 9_000 * 1.6
     for kind, inclusion in enumerate([0.2, 0.6, 1.0]):
         members = [found[doc_id] for doc_id in range(kind, 9_000, 3)]
@@ -81,14 +82,22 @@ def test_the_mix_repeats_whole_rows_and_skips_unweighted_sources(spark):
     rows = [(1, "a b", None), (1, "a b", None), (None, "c", "kept"), (2, "d e f", "unnamed")]
     docs = with_clashing_columns(documents(spark, [*rows, (3, None, "kept")], SOURCED))
     weights = documents(spark, [(None, 1.0), ("kept", 2.0), ("absent", 9.0)], WEIGHTS)
-    mixed = mix(docs, weights, budget_share=5.0, max_copies=3)
+    mixed = mix(docs, Recipe(weights, budget_share=5.0, max_copies=3))
     assert mixed.columns == [*docs.columns, "copy_"]
     expected = Counter((*row, copy) for row in rows[:3] for copy in (1, 2, 3))
     assert Counter((*row[:3], row.copy_) for row in mixed.collect()) == expected
 
 
+def test_the_mix_follows_the_plan_without_shuffling_a_text(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    mixed = mix(docs, queries.MIX_RECIPE)
+    planned = Counter(dict(plan_mix(docs, queries.MIX_RECIPE).select("doc_id", "copies").collect()))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    assert "hashpartitioning" not in executed_plan(mixed)
+
+
 def test_no_rows_give_no_rows(spark):
-    assert plan_mix(documents(spark, [], SOURCED), **queries.MIX_RECIPE).count() == 0
+    assert plan_mix(documents(spark, [], SOURCED), queries.MIX_RECIPE).count() == 0
 
 
 def test_the_query_meets_its_targets_and_runs_no_python(spark, medium_dir):
