@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gradeloom.llm.arrays import PLAIN, SPACE, Texts, Words, offsets, portions
-from gradeloom.llm.tables import free_name, settle
+from gradeloom.llm.tables import bound_batches, free_name, settle
 from gradeloom.llm.text import utf8
 
 WINDOW_WORDS = 13
@@ -63,6 +63,7 @@ def mark_overlap(
     The benchmark is measured before it is broadcast. If its windows exceed ``max_window_bytes``
     it is split into parts of about that size, with one scan per part and the same result.
     """
+    bound_batches(docs.sparkSession)
     texts = F.explode(F.array(*map(utf8, item_text_columns)))
     items = benchmark.select(F.col(item_id_column).cast("string"), texts).toDF("id", "text")
     item_bytes = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1

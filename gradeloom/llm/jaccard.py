@@ -34,7 +34,14 @@ from gradeloom.distributed.components import connected_components
 from gradeloom.distributed.frames import lookup
 from gradeloom.llm import arrays
 from gradeloom.llm.shards import BLOCKS, Shard, Shards, per_shard
-from gradeloom.llm.tables import free_name, keyed_texts, settle, with_row_key, without_keys
+from gradeloom.llm.tables import (
+    bound_batches,
+    free_name,
+    keyed_texts,
+    settle,
+    with_row_key,
+    without_keys,
+)
 from gradeloom.llm.text import utf8
 
 SHINGLE_WORDS = 5
@@ -82,6 +89,7 @@ class JaccardJoin:
         """Prepare to link documents whose sets share at least ``percent`` of their union."""
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("The width must be positive, and the percentage from 1 to 100")
+        bound_batches(docs.sparkSession)
         texts = keyed_texts(docs, id_column, text_column).withColumn("text", utf8("text"))
         summary = _set_summary(F.col("text"), width, max(1, hot_documents // _SIGHTINGS))
         sets = settle(texts.select("row", "id", summary.alias("set")).select("row", "id", "set.*"))

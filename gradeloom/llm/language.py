@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.llm import arrays
+from gradeloom.llm.tables import bound_batches
 from gradeloom.llm.text import utf8
 
 PROFILE_SIZE = 400
@@ -51,6 +52,7 @@ class LanguageProfiles:
         Rows without a language or without letters teach nothing, repeated rows count each time,
         equal counts are ranked by hash, and other columns are ignored.
         """
+        bound_batches(docs.sparkSession)
         labelled = docs.select(F.col(language_column).cast("string"), utf8(text_column))
         counts = (
             labelled.toDF("language", "text")

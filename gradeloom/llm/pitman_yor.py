@@ -29,7 +29,7 @@ from gradeloom.llm import arrays
 from gradeloom.llm.arrays import find, pick, sum_by
 from gradeloom.llm.seating import Restaurant
 from gradeloom.llm.shards import BLOCKS, Shard, Shards, amounts, per_shard
-from gradeloom.llm.tables import keyed_texts, settle
+from gradeloom.llm.tables import bound_batches, keyed_texts, settle
 from gradeloom.llm.text import utf8
 
 Batches = Iterator[pa.RecordBatch]
@@ -307,6 +307,7 @@ class PitmanYorModel:
         cls, docs: DataFrame, text_column: str = "text", sampling: Sampling = Sampling()
     ) -> PitmanYorModel:
         """Sample seatings for all texts. Without any, every token is unknown and certain."""
+        bound_batches(docs.sparkSession)
         texts = docs.select(F.lit(0).cast("long"), utf8(text_column)).toDF("row", "text")
         chain = _plan(texts, sampling)
         delivered, split = chain.layout.shards.delivered, chain.layout.split

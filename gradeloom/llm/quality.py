@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm import arrays
 from gradeloom.llm.additive_model import AdditiveModel, Boosting
+from gradeloom.llm.tables import bound_batches
 from gradeloom.llm.text import utf8
 
 MAX_TRAINING_ROWS = 200_000
@@ -70,6 +71,7 @@ class QualityClassifier:
         labelled several times gets the mean, and repeated documents count once. With nothing to
         learn from, every text scores 0.5. Other columns are ignored.
         """
+        bound_batches(docs.sparkSession)
         texts = docs.select(id_column, text_column).toDF("id", "text")
         votes = labels.select(id_column, F.col(label_column).cast("double")).toDF("id", "label")
         chosen = (

@@ -1,8 +1,8 @@
-"""Row identity and intermediate tables for operators that compare documents with each other."""
+"""Row identity, intermediate tables and batch sizes, as all corpus operators need them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -10,11 +10,21 @@ from gradeloom.sources.files import child
 from gradeloom.sources.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # So many row keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says how many.
+
+    A batch is held several times over outside the JVM's heap, and whole texts fill it to the limit.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def settle(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared scratch folder, and free the shuffle files that led to them.
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gradeloom.llm.tables import bound_batches
+
 _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 _PARTS = pa.struct(
     [("fields", _HEADERS), ("status", pa.int32()), ("headers", _HEADERS), ("payload", pa.binary())]
@@ -55,6 +57,7 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
     def record_parts(records: pa.Array) -> pa.Array:
         return pa.array([_parts(record.as_py() or b"") for record in records], _PARTS)
 
+    bound_batches(raw.sparkSession)
     parts = raw.select(record_parts(F.col(record_column).cast("binary")).alias("parts"))
     fields = F.col("parts.fields")
     return parts.select(
