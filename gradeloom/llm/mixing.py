@@ -125,7 +125,8 @@ def _importance(doc: Column) -> Column:
 
 
 def _inclusion(doc: Column, level: Column) -> Column:
-    return F.when(doc["size"] > 0, F.least(F.lit(1.0), level * _importance(doc))).otherwise(0.0)
+    chance = F.least(F.lit(1.0), F.zeroifnull(level) * _importance(doc))
+    return F.when(doc["size"] > 0, chance).otherwise(0.0)
 
 
 def _place(inclusion: Column, row: Column, seed: int) -> Column:
