@@ -133,12 +133,24 @@ def tally_within(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ..
     return keys >> 40, keys & mask, counts
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The order that sorts integers. Small ones keep their order in ties.
+
+    Where there are bits to spare, positions ride in them, as a plain sort is several times faster.
+    """
+    bits = len(values).bit_length()
+    if int(values.view(np.uint64).max(initial=0)) >> 63 - bits:
+        return np.argsort(values)
+    return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
+
+
 def sum_by(keys: Sequence[np.ndarray], *values: np.ndarray) -> list[np.ndarray]:
     """The distinct combinations of keys in ascending order, followed by the sums of the values."""
     code = keys[0]
     for key in keys[1:]:
-        code = pd.factorize(code, sort=True)[0] * len(key) + pd.factorize(key, sort=True)[0]
-    order = np.argsort(code)
+        minor, distinct = pd.factorize(key, sort=True)
+        code = pd.factorize(code, sort=True)[0] * len(distinct) + minor
+    order = ascending(code)
     starts = run_starts(code[order])
     firsts = order[starts]
     return [key[firsts] for key in keys] + [np.add.reduceat(v[order], starts) for v in values]

@@ -55,13 +55,15 @@ class Restaurant:
         order = order[np.argsort(customers[order], kind="stable")]
         firsts = customers[order].searchsorted(np.arange(TABULATED_CUSTOMERS + 2))
         log_stirling = np.zeros(1)
-        for seated in range(2, TABULATED_CUSTOMERS + 1):
+        for seated in range(2, min(customers.max(initial=0), TABULATED_CUSTOMERS) + 1):
             joining = log_stirling + np.log(seated - 1 - self.discount * np.arange(1, seated))
             opening = np.append(-np.inf, log_stirling)
             log_stirling = np.logaddexp(np.append(joining, -np.inf), opening)
             dishes = order[firsts[seated] : firsts[seated + 1]]
-            weights = log_stirling + np.outer(np.log(pull[dishes]), np.arange(seated))
-            tables[dishes] += np.argmax(weights + rng.gumbel(size=weights.shape), axis=1)
+            if len(dishes):
+                weights = log_stirling[:, None] + np.outer(np.arange(seated), np.log(pull[dishes]))
+                up_to = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
+                tables[dishes] += (up_to < up_to[-1] * rng.random(len(dishes))).sum(axis=0)
         crowded = order[firsts[-1] :]
         tables[crowded] += self._further_tables(customers[crowded] - 1, pull[crowded], rng)
         return tables

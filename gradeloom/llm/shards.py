@@ -57,7 +57,7 @@ class Shards:
         return cls(count, capacity, -(-count // fan_out))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        return mix(keys) % self.count
+        return (mix(keys) & 0xFFFFFFFF) * self.count >> 32
 
     def send(self, kind: str, to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         """Blocks that take each entry to its shard, once they have been :meth:`delivered`."""
@@ -161,7 +161,7 @@ def _pack(codec: zstandard.ZstdCompressor, columns: Columns) -> bytes:
         steps = np.diff(values, prepend=base) if ascending else values - base
         width = (int(steps.view(np.uint64).max()).bit_length() + 7) // 8
         layout[name] = (len(values), base, ascending, width)
-        planes += [steps.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+        planes += [steps.view(np.uint8)[byte::8].copy() for byte in range(width)]
     stream = codec.compressobj(sum(map(len, planes)))
     body = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
     return b"".join([json.dumps(layout).encode(), b"\n", *body, stream.flush()])
