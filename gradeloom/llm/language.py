@@ -26,6 +26,8 @@ LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 # Profiles go to every task, so a label column with more values than this is refused.
 MAX_LANGUAGES = 1_000
+# A language's n-grams are first ranked in so many parts, which bounds what one task gets to see.
+_HEATS = 32
 # A very long text is counted so many characters at a time.
 _STRETCH = 1 << 19
 
@@ -61,9 +63,13 @@ class LanguageProfiles:
             .groupBy("language", "ngram")
             .agg(F.sum("count").alias("count"))
         )
-        commonest_first = Window.partitionBy("language").orderBy(F.desc("count"), "ngram")
-        ranked = counts.withColumn("rank", F.row_number().over(commonest_first))
-        top = ranked.where(F.col("rank") <= size).limit(MAX_LANGUAGES * size + 1).toArrow()
+
+        def commonest(ngrams: DataFrame, *within: Column) -> DataFrame:
+            order = Window.partitionBy("language", *within).orderBy(F.desc("count"), "ngram")
+            return ngrams.withColumn("rank", F.row_number().over(order)).where(f"rank <= {size}")
+
+        finalists = commonest(counts, F.col("ngram") % _HEATS)
+        top = commonest(finalists).limit(MAX_LANGUAGES * size + 1).toArrow()
         by_language = top.to_pandas().sort_values("rank").groupby("language")["ngram"]
         if by_language.ngroups > MAX_LANGUAGES:
             raise ValueError(f"{language_column} names more than {MAX_LANGUAGES} languages")
