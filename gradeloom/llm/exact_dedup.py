@@ -45,7 +45,8 @@ def exact_duplicates(
     for _ in range(0, (last_holder or 0).bit_length(), rounds_per_shuffle):
         runs = _merge_upwards(runs, rounds_per_shuffle)
 
-    groups = runs.select(F.inline("run"))
+    # An inner explode makes Spark add a "not empty" filter that would merge every run again.
+    groups = runs.select(F.inline_outer("run"))
     return lookup(digests.drop("holder"), groups, ["digest"]).select(
         F.col("id").alias(id_column),
         F.col("keeper.id").alias("keep_id"),
