@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gradeloom.distributed.frames import computed_once
 from gradeloom.llm.tables import bound_batches
 
 _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
@@ -58,7 +59,8 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
         return pa.array([_parts(record.as_py() or b"") for record in records], _PARTS)
 
     bound_batches(raw.sparkSession)
-    parts = raw.select(record_parts(F.col(record_column).cast("binary")).alias("parts"))
+    parsed = computed_once(record_parts(F.col(record_column).cast("binary")))
+    parts = raw.select(parsed.alias("parts"))
     fields = F.col("parts.fields")
     return parts.select(
         header(fields, "warc-record-id").alias("record_id"),
