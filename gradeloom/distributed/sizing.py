@@ -62,10 +62,18 @@ def relevant_rows(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame
     values are hashed into a bitmap of fixed size, which filters the table during its scan. A few
     other values pass as well, with all their rows. A small table is returned as it is.
     """
+    return split_by_relevance(table, column, wanted)[0]
+
+
+def split_by_relevance(
+    table: DataFrame, column: str, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`relevant_rows` of a table, and the others, which surely have no wanted value."""
     if fits_broadcast(table):
-        return table
+        return table, table.limit(0)
     word = F.expr(f"pmod(xxhash64({column}), {_BITMAP_WORDS})")
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({column}), 58)))")
     bitmap = wanted.toDF(column).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap = F.broadcast(bitmap)
+    return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")

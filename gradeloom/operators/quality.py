@@ -31,6 +31,8 @@ FLAGS = [
 # The subject follows from the group, so it adds nothing when grades are compared.
 _WHOLE_GRADE = [name for name in LONG_COLUMNS if name != "materia"]
 
+_SALTS = 16
+
 
 def unmatched_activities(sheet_rows: DataFrame, activities: DataFrame) -> DataFrame:
     """Sheet columns that resolve to no activity, with the number of grades affected."""
@@ -157,6 +159,8 @@ def _add_up(slots: DataFrame, *keys: str) -> DataFrame:
 def _mark_repeated(sheet_rows: DataFrame) -> DataFrame:
     # Students are told apart by a hash here; a collision only adds a row to be compared.
     enrolment = F.xxhash64("modalidad", "uid_grupo", "id_estudiante")
-    rows = sheet_rows.withColumn("_enrolment", enrolment)
-    repeated = count_by(rows, "_enrolment").where("filas > 1").select("_enrolment")
-    return flag_known(rows, "_enrolment", repeated, "repetida").drop("_enrolment")
+    repeated = count_by(sheet_rows, enrolment.alias("hash")).where("filas > 1")
+    # Copies of one row compress so well that Spark would not see their skew, so they are salted.
+    salted = repeated.selectExpr(f"explode(transform(sequence(0, {_SALTS - 1}), n -> hash ^ n))")
+    rows = sheet_rows.withColumn("_salted", enrolment.bitwiseXOR(F.spark_partition_id() % _SALTS))
+    return flag_known(rows, "_salted", salted, "repetida").drop("_salted")

@@ -74,8 +74,10 @@ def star_schema_load(
     def load(table: Table, stored: DataFrame | None = None) -> DataFrame:
         rows = materialize(screened[table]) if stored is None else stored
         breaches = materialize(loading.key_breaches(table, rows, loaded))
-        accepted = loading.accepted_rows(table, rows, breaches)
-        rejected = loading.rejected_rows(table, rows, breaches)
+        suspects, others = loading.with_breaches(rows, breaches)
+        judged = stack([others, materialize(suspects)])
+        accepted = loading.accepted_rows(table, judged)
+        rejected = loading.rejected_rows(table, judged)
         loaded[table], _ = concurrently(
             spark,
             partial(store, accepted, child(folder, table.name)),

@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from gradeloom import cli, schema
+from gradeloom.distributed.frames import stack
 from gradeloom.operators import constraints, loading
 from gradeloom.plans import warehouse
 from gradeloom.schema import ATTENDANCE_LOG as LOG
@@ -115,7 +116,7 @@ def test_grades_are_rounded_half_up_before_they_must_fit(spark):
 
 @pytest.fixture
 def judged_log(spark, configure):
-    """A screened log and its breaches of keys, planned as for tables too large to broadcast."""
+    """A log with the reason against each row, planned as for tables too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     log = [
         mark(1, "S1", "7_1", False),
@@ -130,12 +131,12 @@ def judged_log(spark, configure):
         schema.STUDENTS: spark.sql("SELECT explode(array('7_1', '8_1', '9_1')) AS clave_unica"),
     }
     screened = materialize(loading.screen_rows(LOG, frame(spark, LOG, log)))
-    return screened, loading.key_breaches(LOG, screened, parents)
+    return stack(loading.with_breaches(screened, loading.key_breaches(LOG, screened, parents)))
 
 
 def test_in_the_log_the_latest_valid_row_of_a_mark_is_loaded(judged_log):
-    assert_same_rows(loading.accepted_rows(LOG, *judged_log).select("id"), [(2,)])
-    rejected = loading.rejected_rows(LOG, *judged_log).collect()
+    assert_same_rows(loading.accepted_rows(LOG, judged_log).select("id"), [(2,)])
+    rejected = loading.rejected_rows(LOG, judged_log).collect()
     assert_same_rows(
         [(json.loads(row.fila)["id"], row.motivo, row.regla) for row in rejected],
         [
@@ -149,7 +150,7 @@ def test_in_the_log_the_latest_valid_row_of_a_mark_is_loaded(judged_log):
 
 
 def test_whole_rows_are_shuffled_once_for_all_four_rules(judged_log):
-    plan = loading.accepted_rows(LOG, *judged_log)._jdf.queryExecution().executedPlan()
+    plan = loading.accepted_rows(LOG, judged_log)._jdf.queryExecution().executedPlan()
     pending, wide = [plan.initialPlan()], 0
     while pending:
         node = pending.pop()
