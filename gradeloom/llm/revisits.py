@@ -7,6 +7,9 @@ agree, and its headers are that response's, updated by the new ones (RFC 9111, 4
 
 from __future__ import annotations
 
+import base64
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,20 +44,32 @@ OF_THE_PAYLOAD = (
 _URL = r"(?s)^\s*([A-Za-z][A-Za-z0-9+.-]*://[^/?#\s]*)([^?#]*?)(?:\?([^#]*?))?(?:#.*)?\s*$"
 _DEFAULT_PORT = r"^(?:(http://.*?)\.?(?::80)?|(https://.*?)\.?(?::443)?)$"
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
+_ESCAPE = r"%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
+# Some crawlers record the digest of the 304's own, empty body, which says nothing about the page.
+_DIGESTS_OF_NOTHING = [
+    f"{algorithm}:{encode(hashlib.new(algorithm).digest()).decode().lower().rstrip('=')}"
+    for algorithm in ("md5", "sha1", "sha256", "sha512")
+    for encode in (base64.b16encode, base64.b32encode)
+]
 
 
 def canonical_url(url: Column | str) -> Column:
     """One spelling for URLs that name the same page; null for anything without a scheme.
 
     Scheme and host are lower-cased. Default ports, the fragment and tracking parameters go, the
-    other parameters are sorted, and an empty path becomes ``/``.
+    other parameters are sorted, and an empty path becomes ``/``. Percent escapes and the segments
+    ``.`` and ``..`` are normalised as in RFC 3986, 6.2.2.
     """
-    origin, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
+    spelled = _with_plain_escapes(url)
+    origin, path, query = (F.regexp_extract(spelled, _URL, group) for group in (1, 2, 3))
     wanted = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     parameters = F.concat(F.lit("?"), F.array_join(F.sort_array(wanted), "&"))
     return F.concat(
         F.regexp_replace(F.lower(F.nullif(origin, F.lit(""))), _DEFAULT_PORT, "$1$2"),
-        F.regexp_replace(path, r"\A\z", "/"),
+        F.regexp_replace(_without_dot_segments(path), r"\A\z", "/"),
         F.regexp_replace(parameters, r"\A\?\z", ""),
     )
 
@@ -65,8 +80,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Beside the revisit's ``record_id``, ``target_uri``, ``url`` (canonical) and ``warc_date`` come
     ``original_id`` and ``original_date`` of the response that was found, and the ``outcome``:
 
-    * ``resolved``: a validator that both have agrees. The payload digest is tried first, then
-      the entity tag, then the time of the last modification.
+    * ``resolved``: a validator that both have agrees. The payload digest is tried first, unless
+      it is that of an empty body, then the entity tag, then the time of the last modification.
     * ``assumed``: they have none in common, so nothing speaks for or against the response.
     * ``mismatch``: the validator differs; the page changed in a crawl that is not in the archive.
     * ``no_original``: no response with status 200 is strictly earlier, or URL or date are null.
@@ -108,6 +123,34 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_escapes(url: Column | str) -> Column:
+    """The URL with needless escapes decoded, and the others in upper case."""
+
+    def respelled(piece: Column) -> Column:
+        head = F.substring(piece, 1, 3)
+        plain = (
+            F.when(head.rlike(_NEEDLESS_ESCAPE), F.unhex(F.substring(piece, 2, 2)).cast("string"))
+            .when(head.rlike(_ESCAPE), F.upper(head))
+            .otherwise(head)
+        )
+        return F.concat(plain, F.substr(piece, F.lit(4)))
+
+    joined = F.array_join(F.transform(F.split(url, f"(?={_ESCAPE})"), respelled), "")
+    return F.coalesce(F.when(F.contains(url, F.lit("%")), joined), url)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path that ``.`` and ``..`` lead to; nothing lies above the root."""
+
+    def walk(walked: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(walked, r"/[^/]*\z", "")
+        onward = F.concat(walked, segment)
+        return F.when(segment == "/.", walked).when(segment == "/..", parent).otherwise(onward)
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "(?=/)")
+    return F.aggregate(segments, F.lit(""), walk)
+
+
 def _with_latest_response(stored: DataFrame) -> DataFrame:
     """The as-of join: revisits with ``original_key``, from one pass along each URL's timeline.
 
@@ -149,7 +192,8 @@ def _outcome() -> Column:
     same_time = header("headers", "last-modified") == header("original.headers", "last-modified")
     new_digest, old_digest = F.lower("payload_digest"), F.lower("original.payload_digest")
     same_algorithm = F.substring_index(new_digest, ":", 1) == F.substring_index(old_digest, ":", 1)
-    agrees = F.coalesce(F.when(same_algorithm, new_digest == old_digest), same_tag, same_time)
+    telling = same_algorithm & ~F.rtrim(new_digest, F.lit("=")).isin(_DIGESTS_OF_NOTHING)
+    agrees = F.coalesce(F.when(telling, new_digest == old_digest), same_tag, same_time)
     verdicts = F.create_map(F.lit(True), F.lit("resolved"), F.lit(False), F.lit("mismatch"))
     judged = F.coalesce(verdicts[agrees], F.lit("assumed"))
     return F.when(F.isnull("original"), "no_original").otherwise(judged)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +25,19 @@ _PARTS = pa.struct(
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b")
 _BATCH_BYTES = 16 << 20
+_RAW = pa.schema([("file", pa.string()), ("record", pa.binary())])
+
+_GZIP_START = b"\x1f\x8b\x08"
+_PADDING = re.compile(rb"\0*")
+# So many compressed bytes inflate to about 16 MB at the very most.
+_INFLATE_BYTES = 16 << 10
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``record`` of all archives at a path, plain or gzipped, with a task per file.
+    """The ``file`` and raw ``record`` of all archives at a path, plain or gzipped.
+
+    A stretch of gzip members that are cut short or fail their checksum gives one null record, by
+    which damaged files can be listed, and reading goes on at the next sound member.
 
     Spark reads each file whole, so files should keep to the customary size of about a gigabyte.
     """
@@ -33,17 +45,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
         for batch in batches:
-            for content in batch["content"]:
-                for record in _split(content.as_py()):
-                    records.append(record)
-                    size += len(record)
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+                for record in _records(content.as_py()):
+                    records.append({"file": file, "record": record})
+                    size += len(record or b"")
                     if size >= _BATCH_BYTES:
-                        yield pa.record_batch({"record": records})
+                        yield pa.RecordBatch.from_pylist(records, _RAW)
                         records, size = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
+        yield pa.RecordBatch.from_pylist(records, _RAW)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("content").mapInArrow(split_files, "record binary")
+    return files.select("path", "content").mapInArrow(split_files, "file string, record binary")
 
 
 def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
@@ -81,11 +93,37 @@ def header(headers: Column | str, name: str) -> Column:
     return F.nullif(first["value"], F.lit(""))
 
 
-def _split(content: bytes) -> Iterator[bytes]:
-    """The records of a file. Text between records is skipped, and a short last one kept."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def _records(content: bytes) -> Iterator[bytes | None]:
+    """The records of a file. Members are checked first, as a checksum only follows its data."""
+    if not content.startswith(_GZIP_START):
+        yield from _split(io.BytesIO(content))
+        return
+    start = 0
+    while start >= 0:
+        end = start
+        while following := _next_member(content, end):
+            end = following
+        yield from _split(gzip.GzipFile(fileobj=io.BytesIO(content[start:end])))
+        still_damaged = 0 < start == end
+        if end < len(content) and not still_damaged:
+            yield None
+        start = content.find(_GZIP_START, end + 1)
+
+
+def _next_member(content: bytes, start: int) -> int | None:
+    """Where the file goes on after the gzip member at ``start``, if there is a sound one."""
+    codec = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    with suppress(zlib.error):
+        for at in range(start, len(content), _INFLATE_BYTES):
+            piece = content[at : at + _INFLATE_BYTES]
+            codec.decompress(piece)
+            if codec.eof:
+                return _PADDING.match(content, at + len(piece) - len(codec.unused_data)).end()
+    return None
+
+
+def _split(stream: BinaryIO) -> Iterator[bytes]:
+    """Cut a stream into records. Text between them is skipped, and a short last one kept."""
     for line in stream:
         if line.startswith(b"WARC/"):
             lines = [line]

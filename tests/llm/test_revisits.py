@@ -39,6 +39,10 @@ def test_canonical_urls(spark):
         " https://site.test.:443/A/b?z=1&utm_source=x&a=2#top ": "https://site.test/A/b?a=2&z=1",
         "https://site.test:80/?fbclid=1": "https://site.test:80/",
         "http://site.test:8080?": "http://site.test:8080/",
+        "http://site.test/%7eana/%41%2fb%c3%b1?q=%61%26": "http://site.test/~ana/A%2Fb%C3%B1?q=a%26",
+        "http://site.test/100%/%zz%2541%4": "http://site.test/100%/%zz%2541%4",
+        "http://site.test/a/b/./../c//d/..": "http://site.test/a/c//",
+        "http://site.test/../a/%2E%2e/.b/...?to=/../x": "http://site.test/.b/...?to=/../x",
         "site.test/page": None,
         None: None,
     }
@@ -74,9 +78,11 @@ def test_a_payload_digest_overrules_the_headers(spark):
 
     url, tag = "http://a.test/", ['ETag: "a"']
     records = [with_digest(record("full", url, 1, 200, tag), b"sha1:AAAA")]
-    for digest in ("sha1:aaaa", "sha1:BBBB", "sha256:CCCC"):
+    of_nothing = "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    for digest in ("sha1:aaaa", "sha1:BBBB", "sha256:CCCC", of_nothing):
         records.append(with_digest(record(digest, url, 2, 304, tag), digest.encode()))
     outcomes = dict(resolved(spark, records).select("record_id", "outcome").collect())
+    assert outcomes.pop(of_nothing) == "resolved"
     assert outcomes == {"sha1:aaaa": "resolved", "sha1:BBBB": "mismatch", "sha256:CCCC": "resolved"}
 
 
@@ -138,3 +144,25 @@ def test_archives_are_read_back_record_for_record(spark, tmp_path):
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[3:])))
     read = [bytes(row.record) + b"\r\n\r\n" for row in read_warc(spark, str(tmp_path)).collect()]
     assert sorted(read) == sorted(records)
+
+
+def test_damage_is_reported_and_costs_only_the_damaged_members(spark, tmp_path):
+    rng = random.Random(3)
+    records = [record(n, "http://a.test/", n, 200, payload=rng.randbytes(40_000)) for n in range(3)]
+    first, second, third = map(gzip.compress, records)
+    joined = b"".join(records)
+    # Deliberately corrupted archives, made up for this test, and the records that each still has.
+    archives = {
+        "flipped": (first + second[:999] + bytes([second[999] ^ 1]) + second[1000:] + third, "0-2"),
+        "cut": (first + second + third[:-9], "01-"),
+        "spliced": (first[:500] + second[:40] + third, "-2"),
+        "padded": (first + bytes(9) + second + third + bytes(512), "012"),
+        "in_blocks": (gzip.compress(joined[:50_000]) + gzip.compress(joined[50_000:]), "012"),
+    }
+    for name, (content, _) in archives.items():
+        (tmp_path / name).write_bytes(content)
+    signs = {raw[:-4]: str(number) for number, raw in enumerate(records)} | {None: "-"}
+    found = dict.fromkeys(archives, "")
+    for row in read_warc(spark, str(tmp_path)).toArrow().to_pylist():
+        found[row["file"].rpartition("/")[2]] += signs[row["record"]]
+    assert found == {name: left for name, (_, left) in archives.items()}
