@@ -19,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gradeloom.distributed.frames import computed_once
 from gradeloom.llm.arrays import PLAIN, SPACE, Texts, Words, offsets, portions
 from gradeloom.llm.tables import bound_batches, free_name, settle
-from gradeloom.llm.text import utf8
+from gradeloom.llm.text import plain_words, utf8
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 # The automaton takes about 80 bytes of a Python worker's memory per byte of its windows.
 MAX_WINDOW_BYTES = 8 << 20
+# Items are dealt to automata in pieces of so many windows, so that a long one cannot overfill any.
+_PIECE_WINDOWS = 256
+# A character for each byte, which keeps even ill-formed text as it is.
+_BYTEWISE = "ISO-8859-1"
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "start", "end")])
 _OVERLAP = pa.struct(
@@ -61,11 +66,13 @@ def mark_overlap(
     judged by its whole text alone; null has no words. A column named like ``output`` is replaced.
 
     The benchmark is measured before it is broadcast. If its windows exceed ``max_window_bytes``
-    it is split into parts of about that size, with one scan per part and the same result.
+    it is split into parts of about that size, also within a long item, with one scan per part and
+    the same result.
     """
     bound_batches(docs.sparkSession)
     texts = F.explode(F.array(*map(utf8, item_text_columns)))
-    items = benchmark.select(F.col(item_id_column).cast("string"), texts).toDF("id", "text")
+    whole = benchmark.select(F.col(item_id_column).cast("string"), texts).toDF("id", "text")
+    items = _in_pieces(whole, window)
     item_bytes = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     parts = -(-item_bytes * window // max_window_bytes)
 
@@ -92,6 +99,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return marked.where(~is_contaminated(F.col(overlap))).drop(overlap)
 
 
+def _in_pieces(items: DataFrame, window: int) -> DataFrame:
+    """Cut texts into pieces that overlap just enough for each window to lie in exactly one."""
+
+    def piece(first: Column) -> Column:
+        words = F.slice("words", first + 1, _PIECE_WINDOWS + window - 1)
+        return F.encode(F.array_join(words, " "), _BYTEWISE)
+
+    worded = items.withColumn("words", computed_once(plain_words(F.decode("text", _BYTEWISE))))
+    last = F.greatest(F.size("words") - window, F.lit(0))
+    firsts = F.sequence(F.lit(0), last, F.lit(_PIECE_WINDOWS))
+    return worded.select("id", F.explode(F.transform(firsts, piece)).alias("text"))
+
+
 def _scan(items: Broadcast, window: int, text: Column, earlier: Column) -> Column:
     """The overlap of a text with the items, merged with what earlier scans have found."""
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gradeloom.llm import queries
+from gradeloom.llm import decontamination, queries
 from gradeloom.llm.decontamination import drop_contaminated, mark_overlap
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -60,6 +60,22 @@ def test_overlap_equals_brute_force_in_one_scan_or_several(spark, max_window_byt
             assert plain_words(text[span.start : span.end]) == words
 
 
+def test_a_very_long_item_is_shared_among_automata_and_loses_no_window(spark, monkeypatch):
+    words = [f"W{number}é" for number in range(3_000)]
+    sizes, scan = [], decontamination._scan
+
+    def measuring(items, *rest):
+        sizes.append(sum(len(text) for _, text in items.value))
+        return scan(items, *rest)
+
+    monkeypatch.setattr(decontamination, "_scan", measuring)
+    docs = documents(spark, [(at, " ".join(words[at : at + 13])) for at in range(len(words))])
+    item = documents(spark, [(1, ", ".join(words))], ITEMS)
+    hits = mark_overlap(docs, item, max_window_bytes=90_000).select("doc_id", "overlap.n_hit")
+    assert [row.n_hit for row in sorted(hits.collect())] == [13] * (len(words) - 12) + [0] * 12
+    assert max(sizes) < 0.7 * sum(sizes)
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "Ça 😀 — WHAT,  is\n2+2?! Perhaps: it's FOUR. Not fourteen."
     items = documents(spark, [("q1", "What is 2 + 2?", "four")], "name string, q string, a string")
@@ -84,6 +100,8 @@ def test_empty_tables_and_ill_formed_bytes(spark):
     # Deliberately not UTF-8.
     broken = docs.withColumn("text", F.expr("string(X'FF2061')"))
     assert mark_overlap(broken, items).select("overlap.n_words", "overlap.n_hit").first() == (2, 1)
+    with_itself = mark_overlap(broken, broken.toDF("item_id", "text"))
+    assert with_itself.select("overlap.n_hit").first() == (2,)
 
 
 def test_the_query_equals_brute_force_on_the_sample_corpus(spark, medium_dir):
