@@ -126,8 +126,7 @@ class JaccardJoin:
         Rows with equal sets appear under the smallest of their ids; see :meth:`copies`. This can
         be as large as the square of a group of near copies, which :meth:`groups` avoids.
         """
-        alone = self._prefixes().selectExpr("*", "row AS part", "centre AS main_part")
-        linked = self._linked(self._pairs_across_parts(alone))
+        linked = self._all_links()
         named = self._with_id(self._with_id(linked, "one", "left_id"), "other", "right_id")
         return named.selectExpr("left_id", "right_id", "overlap", "overlap / united AS jaccard")
 
@@ -136,6 +135,24 @@ class JaccardJoin:
         named = self._with_id(self.members, "original", "original_id")
         return named.select(F.col("id").alias(self.id_column), "original_id")
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: its id and ``n_links``, the number of other rows that it is linked to.
+
+        Copies are counted without being paired. Different sets cost as much as in :meth:`links`.
+        """
+        copies = self.members.where("size > 0").groupBy("original").count()
+        ends = self._all_links().selectExpr("stack(2, one, other, other, one) AS (near, original)")
+        across = lookup(ends, copies, ["original"], "inner").select("near", "count")
+        partners = copies.selectExpr("original", "count - 1 AS count").union(across)
+        totals = partners.groupBy("original").agg(F.sum("count").alias("n_links"))
+        return lookup(self.members, totals, ["original"]).select(
+            F.col("id").alias(self.id_column), F.zeroifnull("n_links").alias("n_links")
+        )
+
+    def _all_links(self) -> DataFrame:
+        alone = self._prefixes().selectExpr("*", "row AS part", "centre AS main_part")
+        return self._linked(self._pairs_across_parts(alone))
+
     def _reaches(self, overlap: str, size: str, other_size: str) -> Column:
         both = f"{size} + {other_size}"
         return F.expr(f"{100 + self.percent} * {overlap} >= {self.percent} * ({both})")

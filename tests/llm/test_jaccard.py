@@ -73,6 +73,9 @@ def test_groups_and_links_equal_brute_force(
     found = {(row.left_id, row.right_id): row.overlap for row in join.links().collect()}
     assert found == {pair: overlap for pair, overlap in links.items() if set(pair) <= originals}
 
+    ends = Counter(doc_id for pair in links for doc_id in pair)
+    assert sorted(join.link_counts().collect()) == sorted((key, ends[key]) for key in texts)
+
 
 def test_exactly_three_quarters_links_and_odd_ids_are_rows_of_their_own(spark):
     rows = [(7, "a b c d e f g h"), (7, "a b c d e f g h"), (None, "a b c d e f g")]
