@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # The bitmap has at most this many rows of two numbers. With five million values wanted, it lets
 # one other value in fourteen through.
@@ -71,8 +72,12 @@ def split_by_relevance(
     """The :func:`relevant_rows` of a table, and the others, which surely have no wanted value."""
     if fits_broadcast(table):
         return table, table.limit(0)
-    word = F.expr(f"pmod(xxhash64({column}), {_BITMAP_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({column}), 58)))")
+    # Neighbouring integers share a word, so that row numbers need up to 64 times fewer words.
+    counted = isinstance(table.schema[column].dataType, IntegralType)
+    number = f"bigint({column})" if counted else f"xxhash64({column})"
+    block = f"xxhash64(shiftright({number}, 6))"
+    word = F.expr(f"pmod({block}, {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(({number} & 63) ^ shiftrightunsigned({block}, 58)))")
     bitmap = wanted.toDF(column).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     bitmap = F.broadcast(bitmap)
