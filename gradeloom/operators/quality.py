@@ -112,11 +112,10 @@ def flag_fact_rows(
 
     ``screened`` is read several times, so pass a stored table, and its :func:`exact_duplicates`.
     """
-    carried = "estudiante_inexistente"
-    singles = resolve_grades(screened.where("NOT repetida"), activities, sessions, carried)
+    resolved = resolve_grades(screened, activities, sessions, "estudiante_inexistente", "repetida")
     # Inside a struct null equals null, which is how duplicates are defined.
     whole = F.struct(*_WHOLE_GRADE).alias("_whole")
-    suspects = unpivot_grades(screened.where("repetida"), carried).select("*", whole)
+    suspects = resolved.where("repetida").select("*", whole)
     compared = lookup(suspects, duplicates.select(whole, "copias"), ["_whole"])
     flags = {
         "sin_actividad": F.isnull("uid_actividad"),
@@ -126,10 +125,10 @@ def flag_fact_rows(
         "duplicada": F.isnotnull("copias"),
     }
     return (
-        stack([singles, resolve_ids(compared.drop("_whole"), activities, sessions)])
+        stack([resolved.where("NOT repetida"), compared.drop("_whole")])
         .withColumns(flags)
         .withColumn("valida", F.expr(f"NOT ({' OR '.join(FLAGS)})"))
-        .drop("copias")
+        .drop("copias", "repetida")
     )
 
 
