@@ -25,7 +25,10 @@ from tests.datasets import IN_PERSON_SHEET, ONLINE_SHEET, mark, write_folder
 
 QUERIES = available_queries()
 FEB_3, FEB_4, FEB_10 = (date(2025, 2, day) for day in (3, 4, 10))
-DECIDED = datetime(2025, 3, 1)
+DECIDED, RESENT = datetime(2025, 3, 1), datetime(2025, 3, 9)
+BANDS = "NULO_PLAG DEFICIENTE INSUFICIENTE ACEPTABLE SOBRESALIENTE EXCELENTE".split()
+# Pearson's r of the three pairs of attendance and mean grade.
+OVERALL_R = (-19 / 24) / (0.5 * 613 / 216) ** 0.5
 
 
 def at(day: int, hour: int) -> datetime:
@@ -86,9 +89,9 @@ TABLES = {
     ],
     schema.RESENT_FILES: named(
         "id_hoja modalidad guardado_en contenido",
-        (1, "V", datetime(2025, 3, 9), "uid_grupo,id_estudiante,quiz_1\nAM_1,1,1.5\nAM,5,2.5\n"),
-        (2, "V", datetime(2025, 3, 9), "uid_grupo;id_estudiante\n"),
-        (3, "P", datetime(2025, 3, 9), "uid_grupo,id_estudiante,Quiz 1\nBIO_2,1,2\n"),
+        (1, "V", RESENT, "uid_grupo,id_estudiante,quiz_1\nAM_1,1,1.5\nAM,5,2.5\n"),
+        (2, "V", RESENT, "uid_grupo;id_estudiante\n"),
+        (3, "P", RESENT, "uid_grupo,id_estudiante,Quiz 1\nBIO_2,1,2\n"),
     ),
     schema.DECISIONS: named(
         f"id_decision decidido_en {STUDENT} uid_actividad cod_feedback",
@@ -204,6 +207,74 @@ EXPECTED = {
         ("3_1", "Q", None, 3, FEB_3, "SIN_FILA"),
         ("1_1", "X", 2.0, 0, None, "SIN_ENTREGA"),
     ],
+    "run_summary": [(12, 2, 100 / 6)],
+    "grade_audit_trail": [
+        ("V", "AM_1", "1", "1_1", 2, 2.6, 0.9, 2.8, 0.2, True),
+        ("V", "AM_1", "2", "2_1", 2, 2.0, 0.9, None, None, None),
+        ("V", "AM_1", "2", "2_1", 2, 5.0, 0.9, None, None, None),
+        ("V", "AM_1", "9", "9_1", 2, 2.7, 0.9, None, None, None),
+        ("V", "AM", "5", None, 2, 0.4, 0.9, None, None, None),
+        ("P", "BIO_2", "1", "1_2", 2, 3.5, 1.0, 4.0, 0.5, True),
+    ],
+    "feedback_code_usage": [("A1", 1, 1, 1), ("B1", 2, 2, 0)],
+    "feedback_review_progress": [
+        ("AM", "NULO_PLAG", 1, 0, 1, 0, None),
+        ("AM", "DEFICIENTE", 1, 0, 1, 0, None),
+        ("AM", "INSUFICIENTE", 2, 0, 2, 0, None),
+        ("AM", "ACEPTABLE", 1, 1, 0, 1, 1.0),
+        ("AM", "EXCELENTE", 2, 0, 2, 0, None),
+        ("BIO", "ACEPTABLE", 2, 0, 2, 0, None),
+    ],
+    "attendance_grade_correlation": [
+        ("GLOBAL", 3, OVERALL_R, -19 / 12, 145 / 36 + 19 / 24),
+        ("V", 2, -1.0, -14 / 3, 16 / 3),
+        ("P", 1, None, None, None),
+    ],
+    "correlation_by_subject": [
+        ("AM", "V", 2, 0.25, 25 / 6, -1.0, -14 / 3),
+        ("BIO", "P", 1, 1.0, 3.75, None, None),
+    ],
+    "risk_against_grades": [
+        ("V", "Moderado", "INSUFICIENTE", 1, 1.0),
+        ("V", "Crítico", None, 1, 1.0),
+        ("P", "Bajo", "ACEPTABLE", 1, 1.0),
+    ],
+    "grade_by_presence": [
+        ("Q", "PRESENTE", 1, 4.0),
+        ("Q", "AUSENTE", 2, 5.0),
+        ("Q", "SIN_MARCA", 2, 2.0),
+        ("X", "SIN_MARCA", 2, 2.5),
+        ("B", "PRESENTE", 1, 3.5),
+    ],
+    "attendance_by_modality": [("V", 2, 0.25), ("P", 1, 1.0)],
+    "attendance_by_source": [
+        ("V", None, 2, 1, 1, 2, 0.5),
+        ("V", "QR", 1, 0, 1, 1, 0.0),
+        ("P", None, 1, 1, 1, 1, 1.0),
+        (None, None, 1, 1, 1, 1, 1.0),
+    ],
+    "grade_files_ingest": [
+        (1, 1, "QUIZ1", "V", "AM_1", "AM", "1_1", 1.5),
+        (1, 2, "QUIZ1", "V", "AM", "AM", None, 2.5),
+    ],
+    "grade_change_history": [("V", "AM_1", "1_1", "QUIZ1", 1, False, 4.0, 1.5, RESENT, None)],
+    "miscoded_groups": [("AM_1", "AM_7", 1, 2)],
+    "group_alias_clusters": [("AM_1", "AM_1", 2), ("AM_7", "AM_1", 2)],
+    "orphan_session_candidates": [
+        ("AM_1", "2", 1, "S2", 2),
+        ("AM", "1", 0, None, 0),
+        ("AM", "2", 0, None, 0),
+    ],
+    "band_distribution": [
+        (*course, band, place, count, count / sum(counts))
+        for *course, counts in [("AM", "V", (1, 1, 2, 1, 0, 2)), ("BIO", "P", (0, 0, 0, 2, 0, 0))]
+        for place, (band, count) in enumerate(zip(BANDS, counts), start=1)
+    ],
+    "group_scorecard": [
+        ("AM_1", 8, 12.5, 4.0, 3, 2, 2, 0.25),
+        ("AM", 2, 0.0, None, 0, 0, 0, None),
+        ("BIO_2", 2, 50.0, 3.5, 1, 1, 0, 1.0),
+    ],
 }
 
 
@@ -221,6 +292,75 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, campus, name):
     assert_same_rows(QUERIES[name](spark, campus), EXPECTED[name])
 
 
+def test_only_cells_that_are_neither_missing_nor_numbers_are_unreadable(spark, tmp_path):
+    unreadable, others = ["4,5", "NP", "NP", "-", "3..8", " ", " NA"], ["NA", " 3.5 ", "45", None]
+    rows = named("uid_grupo id_estudiante quiz_1", *(("AM_1", "1", c) for c in unreadable + others))
+    found = QUERIES["unreadable_grades"](spark, write_folder(tmp_path, {ONLINE_SHEET: rows}))
+    assert_same_rows(found, [("V", "AM_1", "1_1", "QUIZ1", cell) for cell in unreadable])
+
+
+def test_a_team_counts_each_member_once_with_their_best_grade(spark, tmp_path):
+    members = [("1", "E1", "3"), ("1", "E1", "4"), ("1", "E1", "45"), ("2", "E1", "5")]
+    members += [("3", "E1", "NP"), ("4", "e1", None), ("5", "N/A", "2")]
+    columns = "uid_grupo id_estudiante grupo_proyecto aca_final"
+    rows = named(columns, *(("A_1", *member) for member in members))
+    found = QUERIES["team_grade_spread"](spark, write_folder(tmp_path, {ONLINE_SHEET: rows}))
+    expected = [("E1", 3, 2, 4.0, 4.5, 5.0, True), ("e1", 1, 0, None, None, None, False)]
+    assert_same_rows(found, [("V", "A_1", *team) for team in expected])
+
+
+def test_each_headcount_gets_the_first_state_that_applies(spark, tmp_path):
+    counts = [("A", 1, 2), ("A", 3, 1), ("B", 1, 2), ("C", None, 1), ("D", None, None)]
+    tables = {
+        schema.SESSIONS: named("uid_sesion asistentes inscritos", *counts),
+        schema.ATTENDANCE_LOG: [mark(n, session, "1_1", True) for n, session in enumerate("ABCE")],
+    }
+    expected = [
+        ("A", 1, 1, 1, 1, "COINCIDE"),
+        ("B", 1, 2, 1, 1, "DIFIERE"),
+        ("C", None, 1, 1, 1, "SIN_CONTEO"),
+        ("D", None, None, None, None, "SIN_MARCAS"),
+        ("E", None, None, 1, 1, "SIN_REGISTRO"),
+    ]
+    found = QUERIES["headcount_reconciliation"](spark, write_folder(tmp_path, tables))
+    assert_same_rows(found, expected)
+
+
+def test_names_differ_by_order_and_punctuation_but_not_by_case_or_accents(spark, tmp_path):
+    names = [" ANA\xa0 núnez", "anita", "Núñez Ana", "Núñez Ana", "Ana, Núñez", " ", None]
+    log = [mark(n, "S1", "1_1", True) | {"nombre": name} for n, name in enumerate(names)]
+    registered = [("1_1", "Ana Núñez"), ("1_1", "Anita"), ("2_1", " ")]
+    tables = {
+        schema.STUDENTS: named("clave_unica nombre", *registered),
+        schema.ATTENDANCE_LOG: [*log, *log, mark(9, "S1", "2_1", True) | {"nombre": "Luis"}],
+    }
+    found = QUERIES["name_mismatches"](spark, write_folder(tmp_path, tables))
+    assert_same_rows(found, [("1_1", "Núñez Ana", 2), ("1_1", "Ana, Núñez", 1)])
+
+
+def test_emails_chain_ids_unless_more_than_five_share_one(spark, tmp_path):
+    uses = [("2", "a@x.test"), ("10", " A@X.test"), ("10", "b@x.test"), ("3", "b@x.test")]
+    uses += [(person, "five@x.test") for person in "abcde"]
+    uses += [(person, email) for person in "uvwxyz" for email in ("six@x.test", None)]
+    students = named("id_estudiante email", *uses, ("u", " "), ("v", " "), (None, "five@x.test"))
+    folder = write_folder(tmp_path, {schema.STUDENTS: students})
+    people = [["10", "2", "3"], "abcde", *"uvwxyz"]
+    expected = [(one, ids[0], len(ids)) for ids in people for one in ids]
+    assert_same_rows(QUERIES["student_identity_clusters"](spark, folder), expected)
+
+
+def test_the_headers_of_rejected_files_are_audited_too(spark, campus):
+    audit = QUERIES["file_header_audit"](spark, campus)
+    lacks_quiz = "array_contains(ausentes, 'QUIZ_1')"
+    shown = ["id_hoja", "aceptada", "columnas", lacks_quiz, "desconocidas"]
+    expected = [
+        (1, True, ["UID_GRUPO", "ID_ESTUDIANTE", "QUIZ_1"], False, []),
+        (2, False, ["UID_GRUPO;ID_ESTUDIANTE"], True, ["UID_GRUPO;ID_ESTUDIANTE"]),
+        (3, True, ["UID_GRUPO", "ID_ESTUDIANTE", "QUIZ 1"], True, ["QUIZ 1"]),
+    ]
+    assert_same_rows(audit.selectExpr(*shown), expected)
+
+
 def test_every_fact_row_has_its_flags(spark, campus):
     flagged = QUERIES["fact_row_flags"](spark, campus).collect()
     names = [*FLAGS, "valida"]
@@ -294,8 +434,7 @@ def test_charts_get_their_labels_and_the_numbers_behind_them(spark, campus, tmp_
         for name in (charts.MEANS, charts.FITS)
     )
     assert_same_rows(means.select("modalidad", "tasa_media"), [("V", 0.25), ("P", 1.0)])
-    overall = (-19 / 24) / (0.5 * 613 / 216) ** 0.5
-    assert_same_rows(fits.select("r"), [(overall,), (-1.0,), (None,)])
+    assert_same_rows(fits.select("r"), [(OVERALL_R,), (-1.0,), (None,)])
 
 
 @pytest.mark.parametrize(
