@@ -75,7 +75,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ``inclusion``, its chance of a copy beyond the whole ones.
     """
     described = docs.select(F.col(recipe.id_column).alias("id"), _described(recipe).alias("doc"))
-    sized = with_row_key(settle(described.select("id", "doc.*")), "id")
+    stored = settle(described.select("id", "doc.*"))
+    sized = with_row_key(stored, "id", ties=F.struct(*stored.columns[1:]))
     ruled = lookup(sized, _source_rules(sized, recipe), ["source"])
     doc, rule = F.struct("size", "importance"), F.col("rule")
     return ruled.withColumn("copies", _copies(doc, F.col("row"), rule, recipe.seed)).select(
@@ -97,7 +98,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     key, doc, source, rule, copy = (
         free_name(docs, name) for name in ("row_key", "doc", "source_key", "rule", "copy")
     )
-    keyed = with_row_key(docs, recipe.id_column, key)
+    keyed = with_row_key(docs, recipe.id_column, key, ties=_described(recipe))
     described = keyed.withColumn(doc, computed_once(_described(recipe)))
     rules = _source_rules(settle(described.select(F.col(key).alias("row"), f"{doc}.*")), recipe)
     ruled = described.withColumn(source, F.col(doc).source).join(rules.toDF(source, rule), source)

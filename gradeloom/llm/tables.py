@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from gradeloom.distributed.numbering import with_serial_ids
 from gradeloom.sources.files import child
 from gradeloom.sources.scratch import scratch_folder
 
@@ -50,20 +51,26 @@ def free_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def with_row_key(rows: DataFrame, id_column: str, key: str = "row") -> DataFrame:
+def with_row_key(
+    rows: DataFrame, id_column: str, key: str = "row", ties: Column | None = None
+) -> DataFrame:
     """Add a ``bigint`` that tells all rows apart and sorts like their ids, with null ids last.
 
     Integer ids that are all filled and distinct are their own keys. Otherwise the rows are
-    numbered, ties in an order fixed by their content, and stored so that the numbers stay put.
+    ranked, equal ids by ``ties`` and then by content, and stored so that the ranks stay put. The
+    keys depend on the rows alone, not on how they are partitioned, so they can seed random draws.
     """
     ident = F.col(id_column)
     if isinstance(rows.select(ident).schema[0].dataType, IntegralType):
         uses = rows.groupBy(ident.alias("id")).count()
         if not uses.where("id IS NULL OR count > 1").count():
             return rows.withColumn(key, ident.cast("long"))
-    hashed = rows.withColumn(key, F.xxhash64(F.to_json(F.struct("*"))))
-    ordered = hashed.orderBy(ident.asc_nulls_last(), key)
-    return settle(ordered.withColumn(key, F.monotonically_increasing_id()))
+    whole = F.struct("*")
+    # The partition number only orders equal rows, so that many of them can span several tasks.
+    order = [F.lit(ties), F.xxhash64(F.to_json(whole)), F.spark_partition_id()]
+    packed = rows.select(whole, ident, *order).toDF("row", "id", "ties", "content", "partition")
+    ordered = packed.orderBy(F.asc_nulls_last("id"), "ties", "content", "partition").select("row")
+    return with_serial_ids(ordered, "rank").select("row.*", F.col("rank").alias(key))
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

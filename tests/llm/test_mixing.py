@@ -65,6 +65,18 @@ def test_targets_are_met_whatever_the_order_of_the_rows(spark):
     assert again == found
 
 
+def test_null_and_repeated_ids_are_drawn_alike_however_they_are_partitioned(spark, configure):
+    rng = random.Random(4)
+    ids = [None, *range(40)]
+    rows = [(rng.choice(ids), "word " * rng.randrange(1, 30), "one") for _ in range(200)]
+    docs = with_clashing_columns(documents(spark, rows + rows[:1] * 100, SOURCED))
+    plan = plan_mix(docs, queries.MIX_RECIPE).collect()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    mixed = mix(docs.repartition(3), queries.MIX_RECIPE).collect()
+    planned = Counter((row.doc_id, row.size) for row in plan for _ in range(row.copies))
+    assert Counter((row.doc_id, len(row.text.split())) for row in mixed) == planned
+
+
 def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     docs = spark.range(9_000).selectExpr(
         "id AS doc_id", "'two words' AS text", "'s' AS source", "array(1, 3, 50)[id % 3] AS worth"
