@@ -16,7 +16,7 @@ _PLACE_BITS = 33
 
 
 def with_serial_ids(rows: DataFrame, name: str = "id") -> DataFrame:
-    """Put the numbers 1 to N in a new first column, in no particular order and without a shuffle.
+    """Put the numbers 1 to N in a new first column, in the frame's order and without a shuffle.
 
     Each task numbers its own rows, and the result is stored before anything is counted. A task
     that is retried later therefore reads the same numbers back, where computing them again could
