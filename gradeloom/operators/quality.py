@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradeloom import rules
 from gradeloom.distributed.frames import count_by, flag_known, lookup, stack
 from gradeloom.functions.grading import on_scale
+from gradeloom.functions.text import group_subject
 from gradeloom.operators.fact import ACTIVITY_KEY, SESSION_KEY, resolve_grades, resolve_ids
 from gradeloom.operators.sheets import (
     ENROLMENT_COLUMNS,
@@ -112,11 +113,16 @@ def flag_fact_rows(
 
     ``screened`` is read several times, so pass a stored table, and its :func:`exact_duplicates`.
     """
-    resolved = resolve_grades(screened, activities, sessions, "estudiante_inexistente", "repetida")
+    carried = "estudiante_inexistente"
+    singles = resolve_grades(screened.where("NOT repetida"), activities, sessions, carried)
     # Inside a struct null equals null, which is how duplicates are defined.
     whole = F.struct(*_WHOLE_GRADE).alias("_whole")
-    suspects = resolved.where("repetida").select("*", whole)
-    compared = lookup(suspects, duplicates.select(whole, "copias"), ["_whole"])
+    suspects = unpivot_grades(screened.where("repetida"), carried).select("*", whole)
+    # A duplicate is resolved once for all its copies, which would otherwise crowd its session.
+    with_subject = duplicates.withColumn("materia", group_subject("uid_grupo"))
+    ids = resolve_ids(with_subject, activities, sessions).select("*", whole).drop(*LONG_COLUMNS)
+    copies = lookup(suspects, ids, ["_whole"], "inner")
+    unequal = lookup(suspects, duplicates.select(whole), ["_whole"], "anti")
     flags = {
         "sin_actividad": F.isnull("uid_actividad"),
         "sesion_huerfana": F.expr("uid_actividad IS NOT NULL AND uid_sesion IS NULL"),
@@ -125,10 +131,10 @@ def flag_fact_rows(
         "duplicada": F.isnotnull("copias"),
     }
     return (
-        stack([resolved.where("NOT repetida"), compared.drop("_whole")])
+        stack([singles, copies, resolve_ids(unequal, activities, sessions)])
         .withColumns(flags)
         .withColumn("valida", F.expr(f"NOT ({' OR '.join(FLAGS)})"))
-        .drop("copias", "repetida")
+        .drop("_whole", "copias")
     )
 
 
