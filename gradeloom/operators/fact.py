@@ -116,21 +116,28 @@ def one_row_per_key(dimension: DataFrame, key: str | Column, *attributes: str) -
 
 
 def star_view(
-    fact: DataFrame, activities: DataFrame, students: DataFrame, sessions: DataFrame
+    sheet_rows: DataFrame, activities: DataFrame, students: DataFrame, sessions: DataFrame
 ) -> DataFrame:
-    """The fact with the attributes it leaves to its dimensions. No row is added or lost."""
-    own = ["uid_sesion", STUDENT, "uid_actividad", GRADE, "impacto_real"]
+    """The fact of the sheet rows with the attributes it leaves to its dimensions, row for row.
+
+    Both registers are joined before the rows are unpivoted, so no single grade is shuffled for
+    them: names go to the sheet rows, and a session's attributes are resolved along with its id.
+    """
     of_activity = ["materia", "modalidad", "hito", "corte"]
     of_session = ["uid_grupo", "timestamp_inicio"]
-    view = fact.select(*own)
-    # The catalogue comes last, so that its attributes pass through no shuffle.
-    for key, dimension, attributes in (
-        (STUDENT, students.withColumnRenamed("clave_unica", STUDENT), ["nombre"]),
-        ("uid_sesion", sessions, of_session),
-        ("uid_actividad", activities, of_activity),
-    ):
-        view = lookup(view, one_row_per_key(dimension, key, *attributes), [key])
-    return view.select(*own, *of_activity, "nombre", *of_session)
+    names = one_row_per_key(students.withColumnRenamed("clave_unica", STUDENT), STUDENT, "nombre")
+    settled = one_row_per_key(sessions, "uid_sesion", *of_session)
+    packed = settled.select("uid_sesion", F.struct(*settled.columns).alias("_session"))
+    described = lookup(sessions, packed, ["uid_sesion"]).selectExpr(
+        "uid_grupo", "sesion", "_session AS uid_sesion"
+    )
+    named = lookup(sheet_rows, names, [STUDENT])
+    grades = weigh_grades(resolve_grades(named, activities, materialize(described), "nombre"))
+
+    own = [STUDENT, "uid_actividad", GRADE, "impacto_real"]
+    catalogue = one_row_per_key(activities, "uid_actividad", *of_activity)
+    view = lookup(grades.select("uid_sesion.*", *own, "nombre"), catalogue, ["uid_actividad"])
+    return view.select("uid_sesion", *own, *of_activity, "nombre", *of_session)
 
 
 def audit_trail(sheet_rows: DataFrame, activities: DataFrame, sessions: DataFrame) -> DataFrame:

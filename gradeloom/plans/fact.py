@@ -82,7 +82,7 @@ def fact_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with subject, modality, period, student name and session time joined back."""
     book = Gradebook(spark, data_dir)
-    return fact.star_view(book.resolved_grades, book.activities, book.students, book.sessions)
+    return fact.star_view(book.spread_sheet_rows, book.activities, book.students, book.sessions)
 
 
 def grade_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,11 @@ class Gradebook:
         """Both grade sheets, cleaned: a row per group and student."""
         return stack(self._cleaned(rows, modality) for modality, rows in self._sheets)
 
+    @cached_property
+    def spread_sheet_rows(self) -> DataFrame:
+        """The sheet rows for building the fact, which two files would leave to two tasks."""
+        return stack(self._cleaned(spread(rows), modality) for modality, rows in self._sheets)
+
     @cached_property
     def graded_rows(self) -> DataFrame:
         """The sheet rows that have an activity column, and so are in the long table."""
@@ -128,7 +133,7 @@ class Gradebook:
     @cached_property
     def resolved_grades(self) -> DataFrame:
         """The rows of the fact before feedback is estimated; they need no dictionary."""
-        rows = fact.resolve_grades(self._spread_sheet_rows, self.activities, self.sessions)
+        rows = fact.resolve_grades(self.spread_sheet_rows, self.activities, self.sessions)
         return fact.weigh_grades(rows)
 
     @cached_property
@@ -200,10 +205,5 @@ class Gradebook:
             )
         ]
 
-    @cached_property
-    def _spread_sheet_rows(self) -> DataFrame:
-        """The sheet rows for building the fact, which two files would leave to two tasks."""
-        return stack(self._cleaned(spread(rows), modality) for modality, rows in self._sheets)
-
     def _cleaned(self, sheet: DataFrame, modality: str) -> DataFrame:
         return sheets.clean_sheet(sheet, modality, self.activity_codes[modality])
