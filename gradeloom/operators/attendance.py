@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom import rules
-from gradeloom.distributed.frames import count_by, flag_known, lookup, row_count
+from gradeloom.distributed.frames import count_by, flag_known, lookup, row_count, stack
+from gradeloom.distributed.parallel import concurrently
+from gradeloom.distributed.sizing import split_by_relevance
 from gradeloom.functions.grading import risk_level, session_number
 from gradeloom.operators.fact import one_row_per_key
 from gradeloom.schema import ATTENDANCE_LOG, STUDENT
+from gradeloom.sources.scratch import checkpoint
 
 MARK_KEY = ["uid_sesion", STUDENT]
 
@@ -42,16 +45,32 @@ def validate_rows(log: DataFrame, sessions: DataFrame, students: DataFrame) -> D
     """Check log rows for missing required values and unregistered sessions or students.
 
     Adds ``motivos``, the failed checks separated by ``|``; it is empty for a good row.
+
+    The registers are compared with the log's distinct keys only. Whole rows are shuffled only if
+    they may have a key that turned out to be unregistered.
     """
     required = (field.name for field in ATTENDANCE_LOG.fields if field.required)
     checks = {
         "CAMPO_NULO": " OR ".join(f"{name} IS NULL" for name in required),
-        "SESION_INEXISTENTE": "uid_sesion IS NOT NULL AND NOT held",
-        "ESTUDIANTE_INEXISTENTE": f"{STUDENT} IS NOT NULL AND NOT enrolled",
+        "SESION_INEXISTENTE": "unheld",
+        "ESTUDIANTE_INEXISTENTE": "unenrolled",
     }
     failed = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in checks.items())
-    rows = flag_known(log, "uid_sesion", sessions.select("uid_sesion"), "held")
-    rows = flag_known(rows, STUDENT, students.select("clave_unica"), "enrolled")
+
+    def unregistered(column: str, register: DataFrame) -> DataFrame:
+        used = log.select(column).dropna().distinct()
+        return checkpoint(used.join(register.toDF(column).distinct(), column, "left_anti"))
+
+    unheld, unenrolled = concurrently(
+        log.sparkSession,
+        lambda: unregistered("uid_sesion", sessions.select("uid_sesion")),
+        lambda: unregistered(STUDENT, students.select("clave_unica")),
+    )
+    by_session, others = split_by_relevance(log, "uid_sesion", unheld)
+    by_student, others = split_by_relevance(others, STUDENT, unenrolled)
+    suspects = flag_known(by_session.union(by_student), "uid_sesion", unheld, "unheld")
+    suspects = flag_known(suspects, STUDENT, unenrolled, "unenrolled")
+    rows = stack([suspects, others])
     return rows.selectExpr(*log.columns, f"concat_ws('|', {failed}) AS motivos")
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradeloom.operators.attendance import validate_rows
 from gradeloom.plans import incremental
 from gradeloom.plans.gradebook import Gradebook
 from gradeloom.schema import ATTENDANCE_LOG, DECISIONS, DICTIONARY, STUDENT, STUDENTS, Table
@@ -17,6 +18,7 @@ from gradeloom.streaming import attendance, feeds, grades
 from gradeloom.streaming.job import STATE_SETTINGS
 from tests.comparison import as_tuples, assert_same_rows, stated
 from tests.datasets import arrow_table, frame, mark, read_rows, write_folder
+from tests.workload import workload
 
 
 class Inbox:
@@ -212,3 +214,22 @@ def test_a_stop_between_a_write_and_its_commit_loses_and_doubles_nothing(
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, messy_dir, str(tmp_path))
     assert_same_rows(job(spark, messy_dir, str(tmp_path)), stated(statement, messy_dir))
+
+
+def test_validation_shuffles_only_the_rows_with_an_unregistered_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    good = [mark(serial, "S1", "7_1", True) for serial in range(10, 1_000)]
+    bad = {
+        "SESION_INEXISTENTE": mark(1, "S2", "7_1", True),
+        "ESTUDIANTE_INEXISTENTE": mark(2, "S1", "8_1", True),
+        "CAMPO_NULO|SESION_INEXISTENTE|ESTUDIANTE_INEXISTENTE": mark(3, "S2", "8_1", None),
+        "CAMPO_NULO": mark(4, None, None, True),
+    }
+    log = frame(spark, ATTENDANCE_LOG, [*good, *bad.values()])
+    sessions = spark.sql("SELECT explode(array('S1', 'S1', NULL)) AS uid_sesion")
+    students = frame(spark, STUDENTS, [{"clave_unica": "7_1"}])
+
+    judged = workload(lambda: validate_rows(log, sessions, students))
+    expected = [(row["id"], "") for row in good] + [(row["id"], why) for why, row in bad.items()]
+    assert_same_rows([(row[0], row[-1]) for row in judged.rows], expected)
+    assert judged.shuffled("fecha") <= 2 * len(bad)
