@@ -19,6 +19,7 @@ from gradeloom.sources.database import rehearsal_database
 from gradeloom.sources.scratch import materialize
 from tests.comparison import as_tuples, assert_same_rows, stated
 from tests.datasets import ONLINE_SHEET, frame, mark
+from tests.workload import workload
 
 
 @pytest.fixture(scope="module")
@@ -157,3 +158,25 @@ def test_whole_rows_are_shuffled_once_for_all_four_rules(judged_log):
         wide += node.nodeName() == "Exchange" and "origen_dato" in node.output().toString()
         pending += [node.children().apply(at) for at in range(node.children().size())]
     assert wide == 1
+
+
+def test_only_rows_that_share_a_key_are_shuffled_to_find_copies_and_conflicts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    log = [mark(serial, f"S{serial}", "7_1", True) for serial in range(1_000)]
+    log += [log[0], mark(1, "S1000", "7_1", True), mark(1_000, "S2", "7_1", False)]
+    parents = {
+        schema.SESSIONS: spark.range(1_001).selectExpr("'S' || id AS uid_sesion"),
+        schema.STUDENTS: spark.sql("SELECT '7_1' AS clave_unica"),
+    }
+
+    def reject():
+        screened = materialize(loading.screen_rows(LOG, frame(spark, LOG, log)))
+        breaches = materialize(loading.key_breaches(LOG, screened, parents))
+        return loading.rejected_rows(LOG, stack(loading.with_breaches(screened, breaches)))
+
+    rejected = workload(reject)
+    assert_same_rows(
+        [(json.loads(row)["id"], why) for _, why, _, _, row in rejected.rows],
+        [(0, "REPETIDA"), (1, "EN_CONFLICTO"), (1, "EN_CONFLICTO"), (2, "EN_CONFLICTO")],
+    )
+    assert rejected.shuffled("uid_sesion", schema.STUDENT) < 50
