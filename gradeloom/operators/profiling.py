@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import count_by, empty_frame, pad_groups, stack
+from gradeloom.distributed.frames import count_by, empty_frame, row_count, stack
 from gradeloom.schema import Table
 from gradeloom.sources.columns import unreadable
+from gradeloom.sources.scratch import materialize
+
+# Distinct values are counted in one task for about this many fields of the largest table.
+FIELDS_PER_TASK = 4_000_000
 
 
 def unreadable_values(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -25,32 +30,73 @@ def unreadable_values(spark: SparkSession, tables: Mapping[Table, DataFrame]) ->
 
 def column_profiles(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Per table and column: its rows, and the missing, unreadable, distinct and true values."""
-    return (
-        stack(_value_counts(table, rows) for table, rows in tables.items())
-        .groupBy("tabla", "columna")
-        .agg(
-            F.expr("zeroifnull(sum(filas)) AS filas"),
-            F.expr("sum(IF(valor IS NULL AND NOT ilegible, filas, 0)) AS ausentes"),
-            F.expr("sum(IF(ilegible, filas, 0)) AS ilegibles"),
-            F.expr("count(valor) AS distintos"),
-            F.expr("sum(IF(verdadero, filas, 0)) AS verdaderos"),
-        )
+    totals = materialize(stack(_field_counts(table, rows) for table, rows in tables.items()))
+    spark = totals.sparkSession
+    fields = max(size for _, size in totals.groupBy("tabla").sum("filas").collect())
+    tasks = max(spark.sparkContext.defaultParallelism, fields // FIELDS_PER_TASK)
+    with _shuffling_into(spark, tasks):
+        distinct = materialize(stack(_distinct_counts(*pair) for pair in tables.items()))
+    return totals.join(distinct, ["tabla", "columna"], "left").selectExpr(
+        "tabla",
+        "columna",
+        "filas",
+        "ausentes",
+        "ilegibles",
+        "zeroifnull(distintos) AS distintos",
+        "verdaderos",
     )
 
 
-def _value_counts(table: Table, rows: DataFrame) -> DataFrame:
+def _field_counts(table: Table, rows: DataFrame) -> DataFrame:
     texts = unreadable(rows)
 
-    def field(name: str, kind: str) -> Column:
-        # Adding zero gives minus zero the spelling of zero.
-        value = F.col(name) + 0.0 if kind == "double" else F.col(name)
+    def counts(name: str, kind: str) -> Column:
+        garbled = F.isnotnull(texts.get(name, F.lit(None)))
         return F.struct(
             F.lit(name).alias("columna"),
-            value.cast("string").alias("valor"),
-            F.isnotnull(texts.get(name, F.lit(None))).alias("ilegible"),
-            (value if kind == "boolean" else F.lit(False)).alias("verdadero"),
+            F.count_if(F.isnull(name) & ~garbled).alias("ausentes"),
+            F.count_if(garbled).alias("ilegibles"),
+            F.count_if(name if kind == "boolean" else F.lit(False)).alias("verdaderos"),
         )
 
-    fields = rows.select(F.inline(F.array(*(field(*c) for c in table.delivered_types.items()))))
-    counts = pad_groups(count_by(fields, *fields.columns), columna=table.delivered_types)
-    return counts.withColumn("tabla", F.lit(table.name))
+    columns = F.array(*(counts(*column) for column in table.delivered_types.items()))
+    counted = rows.agg(row_count(), columns.alias("columns"))
+    return counted.select(F.lit(table.name).alias("tabla"), "filas", F.inline("columns"))
+
+
+def _distinct_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """Each column is scanned by itself, so a task holds the values of one column of one split."""
+    types = table.delivered_types
+
+    def values(place: int, name: str) -> DataFrame:
+        # Adding zero gives minus zero the spelling of zero.
+        value = F.col(name) + 0.0 if types[name] == "double" else F.col(name)
+        filled = rows.where(F.isnotnull(name))
+        return filled.select(F.lit(place).alias("place"), value.cast("string").alias("valor"))
+
+    distinct = stack(values(*column) for column in enumerate(types)).distinct()
+    return count_by(distinct, "place", name="distintos").select(
+        F.lit(table.name).alias("tabla"),
+        F.get(F.lit(list(types)), "place").alias("columna"),
+        "distintos",
+    )
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Fix the number of shuffle partitions, which Spark would merge by their compressed size."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
