@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -82,3 +84,13 @@ def split_by_relevance(
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     bitmap = F.broadcast(bitmap)
     return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
+
+
+def split_by_key(
+    table: DataFrame, key: Sequence[str], wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_by_relevance` for several columns, which both frames have in the same types."""
+    digest = F.xxhash64(*key)
+    hashed = table.withColumn("_hash", digest)
+    relevant, others = split_by_relevance(hashed, "_hash", wanted.select(digest))
+    return relevant.drop("_hash"), others.drop("_hash")
