@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.distributed.frames import empty_frame
+from gradeloom.distributed.frames import count_by, empty_frame
 from gradeloom.sources import files
 
 _MARKER = "_SUCCESS"
@@ -24,6 +24,14 @@ _MARKER = "_SUCCESS"
 _CLUSTERS = 1 << 16
 _MAX_RANGES = 64
 
+# The rows that one task sorts to find the current ones. Past so many tasks, there are only as many
+# more as the session has shuffle partitions.
+ROWS_PER_TASK = 500_000
+_MAX_TASKS = 200
+
+# A key counts as crowded if it has about a fifth of a task's rows, by a sample of so many per task.
+_SAMPLED_PER_TASK = 100
+
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`write_complete` has finished writing the folder."""
@@ -204,6 +212,28 @@ class KeyedTable:
         return rows.where("NOT _removed").select(*self._columns)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key, found in tasks that are sized by their number of rows.
+
+        Stored rows compress so well that a task sized by bytes would sort many millions of them.
+        """
+        spark, tasks = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK)
+        if tasks <= 1:
+            return self._newest(rows)
+        most = max(_MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(min(tasks, most), spark.sparkContext.defaultParallelism)
+        return self._newest(self._thinned(rows).repartition(tasks, *self._key))
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        """Reduce crowded keys to one row where they lie, so that no task receives all of theirs."""
+        digest = F.xxhash64(*self._key)
+        sample = rows.sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
+        counts = count_by(sample, digest.alias("digest")).where(f"5 * filas >= {_SAMPLED_PER_TASK}")
+        if not (digests := [row.digest for row in counts.collect()]):
+            return rows
+        crowded = digest.isin(digests)
+        return rows.where(~crowded).unionByName(self._newest(rows.where(crowded)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         version = f"({', '.join(self._version)})"
         values = [name for name in rows.columns if name not in self._key]
         return rows.groupBy(*self._key).agg(

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from gradeloom.sources import batch_tables
 from gradeloom.sources.batch_tables import AppendTable, KeyedTable
 from tests.comparison import assert_same_rows, executed_plan
+from tests.workload import workload
 
 SCHEMA = "key string, version int, value string"
 
@@ -74,3 +77,20 @@ def test_a_fold_rewrites_only_recent_batches(spark, tmp_path, rows):
     table.compact()
     table.upsert(rows(("shared", 7, None)), 7, remove_where="value IS NULL")
     assert_same_rows(table.read(), expected[:-1])
+
+
+def test_current_rows_are_found_in_tasks_of_bounded_size_despite_a_crowded_key(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "ROWS_PER_TASK", 500, raising=False)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    versions = spark.range(20_000).selectExpr(
+        "IF(id < 10000, string(id div 2), NULL) AS key", "int(id) AS version", "'v' || id AS value"
+    )
+    table.upsert(versions, 0)
+
+    current = workload(lambda: table.read().selectExpr("*", "spark_partition_id()"))
+    expected = [(str(key), 2 * key + 1, f"v{2 * key + 1}") for key in range(5_000)]
+    assert_same_rows([row[:-1] for row in current.rows], [*expected, (None, 19_999, "v19999")])
+    assert max(Counter(row[-1] for row in current.rows).values()) <= 250
+    assert current.shuffled("key") < 10_500
