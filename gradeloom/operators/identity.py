@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gradeloom.distributed.components import connected_components
 from gradeloom.distributed.frames import lookup, row_count, stack
+from gradeloom.distributed.sizing import split_by_key
 from gradeloom.functions.text import comparable_name, trim
 from gradeloom.schema import STUDENT
-from gradeloom.sources.scratch import checkpoint
+from gradeloom.sources.scratch import materialize
 
 # An email that more ids than this share is a placeholder and says nothing about identity.
 MAX_IDS_PER_EMAIL = 5
@@ -56,19 +57,24 @@ def name_mismatches(log: DataFrame, students: DataFrame) -> DataFrame:
     """Names in the log that are none of the key's registered names, with the rows that bear them.
 
     Names are first compared as written. Only the distinct spellings left over are normalised,
-    together with the registered names of their keys.
+    together with the registered names of their keys. Rows are counted last, in a second scan that
+    shuffles only those that may bear a mismatching name.
     """
     spelling = [STUDENT, "nombre"]
-    registered = students.selectExpr(f"clave_unica AS {STUDENT}", "nombre").dropna().distinct()
-    unlike = lookup(log.select(*spelling, "id").dropna(), registered, spelling, "left_anti")
-    counted = unlike.groupBy(*spelling).agg(F.count_distinct("id").alias("filas"))
-    differing = checkpoint(_of_same_keys(counted, registered))
+    registered = students.selectExpr(f"clave_unica AS {STUDENT}", "nombre", "true AS own").dropna()
+    written = log.select(*spelling, "id").dropna()
+    spellings = stack([written, registered]).groupBy(*spelling).agg(F.max("own").alias("own"))
+    differing = materialize(spellings.where("own IS NULL"))
     both = stack([differing, _of_same_keys(registered, differing)])
-    folded = checkpoint(both.withColumn("comparable", comparable_name("nombre")))
+    folded = materialize(both.withColumn("comparable", comparable_name("nombre")))
     names = folded.where("comparable <> ''")
-    known = names.where("filas IS NULL").select(STUDENT, "comparable").distinct()
-    logged = _of_same_keys(names.where("filas IS NOT NULL"), known)
-    return lookup(logged, known, known.columns, "left_anti").select(*spelling, "filas")
+    known = names.where("own").select(STUDENT, "comparable").distinct()
+    logged = names.where("own IS NULL")
+    unlike = lookup(logged, known, known.columns, "left_anti").select(*spelling)
+    mismatching = materialize(_of_same_keys(unlike, known))
+    suspects, _ = split_by_key(written, spelling, mismatching)
+    bearers = lookup(suspects, mismatching, spelling, "left_semi")
+    return bearers.groupBy(*spelling).agg(F.count_distinct("id").alias("filas"))
 
 
 def identity_clusters(students: DataFrame, max_ids_per_email: int = MAX_IDS_PER_EMAIL) -> DataFrame:
