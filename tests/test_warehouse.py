@@ -94,6 +94,50 @@ def test_without_a_url_the_export_is_rehearsed(spark, messy_dir, expected_counts
     assert_same_rows(warehouse.warehouse_database_export(spark, messy_dir), expected)
 
 
+@pytest.mark.parametrize("names", ["AAAA", "ABCD"], ids=["otherwise_equal", "otherwise_different"])
+def test_keys_that_differ_by_trailing_blanks_are_exported_apart(spark, names):
+    keys = [("G_1", "7"), ("G_1", "7 "), ("G_1", "7  "), ("G_1 ", "7")]
+    sheet = [
+        {"uid_grupo": group, "id_estudiante": student, "nombre": name}
+        for (group, student), name in zip(keys, names)
+    ]
+    rows = spark.createDataFrame(sheet, schema.as_ddl(ONLINE_SHEET.stored_types))
+    with rehearsal_database(spark) as empty:
+        empty.replace_contents({ONLINE_SHEET: rows.union(rows)})
+        assert_same_rows(empty.read(ONLINE_SHEET), rows)
+
+
+def test_the_database_enforces_keys_and_references_on_exact_texts(spark):
+    def marked(serial: int, session: str) -> str:
+        return (
+            "INSERT INTO LOG_ASISTENCIA"
+            f" (id, fecha, uid_sesion, {schema.STUDENT}, uid_grupo, asistencia_bool)"
+            f" VALUES ({serial}, '2025-02-03', '{session}', '7_1', 'G_1', true)"
+        )
+
+    def held(session: str) -> str:
+        return (
+            "INSERT INTO REGISTRO_SESIONES (uid_sesion, materia, grupo, uid_grupo, sesion)"
+            f" VALUES ('{session}', 'G', '1', 'G_1', 1)"
+        )
+
+    enrolled = (
+        "INSERT INTO REGISTRO_ESTUDIANTES"
+        " (clave_unica, id_estudiante, nombre, materia, modalidad, grupo)"
+        " VALUES ('7_1', '7', 'A', 'G', 'V', '1')"
+    )
+    refused = {
+        "PK_REGISTRO_SESIONES": held("S1 "),
+        "UQ_ASISTENCIA_NATURAL": marked(3, "S1 "),
+        "FK_ASISTENCIA_SESION": marked(3, "S1  "),
+    }
+    with rehearsal_database(spark) as empty:
+        empty.execute([enrolled, held("S1"), held("S1 "), marked(1, "S1"), marked(2, "S1 ")])
+        for rule, statement in refused.items():
+            with pytest.raises(Py4JJavaError, match=rule):
+                empty.execute([statement])
+
+
 @pytest.mark.parametrize("dialect", ["postgresql", "mysql"])
 def test_printed_statements_declare_all_rules_parents_first(dialect, capsys):
     assert cli.main(["ddl", dialect]) == 0
